@@ -114,7 +114,7 @@ class Booster:
         return self.model.transform(examples).select(*examples.columns, score)
 
     def losses(self, examples: DataFrame) -> list[float]:
-        """The weighted mean log loss with no tree, with the first, with the first two, and so on."""
+        """The weighted mean log loss of no tree, of the first, of the first two, and so on."""
         if self.model is None:
             return [math.log(2)] * (self.params.trees + 1)
         staged = self.model.evaluateEachIteration(examples)

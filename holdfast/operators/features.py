@@ -1,13 +1,14 @@
 """The feature table: one zero-filled row of 54 features per user."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators import payments, purchases, signup, usage
 from holdfast.operators.population import population
-from holdfast.schema import COHORT, FEATURES, Scope, user_key
+from holdfast.schema import COHORT, FEATURES, Scope, by_user
+from holdfast.sources.settings import Tiers
 from holdfast.sources.tables import SourceTables
 
 PROFILE_COLUMNS = ("role", "experience", "first_feature", "used_models")
@@ -33,7 +34,7 @@ def assemble(
     """
     joined = users
     for block in blocks:
-        joined = joined.join(block.hint("merge"), user_key(scope), "left")
+        joined = joined.join(block.hint("merge"), by_user(scope), "left")
     if {"first_gen_at", "subscribed_at"} <= set(joined.columns):
         in_both = F.expr("gen_count IS NOT NULL AND plan_tier IS NOT NULL")
         joined = joined.withColumn(
@@ -44,30 +45,28 @@ def assemble(
     return joined.selectExpr(*users.columns, *features, *keep)
 
 
-def account_blocks(tables: SourceTables, country_tiers: Mapping[str, int]) -> list[DataFrame]:
+def account_blocks(tables: SourceTables, tiers: Tiers) -> list[DataFrame]:
     """The feature blocks that do not depend on usage: payments, purchases, plan and quiz."""
     scope = tables.scope
     return [
-        payments.payment_features(tables.payment_attempts, tables.purchases, country_tiers, scope),
+        payments.payment_features(tables.payment_attempts, tables.purchases, tiers, scope),
         purchases.purchase_features(tables.purchases, scope),
-        signup.subscription_features(tables.subscriptions, country_tiers, scope),
+        signup.subscription_features(tables.subscriptions, tiers, scope),
         signup.quiz_features(tables.quiz_answers, scope),
     ]
 
 
-def feature_table(
-    tables: SourceTables, country_tiers: Mapping[str, int], keep: Sequence[str] = ()
-) -> DataFrame:
+def feature_table(tables: SourceTables, tiers: Tiers, keep: Sequence[str] = ()) -> DataFrame:
     """The user key, ``churn_status`` and all features of every train and test user."""
     scope = tables.scope
     users = population(tables.user_roster, tables.generations, tables.subscriptions, scope)
     usage_block = usage.usage_features(tables.generations, scope)
-    return assemble(users, [*account_blocks(tables, country_tiers), usage_block], scope, keep)
+    return assemble(users, [*account_blocks(tables, tiers), usage_block], scope, keep)
 
 
-def profiled_feature_table(tables: SourceTables, country_tiers: Mapping[str, int]) -> DataFrame:
+def profiled_feature_table(tables: SourceTables, tiers: Tiers) -> DataFrame:
     """The feature table with each user's profile, still from one pass over the usage log."""
-    users = feature_table(tables, country_tiers, keep=["used_models"])
+    users = feature_table(tables, tiers, keep=["used_models"])
     return signup.with_profile(users, tables.quiz_answers)
 
 

@@ -26,7 +26,7 @@ LINKED_COLUMNS = (
 
 def transaction_key(scope: Scope = COHORT) -> list[str]:
     """The columns that identify a transaction."""
-    return [*scope, "transaction_id"]
+    return ["transaction_id", *scope]
 
 
 def ownerless_transaction() -> Column:

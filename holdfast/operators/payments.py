@@ -5,8 +5,6 @@ user or an ownerless transaction, and a billing country. A transaction with a mi
 enters a join as one row per country, and attempts are never paired with buyers one by one.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,8 @@ from holdfast.functions.lookups import graded
 from holdfast.functions.totals import Totals, flags, named
 from holdfast.operators import links
 from holdfast.operators.joins import broadcast_if_small
-from holdfast.schema import COHORT, PAYMENT_FEATURES, TEST, TRAIN, Scope, user_key
+from holdfast.schema import COHORT, PAYMENT_FEATURES, TEST, TRAIN, Scope, by_user, user_key
+from holdfast.sources.settings import Tiers
 
 # Failure rates that differ by less than this are equal, so rounding cannot make a country risky.
 RATE_TOLERANCE = 1e-12
@@ -77,21 +76,19 @@ _FORMULAS = {
 }
 
 
-def flag_attempts(attempts: DataFrame, country_tiers: Mapping[str, int]) -> DataFrame:
+def flag_attempts(attempts: DataFrame, tiers: Tiers) -> DataFrame:
     """Add the two country tiers and the ``ATTEMPT_FLAGS`` to every attempt."""
     return attempts.select(
         "*",
-        graded(country_tiers, "bank_country", default=0).alias("bank_country_tier"),
-        graded(country_tiers, "billing_address_country", default=0).alias("billing_country_tier"),
+        graded(tiers.countries, "bank_country", default=0).alias("bank_country_tier"),
+        graded(tiers.countries, "billing_address_country", default=0).alias("billing_country_tier"),
         *flags(ATTEMPT_FLAGS),
     )
 
 
-def charges_of(
-    attempts: DataFrame, country_tiers: Mapping[str, int] | None = None, scope: Scope = COHORT
-) -> DataFrame:
+def charges_of(attempts: DataFrame, tiers: Tiers | None = None, scope: Scope = COHORT) -> DataFrame:
     """Each attempt as a charge. Jobs that do not look at tiers need not pass any."""
-    return flag_attempts(attempts, country_tiers or {}).select(
+    return flag_attempts(attempts, tiers or Tiers()).select(
         *user_key(scope),
         links.ownerless_transaction(),
         F.expr("billing_address_country AS country"),
@@ -162,20 +159,17 @@ def payment_block(assigned: DataFrame, rates: DataFrame, scope: Scope = COHORT)
     features = (f"{_FORMULAS.get(name, name)} AS {name}" for name in PAYMENT_FEATURES)
     return (
         _with_risk(assigned, rates, scope)
-        .groupBy(*user_key(scope))
+        .groupBy(*by_user(scope))
         .agg(*CHARGE_TOTALS.merged(), high_risk)
         .selectExpr(*user_key(scope), *features)
     )
 
 
 def payment_features(
-    attempts: DataFrame,
-    purchases: DataFrame,
-    country_tiers: Mapping[str, int],
-    scope: Scope = COHORT,
+    attempts: DataFrame, purchases: DataFrame, tiers: Tiers, scope: Scope = COHORT
 ) -> DataFrame:
     """``payment_block`` straight from raw attempts and purchases."""
-    charges = charges_of(attempts, country_tiers, scope)
+    charges = charges_of(attempts, tiers, scope)
     buyers = links.buyers_of(purchases, scope)
     rates = country_rates(charges, buyers, scope)
     return payment_block(assign_charges(charges, buyers, scope), rates, scope)

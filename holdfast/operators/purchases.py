@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from holdfast.functions.totals import Totals
-from holdfast.schema import COHORT, Scope, user_key
+from holdfast.schema import COHORT, Scope, by_user, user_key
 
 _AMOUNT = "nanvl(purchase_amount_dollars, NULL)"
 
@@ -23,7 +23,7 @@ def purchase_totals(purchases: DataFrame, scope: Scope = COHORT) -> DataFrame:
     """One row of ``PURCHASE_TOTALS`` per user. Repeated rows count each time."""
     return (
         purchases.where("user_id IS NOT NULL")
-        .groupBy(*user_key(scope))
+        .groupBy(*by_user(scope))
         .agg(*PURCHASE_TOTALS.of_rows())
     )
 

@@ -4,7 +4,7 @@ Subscriptions and quizzes may repeat. A user's *first row*, the one with the low
 counts whole: later rows never fill its gaps.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,9 @@ from holdfast.functions.lookups import graded
 from holdfast.functions.parsing import read_time
 from holdfast.functions.text import normalised
 from holdfast.functions.totals import flags, named
-from holdfast.schema import COHORT, QUIZ_FEATURES, Scope, user_key
+from holdfast.schema import COHORT, QUIZ_FEATURES, Scope, by_user, user_key
 from holdfast.sources.roles import QUIZ_ANSWERS
-
-# The level of each plan; any other plan is at level 1.
-PLAN_TIERS = {"basic": 1, "pro": 2, "creator": 3, "teams": 3, "ultimate": 4}
+from holdfast.sources.settings import Tiers
 
 # The head count that each team-size answer stands for; any other answer stands for 1.
 TEAM_SIZES = {"small": 3, "growing": 10, "midsize": 30, "enterprise": 100}
@@ -53,7 +51,12 @@ def first_rows(rows: DataFrame, columns: Sequence[str], scope: Scope = COHORT) -
 
     Unlike a ranking window, the aggregate drops a user's repeats before the shuffle.
     """
-    return rows.where("user_id IS NOT NULL").groupBy(*user_key(scope)).agg(*first_values(columns))
+    return (
+        rows.where("user_id IS NOT NULL")
+        .groupBy(*by_user(scope))
+        .agg(*first_values(columns))
+        .selectExpr(*user_key(scope), *columns)
+    )
 
 
 def subscription_starts(subscriptions: DataFrame) -> DataFrame:
@@ -63,12 +66,12 @@ def subscription_starts(subscriptions: DataFrame) -> DataFrame:
 
 
 def subscription_features(
-    subscriptions: DataFrame, country_tiers: Mapping[str, int], scope: Scope = COHORT
+    subscriptions: DataFrame, tiers: Tiers, scope: Scope = COHORT
 ) -> DataFrame:
     """Each subscriber's ``plan_tier``, ``user_country_tier`` and ``subscribed_at``."""
     encoded = {
-        "plan_tier": graded(PLAN_TIERS, "subscription_plan", default=1),
-        "user_country_tier": graded(country_tiers, "country_code", default=0),
+        "plan_tier": graded(tiers.plans, "subscription_plan", default=1),
+        "user_country_tier": graded(tiers.countries, "country_code", default=0),
         "subscribed_at": read_time("subscription_start_date"),
     }
     return first_rows(subscriptions.withColumns(encoded), list(encoded), scope)

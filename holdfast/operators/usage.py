@@ -7,7 +7,7 @@ from holdfast.functions.lookups import graded
 from holdfast.functions.parsing import MICROS_PER_DAY, read_number, read_time, utc_day
 from holdfast.functions.totals import Totals, named
 from holdfast.operators.joins import salted_join
-from holdfast.schema import COHORT, Scope, user_key
+from holdfast.schema import COHORT, Scope, by_user, user_key
 
 # Picture grade by requested resolution; any other resolution has grade 0.
 RESOLUTION_RANKS = {"480": 1, "480p": 1, "720": 2, "720p": 2, "768": 2, "1080": 3, "1080p": 3}
@@ -97,7 +97,7 @@ def usage_block(totals: DataFrame, scope: Scope = COHORT) -> DataFrame:
         "unique_models": "count(generation_type)",
         "used_models": "sort_array(collect_list(generation_type))",
     }
-    per_user = totals.groupBy(*user_key(scope)).agg(*USAGE_TOTALS.merged(), *named(variety))
+    per_user = totals.groupBy(*by_user(scope)).agg(*USAGE_TOTALS.merged(), *named(variety))
     return per_user.select(
         *user_key(scope), *named(USAGE_COLUMNS), "requests", "first_gen_at", "used_models"
     )

@@ -1,7 +1,6 @@
 """A stored feature table that takes newly loaded events without reading the old ones again."""
 
 import logging
-from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import partial, reduce
 
@@ -13,11 +12,12 @@ from holdfast.operators import links, payments, purchases, signup, usage
 from holdfast.operators.features import assemble
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.population import population
-from holdfast.schema import user_key
+from holdfast.schema import by_user, user_key
 from holdfast.session import run_together
 from holdfast.sources.batch_table import BatchTable, latest_per_key
 from holdfast.sources.roles import ROLES
 from holdfast.sources.scratch import materialize
+from holdfast.sources.settings import Tiers
 from holdfast.sources.small import collect_small
 from holdfast.sources.tables import SourceTables
 
@@ -37,20 +37,20 @@ def _merge_purchases(rows: DataFrame) -> DataFrame:
 class FeatureStore:
     """The feature table together with mergeable summaries of the events behind it.
 
-    An update reduces its new events to summaries and adds them to the stored ones. It then works out
-    whose features can have changed, recomputes just those users from the summaries, and upserts
+    An update reduces its new events to summaries and adds them to the stored ones. It then works
+    out whose features can have changed, recomputes just those users from the summaries, and upserts
     them. The feature table commits last, so readers keep the previous state until all is done.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, country_tiers: Mapping[str, int]):
+    def __init__(self, spark: SparkSession, folder: str, tiers: Tiers):
         self._spark = spark
-        self._tiers = country_tiers
+        self._tiers = tiers
         self._usage = BatchTable(spark, f"{folder}/usage", _merge_usage)
         self._purchases = BatchTable(spark, f"{folder}/purchases", _merge_purchases)
         self._buyers = BatchTable(spark, f"{folder}/buyers", links.buyers_of)
         self._charges = BatchTable(spark, f"{folder}/charges", payments.merge_charges)
         self._rates = BatchTable(spark, f"{folder}/country_rates")
-        self._features = BatchTable(spark, f"{folder}/features", latest_per_key(*user_key()))
+        self._features = BatchTable(spark, f"{folder}/features", latest_per_key(*by_user()))
 
     def updates(self) -> list[int]:
         """The numbers of the updates that were applied, oldest first."""
@@ -105,7 +105,9 @@ class FeatureStore:
         log.info("applied update %d", update)
         return True
 
-    def _affected_users(self, update: int, charges: DataFrame, buyers: DataFrame) -> DataFrame | None:
+    def _affected_users(
+        self, update: int, charges: DataFrame, buyers: DataFrame
+    ) -> DataFrame | None:
         """The users whose features an update can change; None for the first, which covers all.
 
         Beside users with new rows, these are the buyers of transactions with new attempts, and
@@ -153,4 +155,5 @@ def catch_up(store: FeatureStore, tables: SourceTables, cutoff: datetime) -> Non
     for year, month in _load_months(later):
         start = datetime(year, month, 1, tzinfo=timezone.utc)
         end = datetime(year + month // 12, month % 12 + 1, 1, tzinfo=timezone.utc)
-        store.apply(100 * year + month, later.where_events((loaded_at >= start) & (loaded_at < end)))
+        in_month = (loaded_at >= start) & (loaded_at < end)
+        store.apply(100 * year + month, later.where_events(in_month))

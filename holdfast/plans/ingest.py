@@ -1,7 +1,6 @@
 """Jobs that turn raw CSV, from a folder of exports or from drop folders, into stored tables."""
 
 import logging
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +12,20 @@ from holdfast.sources.csv_exports import read_exports
 from holdfast.sources.outputs import Outputs
 from holdfast.sources.roles import ROLES
 from holdfast.sources.scratch import materialize
+from holdfast.sources.settings import Tiers
 
 log = logging.getLogger(__name__)
 
 
 def exports_to_features(
-    spark: SparkSession, input_folder: str, country_tiers: Mapping[str, int], output_folder: str
+    spark: SparkSession, input_folder: str, tiers: Tiers, output_folder: str
 ) -> DataFrame:
     """Store the feature table of a folder of train and test exports as ``features``.
 
     Nothing is written if a role or a column is missing.
     """
     tables = read_exports(spark, input_folder)
-    return Outputs(output_folder).parquet("features", feature_table(tables, country_tiers))
+    return Outputs(output_folder).parquet("features", feature_table(tables, tiers))
 
 
 def _parsed_once(files: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -34,17 +34,23 @@ def _parsed_once(files: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def load_deliveries(files: DataFrame, output_folder: str) -> DataFrame:
-    """Store one table per role, and malformed records as ``rejected``; return each file's account."""
+    """Store one table per role, the ``rejected`` records, and each file's ``account``.
+
+    Returns the account, in which every record of a recognised file is either loaded or rejected.
+    """
     outputs = Outputs(output_folder)
     records = _parsed_once(files, deliveries.stored_catalog(files))
-    tables = {role.table: deliveries.role_table(records, role) for role in ROLES}
-    tables["rejected"] = deliveries.rejected_records(records)
-    run_together(files.sparkSession, (partial(outputs.parquet, *item) for item in tables.items()))
-    return deliveries.load_account(records)
+    tables = {
+        "account": deliveries.load_account(records),
+        "rejected": deliveries.rejected_records(records),
+        **{role.table: deliveries.role_table(records, role) for role in ROLES},
+    }
+    writes = (partial(outputs.parquet, name, rows) for name, rows in tables.items())
+    return run_together(files.sparkSession, writes)[0]
 
 
 def deliveries_to_features(
-    files: DataFrame, country_tiers: Mapping[str, int], output_folder: str
+    files: DataFrame, tiers: Tiers, output_folder: str
 ) -> DataFrame:
     """Store every complete folder's feature table as ``features``, all in one job.
 
@@ -62,6 +68,6 @@ def deliveries_to_features(
 
     def build() -> DataFrame:
         tables = deliveries.source_tables(_parsed_once(files, deliveries.complete_folders(catalog)))
-        return outputs.parquet("features", feature_table(tables, country_tiers))
+        return outputs.parquet("features", feature_table(tables, tiers))
 
     return run_together(files.sparkSession, [build, report_skipped])[0]

@@ -74,7 +74,7 @@ class ResumableRun:
         self._files.create_json(f"{self._folder}/runs/{run}.json", {"pending": pending})
 
         builders: dict[str, Callable[[], DataFrame]] = {
-            "features": lambda: features.feature_table(tables, settings.country_tiers),
+            "features": lambda: features.feature_table(tables, settings.tiers),
             "classes": lambda: self._classes(ensembles),
             "reasons": lambda: self._reasons(ensembles[CHURN_STAGE], settings),
             "report": lambda: self._report(tables.cohort(TEST), settings),

@@ -37,7 +37,7 @@ def run_retention(
     """
     outputs = Outputs(output_folder)
     tables = read_exports(spark, input_folder)
-    users = materialize(profiled_feature_table(tables, settings.country_tiers), "features")
+    users = materialize(profiled_feature_table(tables, settings.tiers), "features")
     for row in sorted(metrics.class_distribution(observed_classes(users)).collect()):
         log.info("%s cohort: %d users %s", row.cohort, row.users, row.churn_class)
 

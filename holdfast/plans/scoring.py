@@ -119,7 +119,7 @@ def predict(features: DataFrame, model: ChurnModel) -> DataFrame:
 
 
 def publish_status(classified: DataFrame, outputs: Outputs) -> DataFrame:
-    """Write the two-column status CSV, log its counts and a preview, and return what was written."""
+    """Write the two-column status CSV, log its counts and a preview, and return its rows."""
     written = outputs.csv(STATUS, report.status_rows(classified))
     per_status, preview = run_together(
         written.sparkSession,
@@ -150,7 +150,7 @@ def export_status(
     tables: SourceTables, ensembles: Mapping[str, Ensemble], settings: Settings, output_folder: str
 ) -> DataFrame:
     """From raw tables and stored trees to the written status file."""
-    scored = ScoredUsers.of(feature_table(tables, settings.country_tiers), ensembles, keep=())
+    scored = ScoredUsers.of(feature_table(tables, settings.tiers), ensembles, keep=())
     return publish_status(scored.classified, Outputs(output_folder))
 
 
@@ -158,7 +158,7 @@ def export_report(
     tables: SourceTables, ensembles: Mapping[str, Ensemble], settings: Settings, output_folder: str
 ) -> DataFrame:
     """From raw tables and stored trees to the written retention report."""
-    scored = ScoredUsers.of(profiled_feature_table(tables, settings.country_tiers), ensembles)
+    scored = ScoredUsers.of(profiled_feature_table(tables, settings.tiers), ensembles)
     return publish_report(
         scored.classified,
         ensembles[CHURN_STAGE],

@@ -91,7 +91,7 @@ class Trained:
 
 def train_features(tables: SourceTables, settings: Settings) -> DataFrame:
     """The train cohort's feature table, stored for the many passes that training makes."""
-    return materialize(feature_table(tables.cohort(TRAIN), settings.country_tiers), "features")
+    return materialize(feature_table(tables.cohort(TRAIN), settings.tiers), "features")
 
 
 def train(features: DataFrame, order: Sequence[str], budget: Budget = FULL_BUDGET) -> Trained:

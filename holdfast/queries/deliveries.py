@@ -47,6 +47,6 @@ def delivery_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of every complete drop folder, each built on its own."""
     return ingest.deliveries_to_features(
         read_delivered_files(spark, folder),
-        Settings(spark, folder).country_tiers,
+        Settings(spark, folder).tiers,
         scratch_folder(spark, "deliveries"),
     )

@@ -28,7 +28,7 @@ def quiz_features(spark: SparkSession, folder: str) -> DataFrame:
 def subscription_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each subscriber's plan tier and country tier."""
     data = Warehouse(spark, folder)
-    block = signup.subscription_features(data.table(SUBSCRIPTIONS), data.settings.country_tiers)
+    block = signup.subscription_features(data.table(SUBSCRIPTIONS), data.settings.tiers)
     return block.drop("subscribed_at")
 
 
@@ -53,9 +53,9 @@ def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def feature_table_upsert(
     spark: SparkSession, folder: str, cutoff: datetime = FIRST_STATE_CUTOFF
 ) -> DataFrame:
-    """The feature table stored at a cutoff and updated monthly, beside three of its first values."""
+    """The feature table stored at a cutoff and updated monthly, with three of its first values."""
     data = Warehouse(spark, folder)
-    tiers = data.settings.country_tiers
+    tiers = data.settings.tiers
     store = feature_store.FeatureStore(spark, scratch_folder(spark, "store"), tiers)
     feature_store.catch_up(store, data.tables, cutoff)
     renamed = {name: f"base_{name}" for name in ("gen_count", "txn_count", "high_risk_country")}

@@ -40,8 +40,9 @@ def unlinked_payments(spark: SparkSession, folder: str) -> DataFrame:
 def payment_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The country tiers and risk flags of every payment attempt."""
     attempts = read_table(spark, folder, ATTEMPTS)
-    return payments.flag_attempts(attempts, Settings(spark, folder).country_tiers).select(
-        *links.transaction_key(),
+    return payments.flag_attempts(attempts, Settings(spark, folder).tiers).select(
+        "cohort",
+        "transaction_id",
         "user_id",
         "bank_country_tier",
         "billing_country_tier",
@@ -56,7 +57,7 @@ def country_fail_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's 17 failure, spend, card and country features."""
-    tiers = Settings(spark, folder).country_tiers
+    tiers = Settings(spark, folder).tiers
     return payments.payment_features(*_attempts_and_purchases(spark, folder), tiers)
 
 

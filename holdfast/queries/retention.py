@@ -14,7 +14,7 @@ from holdfast.sources.scratch import scratch_folder
 def _with_discounts(data: Warehouse, *more_blocks: DataFrame) -> DataFrame:
     blocks = [
         purchases.purchase_features(data.table(PURCHASES)),
-        signup.subscription_features(data.table(SUBSCRIPTIONS), country_tiers={}),
+        signup.subscription_features(data.table(SUBSCRIPTIONS), data.settings.tiers),
         usage.usage_features(data.table(GENERATIONS)),
         *more_blocks,
     ]
@@ -53,7 +53,7 @@ def loyalty_discount(spark: SparkSession, folder: str) -> DataFrame:
 def payment_recovery_action(spark: SparkSession, folder: str) -> DataFrame:
     """The payment recovery plan that each test user would get as an involuntary churner."""
     data = Warehouse(spark, folder, TEST)
-    tiers = data.settings.country_tiers
+    tiers = data.settings.tiers
     paid = payments.payment_features(data.table(ATTEMPTS), data.table(PURCHASES), tiers)
     return _with_discounts(data, paid).select(
         "user_id",
@@ -94,6 +94,6 @@ def campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
 def recommendation_demand(spark: SparkSession, folder: str) -> DataFrame:
     """How many voluntary churners the campaign would send to each model, against its audience."""
     data = Warehouse(spark, folder)
-    users = features.profiled_feature_table(data.tables, data.settings.country_tiers)
+    users = features.profiled_feature_table(data.tables, data.settings.tiers)
     scored = ScoredUsers.of(users, data.ensembles, features.PROFILE_COLUMNS)
     return campaign.recommendation_demand(scored.classified, data.settings.model_picks)

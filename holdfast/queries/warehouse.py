@@ -63,7 +63,7 @@ class Warehouse:
 
     def features(self) -> DataFrame:
         """The feature table."""
-        return features.feature_table(self.tables, self.settings.country_tiers)
+        return features.feature_table(self.tables, self.settings.tiers)
 
     def scores(self) -> DataFrame:
         """The feature table with the stored trees' scores, for queries that read it once."""

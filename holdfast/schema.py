@@ -2,6 +2,7 @@
 
 TRAIN = "train"
 TEST = "test"
+COHORTS = (TRAIN, TEST)
 
 STAYING = "not_churned"
 VOLUNTARY = "vol_churn"
@@ -93,3 +94,12 @@ FEATURES = {
 def user_key(scope: Scope = COHORT) -> list[str]:
     """The columns that identify a user: the same id in two scopes is two users."""
     return [*scope, "user_id"]
+
+
+def by_user(scope: Scope = COHORT) -> list[str]:
+    """``user_key`` in the order to group and join by.
+
+    Spark's sorts settle most comparisons on a prefix of the first key, so that should be the id
+    rather than a cohort that half of the rows share.
+    """
+    return ["user_id", *scope]

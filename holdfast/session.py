@@ -9,13 +9,21 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # The feature table alone takes more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the call site of every column operation slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the command line and for tests. The library also runs on any other."""
-    builder = SparkSession.builder.appName("holdfast").config("spark.ui.enabled", "false")
+    """A session with the recommended settings. The library's results are the same on any other."""
+    builder = SparkSession.builder.appName("holdfast")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(conf or {})).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
 def run_together(

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions import csv_text
+from holdfast.schema import COHORTS
 from holdfast.session import run_together
 from holdfast.sources.files import Entry, Files
 from holdfast.sources.roles import COHORT_MARKS, OUTPUT_MARKS, REQUIRED_INPUTS, Role, role_of
+from holdfast.sources.small import small_table
 from holdfast.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
@@ -90,10 +92,14 @@ def find_exports(spark: SparkSession, folder: str) -> list[Export]:
     return list(chosen.values())
 
 
-def check_exports(exports: Sequence[Export], folder: str) -> None:
+def check_exports(exports: Sequence[Export], cohorts: Sequence[str], folder: str) -> None:
     """Raise ``IncompleteInputError`` naming every missing role and column, if there is any."""
     found = {(export.cohort, export.role.name) for export in exports}
-    problems = [f"no {' '.join(slot)} export" for slot in REQUIRED_INPUTS if slot not in found]
+    problems = [
+        f"no {cohort} {role} export"
+        for cohort, role in REQUIRED_INPUTS
+        if cohort in cohorts and (cohort, role) not in found
+    ]
     problems += [
         f"{export.name} lacks {', '.join(export.missing_columns)}"
         for export in exports
@@ -114,18 +120,45 @@ def _splits_at_lines(spark: SparkSession, parts: Sequence[Entry]) -> bool:
     return lines.where(csv_text.ends_inside_quotes("value")).isEmpty()
 
 
-def _scan(
-    spark: SparkSession, export: Export, header: Header, parts: Sequence[Entry], split: bool
-) -> DataFrame:
-    """Parts with one header as rows of their role. Long records are dropped, short ones padded."""
-    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
+def _records(spark: SparkSession, header: Header, parts: Sequence[Entry], split: bool) -> DataFrame:
+    """The records of parts that share a header, as ``field_0`` and up, with their ``position``.
+
+    Short records are padded; long ones and empty lines are dropped.
+    """
+    names = [f"field_{place}" for place in range(len(header))]
+    # In multi-line mode Spark would guess one line end per file and rewrite it inside quotes. Given
+    # LF it rewrites nothing, and leaves the CR of a CRLF on the last field, to be removed below.
     raw = spark.read.options(
         header=True,
         escape='"',
+        lineSep="\n",
         multiLine=not split,
         columnNameOfCorruptRecord="misfit",
         columnPruning=False,
-    ).csv(_literal_paths(parts), schema=f"{schema}, misfit string")
+    ).csv(_literal_paths(parts), schema=", ".join(f"{name} string" for name in (*names, "misfit")))
+
+    # Spark reports short and long records alike, with their text, from which they are told apart.
+    misfit_fields = F.get(F.transform(csv_text.records("misfit"), csv_text.fields), 0)
+    last = names[-1]
+    fields = [*names[:-1], rf"if(endswith({last}, '\r'), left({last}, length({last}) - 1), {last})"]
+    position = "(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
+    return (
+        raw.withColumn("misfit_fields", misfit_fields)
+        .where(f"misfit IS NULL OR array_size(misfit_fields) <= {len(header)}")
+        .selectExpr(
+            *(
+                f"if(misfit IS NULL, {field}, get(misfit_fields, {place})) AS {names[place]}"
+                for place, field in enumerate(fields)
+            ),
+            f"{position} AS position",
+        )
+    )
+
+
+def _scan(
+    spark: SparkSession, export: Export, header: Header, parts: Sequence[Entry], split: bool
+) -> DataFrame:
+    """Parts that share a header as text rows of their role, without any repeat of that header."""
 
     def value(name: str) -> str:
         if name not in header:
@@ -133,16 +166,13 @@ def _scan(
         return csv_text.value_of(f"field_{header.index(name)}")
 
     # A stated row_seq orders the rows; without one, or among equal ones, file order does.
-    order = f"""named_struct(
-        'stated', coalesce(try_cast({value('row_seq')} AS bigint), {2**63 - 1}),
-        'file', _metadata.file_name,
-        'block', _metadata.file_block_start,
-        'row', monotonically_increasing_id())"""
-    too_long = F.size(csv_text.fields(csv_text.first_record("misfit"))) > len(header)
-    return raw.where(F.col("misfit").isNull() | ~too_long).selectExpr(
+    stated = f"coalesce(try_cast({value('row_seq')} AS bigint), {2**63 - 1})"
+    is_header = " AND ".join(f"{value(name)} <=> '{name}'" for name in export.role.required)
+    records = _records(spark, header, parts, split).where(f"NOT ({is_header})")
+    return records.selectExpr(
         f"'{export.cohort}' AS cohort",
         *(f"{value(name)} AS {name}" for name in export.role.columns),
-        *([f"{order} AS row_seq"] if export.role.ordered else []),
+        *([f"({stated}, position) AS row_seq"] if export.role.ordered else []),
     )
 
 
@@ -162,20 +192,25 @@ def _scans(spark: SparkSession, export: Export, large_part_bytes: int) -> list[D
 
 
 def read_exports(
-    spark: SparkSession, folder: str, large_part_bytes: int = LARGE_PART_BYTES
+    spark: SparkSession,
+    folder: str,
+    cohorts: Sequence[str] = COHORTS,
+    large_part_bytes: int = LARGE_PART_BYTES,
 ) -> SourceTables:
-    """The source tables of both cohorts, with columns bound by name and null words read as null.
+    """The cohorts' source tables, with columns bound by name and null words read as null.
 
     Raises:
         IncompleteInputError: Before any record is read, if a role or a column is missing.
     """
-    exports = find_exports(spark, folder)
-    check_exports(exports, folder)
+    exports = [export for export in find_exports(spark, folder) if export.cohort in cohorts]
+    check_exports(exports, cohorts, folder)
     for export in exports:
         log.info("%s %s: %s", export.cohort, export.role.name, export.name)
 
     def table(role: Role) -> DataFrame:
-        scans = (_scans(spark, it, large_part_bytes) for it in exports if it.role == role)
+        scans = [_scans(spark, it, large_part_bytes) for it in exports if it.role == role]
+        if not scans:
+            return small_table(spark, [], role.table_schema)
         return role.typed(reduce(DataFrame.unionByName, chain.from_iterable(scans)))
 
     return SourceTables.by_role(table)

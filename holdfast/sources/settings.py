@@ -1,16 +1,23 @@
-"""The settings tables: country tiers, the feature catalog, model picks and message wordings."""
+"""Business settings: country and plan tiers, the feature catalog, model picks and wordings."""
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Row, SparkSession
 
 from holdfast.schema import FEATURES
+from holdfast.sources import defaults
+from holdfast.sources.files import Files
 from holdfast.sources.small import collect_small
 
+log = logging.getLogger(__name__)
+
 SETTINGS_SCHEMAS = {
     "country_tiers": "country_code string, tier int",
+    "plan_tiers": "subscription_plan string, tier int",
     "feature_catalog": (
         "feature string, feature_index int, value_format string, reason_template string"
     ),
@@ -19,37 +26,66 @@ SETTINGS_SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Tiers:
+    """The settings that features depend on. Other countries have tier 0, and other plans tier 1."""
+
+    countries: Mapping[str, int] = field(default_factory=defaults.COUNTRY_TIERS.copy)
+    plans: Mapping[str, int] = field(default_factory=defaults.PLAN_TIERS.copy)
+
+
 class CatalogEntry(NamedTuple):
     """A model feature and how to word it as a reason. Format ``none`` is never a reason."""
 
     feature: str
-    value_format: str
-    reason_template: str
+    value_format: str = "none"
+    reason_template: str = ""
 
 
 @dataclass(frozen=True)
 class Settings:
-    """A folder of settings tables. Each is read on first use, after a check that it is small."""
+    """The settings tables of a folder, with built-in defaults for those that it does not hold.
 
-    spark: SparkSession
-    folder: str
+    Each table is read on first use, after a check that it is small.
+    """
 
-    def _rows(self, table: str) -> list[Row]:
-        reader = self.spark.read.schema(SETTINGS_SCHEMAS[table])
-        return collect_small(reader.parquet(f"{self.folder}/{table}.parquet"), table)
+    spark: SparkSession
+    folder: str | None = None
+
+    def _rows(self, table: str) -> list[Row] | None:
+        if self.folder is None:
+            return None
+        files, path = Files(self.spark), f"{self.folder}/{table}.parquet"
+        if files.exists(path):
+            reader = self.spark.read.schema(SETTINGS_SCHEMAS[table])
+            return collect_small(reader.parquet(path), table)
+        if not files.exists(self.folder):
+            raise FileNotFoundError(f"there is no settings folder {self.folder}")
+        log.info("%s has no %s; the defaults apply", self.folder, table)
+        return None
+
+    def _mapping(self, table: str, default: Mapping) -> dict:
+        rows = self._rows(table)
+        return dict(default if rows is None else rows)
 
     @cached_property
-    def country_tiers(self) -> dict[str, int]:
-        """The payment tier of each listed country code."""
-        return dict(self._rows("country_tiers"))
+    def tiers(self) -> Tiers:
+        """The tiers of the listed countries and plans."""
+        return Tiers(
+            self._mapping("country_tiers", defaults.COUNTRY_TIERS),
+            self._mapping("plan_tiers", defaults.PLAN_TIERS),
+        )
 
     @cached_property
     def catalog(self) -> list[CatalogEntry]:
         """The model's features, in model order."""
-        rows = sorted(self._rows("feature_catalog"), key=lambda row: row.feature_index)
+        rows = self._rows("feature_catalog")
+        if rows is None:
+            return [CatalogEntry(name, *defaults.REASONS.get(name, ())) for name in FEATURES]
         unknown = [row.feature for row in rows if row.feature not in FEATURES]
         if unknown:
             raise ValueError(f"feature_catalog names unknown features: {', '.join(unknown)}")
+        rows.sort(key=lambda row: row.feature_index)
         return [CatalogEntry(row.feature, row.value_format, row.reason_template) for row in rows]
 
     @property
@@ -60,9 +96,9 @@ class Settings:
     @cached_property
     def model_picks(self) -> dict[str, list[str]]:
         """Generation models to recommend, best first, by ``goal.*``, ``role.*`` or ``fallback``."""
-        return dict(self._rows("model_picks"))
+        return self._mapping("model_picks", {})
 
     @cached_property
     def wordings(self) -> dict[str, str]:
         """Message texts by key."""
-        return dict(self._rows("wordings"))
+        return self._mapping("wordings", defaults.WORDINGS)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.schema import COHORT, Scope
 from holdfast.sources.roles import ROLES, Role
@@ -40,9 +41,10 @@ class SourceTables:
         """The table of one role."""
         return getattr(self, role.table)
 
-    def cohort(self, name: str) -> "SourceTables":
-        """One cohort's rows, which is all that its features depend on."""
-        return self.by_role(lambda role: self.of(role).where(f"cohort = '{name}'"), self.scope)
+    def cohort(self, *names: str) -> "SourceTables":
+        """The rows of the named cohorts. A cohort's features depend on its own rows alone."""
+        wanted = F.col("cohort").isin(*names)
+        return self.by_role(lambda role: self.of(role).where(wanted), self.scope)
 
     def where_events(self, condition: Column) -> "SourceTables":
         """These tables with the three event logs filtered and the per-user tables whole."""

@@ -12,8 +12,8 @@ from holdfast.streaming.job import StreamJob
 class CountryRiskStream(StreamJob):
     """Publishes every country's failure rate and the high-risk list after each batch.
 
-    One country's attempts move the mean that all are measured against, so each batch adds its counts
-    to the previous table and rates all countries again. The table has one row per country.
+    One country's attempts move the mean that all are measured against, so each batch adds its
+    counts to the previous table and rates all countries again. The table has one row per country.
     """
 
     def __init__(self, spark: SparkSession, folder: str, purchases: DataFrame):

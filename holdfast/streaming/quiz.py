@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.signup import first_values
-from holdfast.schema import user_key
+from holdfast.schema import by_user, user_key
 from holdfast.sources.batch_table import latest_per_key
 from holdfast.sources.roles import QUIZ_ANSWERS
 from holdfast.streaming.job import StreamJob
@@ -20,7 +20,7 @@ class FirstQuizStream(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, latest_per_key(*user_key()))
+        super().__init__(spark, folder, latest_per_key(*by_user()))
 
     def changes(self, quiz_answers: DataFrame) -> DataFrame:
         return (

@@ -13,6 +13,7 @@ from holdfast.operators.scoring import score_users
 from holdfast.operators.usage import days_to_first_generation
 from holdfast.schema import TEST, USAGE_FEATURES, user_key
 from holdfast.sources.batch_table import BatchTable, latest_per_key
+from holdfast.sources.settings import Tiers
 from holdfast.sources.tables import SourceTables
 from holdfast.streaming.job import StreamJob
 from holdfast.streaming.usage import running_usage
@@ -35,7 +36,7 @@ class RiskScoreStream(StreamJob):
         self._ensembles = ensembles
         self._accounts = BatchTable(spark, f"{folder}/accounts")
 
-    def prepare(self, tables: SourceTables, country_tiers: Mapping[str, int]) -> None:
+    def prepare(self, tables: SourceTables, tiers: Tiers) -> None:
         """Store every test user's score before any usage, unless that has been done.
 
         The usage log among the tables is not read. Without a user list, anybody who turns up in the
@@ -56,7 +57,7 @@ class RiskScoreStream(StreamJob):
         users = reduce(DataFrame.union, sightings).groupBy(*user_key())
         accounts = features.assemble(
             users.agg(F.expr("any(member) AS member")),
-            features.account_blocks(tables, country_tiers),
+            features.account_blocks(tables, tiers),
             keep=["subscribed_at"],
         )
 

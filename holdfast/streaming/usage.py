@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.parsing import read_time
 from holdfast.functions.totals import named
 from holdfast.operators import usage
-from holdfast.schema import user_key
+from holdfast.schema import by_user, user_key
 from holdfast.sources.batch_table import BatchTable, latest_per_key
 from holdfast.streaming.job import StreamJob
 
@@ -33,7 +33,7 @@ class UsageFeatureStream(StreamJob):
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, latest_per_key(*user_key()))
+        super().__init__(spark, folder, latest_per_key(*by_user()))
 
     def changes(self, generations: DataFrame) -> DataFrame:
         return running_usage(generations)

@@ -40,3 +40,11 @@ def unlabelled_folder(tmp_path_factory, small_folder) -> str:
     }
     folder = tmp_path_factory.mktemp("unlabelled")
     return made_up.write_warehouse(folder, tables, settings_from=small_folder)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps Spark from merging the partitions of small data, which would hide their seams."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

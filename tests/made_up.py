@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from holdfast.sources import roles
-from holdfast.sources.settings import SETTINGS_SCHEMAS
 
 Tables = Mapping[str, Sequence[dict]]
 
@@ -48,7 +47,7 @@ _VALUES = {
     "subscription_start_date": _TIMES,
     "subscription_plan": ["basic", "pro", "creator", "teams", "ultimate", "Pro", "legacy", None],
     "country_code": _COUNTRIES,
-    "purchase_type": ["Subscription Create", "Subscription Update", "Credits package", "Gift", None],
+    "purchase_type": ["Subscription Create", "Subscription Update", "Credits package", "", None],
     "purchase_amount_dollars": _AMOUNTS,
     "amount_in_usd": _AMOUNTS,
     "failure_code": [None, None, None, "declined", "none", ""],
@@ -65,7 +64,7 @@ _VALUES = {
     "is_virtual": _TRUTHS,
     "is_prepaid": _TRUTHS,
     "frustration": ["high-cost", "confusing", "Inconsistent results", "limited", "Limited", None],
-    "first_feature": ["make-video", "enlarge", " enlarge", "VIDEO", '{models} $1 "x",\n\\', "", None],
+    "first_feature": ["make-video", "enlarge", " enlarge", "VIDEO", '{models} $1",\n\\', "", None],
     "flow_type": ["personal", "invited", "team", None],
     "experience": ["beginner", "advanced", "expert", " Beginner\t", None],
     "usage_plan": ["limited", "daily", None],
@@ -100,7 +99,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     tables = {}
     for role in roles.ROLES:
         rows = [row(role) for _ in range(sizes[role.name])]
-        rows += [*chance.choices(rows, k=20), {"cohort": "test"}, {"cohort": "train", "user_id": "x"}]
+        rows += chance.choices(rows, k=20)
+        rows += [{"cohort": "test"}, {"cohort": "train", "user_id": "x"}]
         if role is roles.ROSTER:
             rows += [{**row(role), "user_id": f"idle{number}"} for number in range(30)]
         numbers = chance.sample(range(10 * len(rows)), len(rows))
@@ -114,13 +114,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 def as_arrow(role: roles.Role, rows: Sequence[dict]) -> pa.Table:
     """Rows in the schema of a role's source table."""
     fields = (field.split() for field in role.table_schema.split(", "))
-    return pa.Table.from_pylist(rows, pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields}))
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields})
+    return pa.Table.from_pylist(rows, schema)
 
 
 def write_warehouse(folder: Path, tables: Tables, settings_from: str) -> str:
     """Store source tables beside a copy of another folder's settings and trees."""
     for role in roles.ROLES:
         pq.write_table(as_arrow(role, tables[role.table]), folder / f"{role.table}.parquet")
-    for name in (*SETTINGS_SCHEMAS, "tree_nodes"):
+    for name in ("country_tiers", "feature_catalog", "model_picks", "wordings", "tree_nodes"):
         shutil.copyfile(f"{settings_from}/{name}.parquet", folder / f"{name}.parquet")
     return str(folder)

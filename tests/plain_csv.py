@@ -42,7 +42,8 @@ def choose(files: Iterable[Mapping]) -> dict[tuple[str, str, str], tuple[str, li
     chosen = {}
     for file in sorted(files, key=lambda file: file["file_name"]):
         name, lowered = file["file_name"], file["file_name"].lower()
-        if not name.endswith(".csv") or name[0] == "." or re.search("predictions|submission", lowered):
+        is_output = "predictions" in lowered or "submission" in lowered
+        if is_output or name.startswith(".") or not name.endswith(".csv"):
             continue
         records = parse(file["content"] or "")
         fitting = [it.name for it in ROLES if records and set(it.signature) <= set(records[0])]
@@ -70,7 +71,8 @@ def load(role: Role, records: Sequence[Sequence[str]]) -> list[dict]:
         if len(record) <= len(header):
             padded = [*record, *[""] * len(header)]
             texts = {name: padded[header.index(name)] for name in header}
-            row = {name: None if texts.get(name, "") in NULL_WORDS else texts[name] for name in role.columns}
+            values = {name: text for name, text in texts.items() if text not in NULL_WORDS}
+            row = {name: values.get(name) for name in role.columns}
             amounts = {name: _amount(row[name]) for name in row if role.columns[name] == "double"}
             rows.append({**row, **amounts, "record_no": number, "row_seq": number})
     return rows
