@@ -30,6 +30,12 @@ def first_record(text: str) -> Column:
     return F.expr(f"regexp_extract({text}, r'{_RECORD}', 1)")
 
 
+def field_count(text: str) -> Column:
+    """The number of fields in the first of the ``records``; 0 if there is none."""
+    record = f"regexp_extract({text}, r'{_RECORD}', 1)"
+    return F.expr(f"if({record} = '', 0, regexp_count(concat(',', {record}), r',{_FIELD}'))")
+
+
 def ends_inside_quotes(line: str) -> Column:
     """Whether a line that starts a record leaves a quoted field open."""
     closed_field = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import payments, purchases, signup, usage
 from holdfast.operators.population import population
 from holdfast.schema import COHORT, FEATURES, Scope, by_user
+from holdfast.session import run_together
 from holdfast.sources.settings import Tiers
 from holdfast.sources.tables import SourceTables
 
@@ -46,22 +47,30 @@ def assemble(
 
 
 def account_blocks(tables: SourceTables, tiers: Tiers) -> list[DataFrame]:
-    """The feature blocks that do not depend on usage: payments, purchases, plan and quiz."""
-    scope = tables.scope
-    return [
-        payments.payment_features(tables.payment_attempts, tables.purchases, tiers, scope),
-        purchases.purchase_features(tables.purchases, scope),
-        signup.subscription_features(tables.subscriptions, tiers, scope),
-        signup.quiz_features(tables.quiz_answers, scope),
+    """The feature blocks that do not depend on usage: payments, purchases, plan and quiz.
+
+    The payment block runs a job to find the high-risk countries; the others are planned meanwhile.
+    """
+    scope, attempts = tables.scope, tables.payment_attempts
+    builders = [
+        lambda: payments.payment_features(attempts, tables.purchases, tiers, scope),
+        lambda: purchases.purchase_features(tables.purchases, scope),
+        lambda: signup.subscription_features(tables.subscriptions, tiers, scope),
+        lambda: signup.quiz_features(tables.quiz_answers, scope),
     ]
+    return run_together(attempts.sparkSession, builders)
 
 
 def feature_table(tables: SourceTables, tiers: Tiers, keep: Sequence[str] = ()) -> DataFrame:
     """The user key, ``churn_status`` and all features of every train and test user."""
-    scope = tables.scope
-    users = population(tables.user_roster, tables.generations, tables.subscriptions, scope)
-    usage_block = usage.usage_features(tables.generations, scope)
-    return assemble(users, [*account_blocks(tables, tiers), usage_block], scope, keep)
+    scope, generations = tables.scope, tables.generations
+    builders = [
+        lambda: account_blocks(tables, tiers),
+        lambda: usage.usage_features(generations, scope),
+        lambda: population(tables.user_roster, generations, tables.subscriptions, scope),
+    ]
+    blocks, usage_block, users = run_together(generations.sparkSession, builders)
+    return assemble(users, [*blocks, usage_block], scope, keep)
 
 
 def profiled_feature_table(tables: SourceTables, tiers: Tiers) -> DataFrame:

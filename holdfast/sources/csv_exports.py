@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from holdfast.functions import csv_text
 from holdfast.schema import COHORTS
 from holdfast.session import run_together
+from holdfast.sources import roles
 from holdfast.sources.files import Entry, Files
-from holdfast.sources.roles import COHORT_MARKS, OUTPUT_MARKS, REQUIRED_INPUTS, Role, role_of
+from holdfast.sources.roles import COHORT_MARKS, OUTPUT_MARKS, REQUIRED_INPUTS, ROLES, Role
+from holdfast.sources.scratch import materialize
 from holdfast.sources.small import small_table
 from holdfast.sources.tables import SourceTables
 
@@ -29,6 +31,9 @@ log = logging.getLogger(__name__)
 # A file above this size is worth a probe of whether several tasks can share it.
 LARGE_PART_BYTES = 128 * 2**20
 
+# The features take three narrow looks at each of these, which is cheap in Parquet and not in CSV.
+_PARSED_ONCE = (roles.PURCHASES, roles.ATTEMPTS)
+
 Header = tuple[str, ...]
 
 
@@ -85,7 +90,7 @@ def find_exports(spark: SparkSession, folder: str) -> list[Export]:
         if is_output or not cohorts or not (entry.is_folder or entry.name.endswith(".csv")):
             continue
         layouts = _layouts(spark, files, entry)
-        role = role_of(next(iter(layouts), ()))
+        role = roles.role_of(next(iter(layouts), ()))
         vacant = [cohort for cohort in cohorts if role and (cohort, role.name) not in chosen]
         if vacant:
             chosen[vacant[0], role.name] = Export(entry.name, vacant[0], role, layouts)
@@ -120,14 +125,27 @@ def _splits_at_lines(spark: SparkSession, parts: Sequence[Entry]) -> bool:
     return lines.where(csv_text.ends_inside_quotes("value")).isEmpty()
 
 
-def _records(spark: SparkSession, header: Header, parts: Sequence[Entry], split: bool) -> DataFrame:
-    """The records of parts that share a header, as ``field_0`` and up, with their ``position``.
+def _value(header: Header, name: str) -> str:
+    """SQL for the value of a named column among the fields that ``_scan`` reads."""
+    if name not in header:
+        return "string(NULL)"
+    place = header.index(name)
+    field = f"field_{place}"
+    is_last = f"field_{place + 1} IS NULL" if place + 1 < len(header) else "true"
+    ends_line = rf"{is_last} AND endswith({field}, '\r')"
+    return csv_text.value_of(f"if({ends_line}, left({field}, length({field}) - 1), {field})")
+
 
-    Short records are padded; long ones and empty lines are dropped.
+def _scan(
+    spark: SparkSession, export: Export, header: Header, parts: Sequence[Entry], split: bool
+) -> DataFrame:
+    """Parts that share a header as text rows of their role.
+
+    Short records are padded. Long ones, empty lines and repeats of the header are dropped.
     """
-    names = [f"field_{place}" for place in range(len(header))]
+    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
     # In multi-line mode Spark would guess one line end per file and rewrite it inside quotes. Given
-    # LF it rewrites nothing, and leaves the CR of a CRLF on the last field, to be removed below.
+    # LF it rewrites nothing, and leaves the CR of a CRLF on the last field, for _value to remove.
     raw = spark.read.options(
         header=True,
         escape='"',
@@ -135,44 +153,19 @@ def _records(spark: SparkSession, header: Header, parts: Sequence[Entry], split:
         multiLine=not split,
         columnNameOfCorruptRecord="misfit",
         columnPruning=False,
-    ).csv(_literal_paths(parts), schema=", ".join(f"{name} string" for name in (*names, "misfit")))
-
-    # Spark reports short and long records alike, with their text, from which they are told apart.
-    misfit_fields = F.get(F.transform(csv_text.records("misfit"), csv_text.fields), 0)
-    last = names[-1]
-    fields = [*names[:-1], rf"if(endswith({last}, '\r'), left({last}, length({last}) - 1), {last})"]
-    position = "(_metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"
-    return (
-        raw.withColumn("misfit_fields", misfit_fields)
-        .where(f"misfit IS NULL OR array_size(misfit_fields) <= {len(header)}")
-        .selectExpr(
-            *(
-                f"if(misfit IS NULL, {field}, get(misfit_fields, {place})) AS {names[place]}"
-                for place, field in enumerate(fields)
-            ),
-            f"{position} AS position",
-        )
-    )
-
-
-def _scan(
-    spark: SparkSession, export: Export, header: Header, parts: Sequence[Entry], split: bool
-) -> DataFrame:
-    """Parts that share a header as text rows of their role, without any repeat of that header."""
-
-    def value(name: str) -> str:
-        if name not in header:
-            return "string(NULL)"
-        return csv_text.value_of(f"field_{header.index(name)}")
+    ).csv(_literal_paths(parts), schema=f"{schema}, misfit string")
 
+    # Spark reports short and long records alike, with their text, by which they are told apart.
+    fits = F.isnull("misfit") | csv_text.field_count("misfit").between(1, len(header))
+    role = export.role
+    is_header = " AND ".join(f"{_value(header, name)} <=> '{name}'" for name in role.signature)
     # A stated row_seq orders the rows; without one, or among equal ones, file order does.
-    stated = f"coalesce(try_cast({value('row_seq')} AS bigint), {2**63 - 1})"
-    is_header = " AND ".join(f"{value(name)} <=> '{name}'" for name in export.role.required)
-    records = _records(spark, header, parts, split).where(f"NOT ({is_header})")
-    return records.selectExpr(
+    order = f"""(coalesce(try_cast({_value(header, "row_seq")} AS bigint), {2**63 - 1}),
+                 _metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"""
+    return raw.where(fits & ~F.expr(is_header)).selectExpr(
         f"'{export.cohort}' AS cohort",
-        *(f"{value(name)} AS {name}" for name in export.role.columns),
-        *([f"({stated}, position) AS row_seq"] if export.role.ordered else []),
+        *(f"{_value(header, name)} AS {name}" for name in role.columns),
+        *([f"{order} AS row_seq"] if role.ordered else []),
     )
 
 
@@ -211,6 +204,8 @@ def read_exports(
         scans = [_scans(spark, it, large_part_bytes) for it in exports if it.role == role]
         if not scans:
             return small_table(spark, [], role.table_schema)
-        return role.typed(reduce(DataFrame.unionByName, chain.from_iterable(scans)))
+        rows = role.typed(reduce(DataFrame.unionByName, chain.from_iterable(scans)))
+        return materialize(rows, role.table) if role in _PARSED_ONCE else rows
 
-    return SourceTables.by_role(table)
+    loaded = run_together(spark, (partial(table, role) for role in ROLES))
+    return SourceTables.by_role(lambda role: loaded[ROLES.index(role)])

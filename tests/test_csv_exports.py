@@ -44,13 +44,13 @@ def test_missing_roles_and_columns_are_named_before_anything_is_written(spark, t
 
 
 def test_exports_are_chosen_by_header_and_name(spark, tmp_path):
-    for name in ("a_train_test.csv", "b_train_test.csv", "c_latest_.csv", "0_train_submission.csv"):
-        (tmp_path / name).write_text("churn_status\n")
+    for name in ("train_test_a", "train_test_b", "z_latest_users", "0_train_submission"):
+        (tmp_path / f"{name}.csv").write_text("churn_status\n")
     (tmp_path / "0_train_notes.txt").write_text("churn_status\n")
     (tmp_path / "0_train_empty.csv").touch()
     (tmp_path / "0_test_ids.csv").write_text("user_id\n")
     found = {export.cohort: export.name for export in find_exports(spark, str(tmp_path))}
-    assert found == {"train": "a_train_test.csv", "test": "b_train_test.csv"}
+    assert found == {"train": "train_test_a.csv", "test": "train_test_b.csv"}
 
 
 # Made-up files with odd layouts and with short and long records.
