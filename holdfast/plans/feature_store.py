@@ -81,6 +81,8 @@ class FeatureStore:
         begun = {number for table in new_summaries for number in table.batches()}
         if unfinished := begun - {*self.updates(), update}:
             raise ValueError(f"update {min(unfinished)} stopped midway and must be applied first")
+        if update < max(begun, default=update):
+            raise ValueError(f"update {update} cannot follow update {max(begun)}")
         appends = (partial(table.append, update, rows) for table, rows in new_summaries.items())
         run_together(self._spark, appends)
 

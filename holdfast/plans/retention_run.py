@@ -9,7 +9,7 @@ from holdfast.operators.features import profiled_feature_table
 from holdfast.operators.population import observed_classes
 from holdfast.plans import scoring, training
 from holdfast.plans.tuning import FULL_BUDGET, Budget
-from holdfast.schema import CHURN_STAGE, TEST
+from holdfast.schema import CHURN_STAGE, COHORTS, TEST
 from holdfast.session import run_together
 from holdfast.sources.csv_exports import read_exports
 from holdfast.sources.outputs import Outputs
@@ -19,6 +19,14 @@ from holdfast.sources.settings import Settings
 log = logging.getLogger(__name__)
 
 
+def _report_cohorts(users: DataFrame, outputs: Outputs) -> None:
+    classes = outputs.csv("class_counts", metrics.class_distribution(observed_classes(users)))
+    rows = sorted(classes.collect(), key=lambda row: row.size_rank)
+    for cohort in COHORTS:
+        counts = {row.churn_class: row.users for row in rows if row.cohort == cohort}
+        log.info("%s cohort: %d users, %s", cohort, sum(counts.values()), counts)
+
+
 def run_retention(
     spark: SparkSession,
     input_folder: str,
@@ -28,9 +36,9 @@ def run_retention(
 ) -> DataFrame:
     """Train both models on the folder's train exports, and decide about its test users.
 
-    Writes four CSV results: the report (``predictions``), the status file (``submission``), the
-    ``holdout_metrics`` and the holdout's ``attribution_summary``. Cohort sizes, class counts, the
-    best parameters and the thresholds go to the log. Returns the report as it was written.
+    Writes five CSV results: the report (``predictions``), the status file (``churn_status``), the
+    input's ``class_counts``, the ``holdout_metrics`` and the holdout's ``attribution_summary``.
+    Cohort sizes, the best parameters and the thresholds go to the log. Returns the written report.
 
     Raises:
         IncompleteInputError: Before any work, if a role or a column is missing.
@@ -38,9 +46,6 @@ def run_retention(
     outputs = Outputs(output_folder)
     tables = read_exports(spark, input_folder)
     users = materialize(profiled_feature_table(tables, settings.tiers), "features")
-    for row in sorted(metrics.class_distribution(observed_classes(users)).collect()):
-        log.info("%s cohort: %d users %s", row.cohort, row.users, row.churn_class)
-
     trained = training.train(users, settings.feature_order, budget)
     model = trained.model()
     holdout = explain.with_contributions(
@@ -54,5 +59,6 @@ def run_retention(
         lambda: scoring.export_predictions(test_users, model, settings, output_folder),
         lambda: outputs.csv("holdout_metrics", trained.evaluate().coalesce(1)),
         lambda: outputs.csv("attribution_summary", summary),
+        lambda: _report_cohorts(users, outputs),
     ]
     return run_together(spark, writes)[0]

@@ -23,8 +23,7 @@ from holdfast.sources.tables import SourceTables
 log = logging.getLogger(__name__)
 
 REPORT = "predictions"
-STATUS = "submission"
-PREVIEW_ROWS = 10
+STATUS = "churn_status"
 
 
 @dataclass(frozen=True)
@@ -125,7 +124,7 @@ def publish_status(classified: DataFrame, outputs: Outputs) -> DataFrame:
         written.sparkSession,
         [
             written.groupBy("churn_status").count().collect,
-            written.orderBy("user_id").limit(PREVIEW_ROWS).collect,
+            report.preview(written).collect,
         ],
     )
     counts = dict(sorted(per_status, key=lambda row: (-row["count"], row.churn_status)))

@@ -32,6 +32,13 @@ def load_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.load_deliveries(read_delivered_files(spark, folder), output)
 
 
+def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered records with too many fields, with file and position, for the sender to fix."""
+    files = read_delivered_files(spark, folder)
+    records = deliveries.parse_records(files, deliveries.stored_catalog(files))
+    return deliveries.rejected_records(records)
+
+
 def load_usage_files(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered usage records, as text, in the eight columns that the features need."""
     files = read_delivered_files(spark, folder)

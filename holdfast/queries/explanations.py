@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import campaign, explain, sampling
-from holdfast.operators.population import labelled
+from holdfast.operators.population import labelled, train_users
 from holdfast.plans.scoring import with_reasons
 from holdfast.queries.warehouse import Warehouse
 from holdfast.schema import CHURN_STAGE, TEST, TRAIN
-from holdfast.sources.scratch import materialize
+from holdfast.sources.roles import ROSTER
 
 
 def _explained(data: Warehouse, users: DataFrame) -> DataFrame:
@@ -30,18 +30,25 @@ def attribution_summary(spark: SparkSession, folder: str) -> DataFrame:
     return explain.attribution_summary(explained, data.settings.feature_order)
 
 
+def attribution_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How each feature's contributions are spread over the labelled users, and at which values."""
+    data = Warehouse(spark, folder, TRAIN)
+    explained = _explained(data, labelled(data.features()))
+    return explain.attribution_spread(explained, data.settings.feature_order)
+
+
 def sampled_attribution_summary(
     spark: SparkSession, folder: str, size: int = 5000, seed: int = sampling.SEED
 ) -> DataFrame:
     """Feature importance from a random sample of users, when explaining all costs too much."""
     data = Warehouse(spark, folder, TRAIN)
-    users = materialize(labelled(data.features()), "features")
-    explained = _explained(data, sampling.draw_users(users, size, seed))
+    labelled_users = labelled(train_users(data.table(ROSTER))).count()
+    explained = _explained(data, sampling.draw_users(labelled(data.features()), size, seed))
     return (
         explain.per_feature(explained, data.settings.feature_order)
         .groupBy("feature")
         .agg(
-            F.expr(f"{users.count()}L AS labelled_users"),
+            F.expr(f"{labelled_users}L AS labelled_users"),
             F.expr("count(*) AS sampled_users"),
             F.expr("avg(abs(contribution)) AS mean_abs"),
         )

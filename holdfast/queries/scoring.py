@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import metrics, scoring
+from holdfast.operators import metrics, report, scoring
 from holdfast.operators.population import observed_classes, with_labels
 from holdfast.plans.scoring import class_rows, export_status
 from holdfast.queries.warehouse import Warehouse
@@ -69,3 +69,8 @@ def churn_status_export(spark: SparkSession, folder: str) -> DataFrame:
     data = Warehouse(spark, folder)
     output = scratch_folder(spark, "status")
     return export_status(data.tables, data.ensembles, data.settings, output)
+
+
+def status_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted status of the ten lowest user ids, for a look before anything is published."""
+    return report.preview(report.status_rows(Warehouse(spark, folder).scored().classified))

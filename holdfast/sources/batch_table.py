@@ -1,8 +1,8 @@
 """Parquet tables that change by numbered batches, each applied wholly and at most once."""
 
 import uuid
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +22,14 @@ def latest_per_key(*keys: str) -> Fold:
     return fold
 
 
+class _Commit(NamedTuple):
+    """The table after one batch: its folders, oldest first, each with its number of batches."""
+
+    folders: dict[str, int]
+    added: str
+    schema: dict[str, Any]
+
+
 class BatchTable:
     """A table stored as one Parquet folder per batch, and read by folding those together.
 
@@ -30,90 +38,96 @@ class BatchTable:
     never seen, and one that is replayed is recognised and skipped. Nothing is ever removed; folders
     that the commit files of interest no longer list can be left to a retention policy.
 
-    The table allows one writer at a time.
+    The table takes one writer at a time, whose batch numbers must grow.
 
     Args:
         fold: Turns the stacked rows of several batches, which carry their ``_batch``, into the
             table. Each batch's rows must be in that form already. Without a fold, rows pile up.
-        max_folders: Once there are this many folders, the next batch folds them into one. That
-            bounds both the cost of a read and the number of rows that a key can have.
+        fan_in: Whenever this many folders hold equally many batches, they are folded into one. The
+            folders to read, and the times that a row is rewritten, thus grow only logarithmically.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, fold: Fold | None = None, max_folders: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, fold: Fold | None = None, fan_in: int = 8):
         self._spark = spark
         self._files = Files(spark)
         self._path = path
         self._fold = fold
-        self._max_folders = max_folders
+        self._fan_in = fan_in
 
     def batches(self) -> list[int]:
         """The committed batches, oldest first."""
         commits = self._files.entries(f"{self._path}/commits")
         return sorted(int(commit.name.removesuffix(".json")) for commit in commits)
 
+    def newest_batch(self) -> int:
+        """The batch that readers see now."""
+        batches = self.batches()
+        if not batches:
+            raise LookupError(f"nothing has been committed to {self._path}")
+        return batches[-1]
+
     def has(self, batch: int) -> bool:
         """Whether this batch was committed."""
         return self._files.exists(self._commit_path(batch))
 
     def read(self, batch: int | None = None) -> DataFrame:
         """The table as a committed batch left it; by default as the newest did."""
-        if batch is None:
-            batch = max(self.batches(), default=None)
-        if batch is None or not self.has(batch):
-            raise LookupError(f"{self._path} has no such committed batch")
-        return self._folded(self._files.read_json(self._commit_path(batch)))
+        commit = self._read_commit(self.newest_batch() if batch is None else batch)
+        return self._folded(list(commit.folders), commit.schema)
 
     def read_before(self, batch: int) -> DataFrame | None:
         """The table as this batch found it, also during a replay; None if it was still empty."""
-        earlier = [number for number in self.batches() if number < batch]
-        return self.read(earlier[-1]) if earlier else None
+        previous = self._previous(batch)
+        return None if previous is None else self.read(previous)
 
     def added_by(self, batch: int) -> DataFrame:
         """The rows that one committed batch brought."""
-        commit = self._files.read_json(self._commit_path(batch))
-        return self._stacked({**commit, "folders": [commit["added"]]}).drop("_batch")
+        commit = self._read_commit(batch)
+        return self._folded([commit.added], commit.schema)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless that batch was committed before."""
-        self._commit(batch, rows, keep_earlier=True)
+        previous = self._previous(batch)
+        self._commit(batch, rows, {} if previous is None else self._read_commit(previous).folders)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make a batch's rows the whole table, unless that batch was committed before."""
-        self._commit(batch, rows, keep_earlier=False)
+        self._commit(batch, rows, {})
+
+    def _previous(self, batch: int) -> int | None:
+        # Streams number their batches without gaps, which spares them listing a long history.
+        if self.has(batch - 1):
+            return batch - 1
+        return max((number for number in self.batches() if number < batch), default=None)
 
     def _commit_path(self, batch: int) -> str:
         return f"{self._path}/commits/{batch}.json"
 
-    def _commit(self, batch: int, rows: DataFrame, keep_earlier: bool) -> None:
-        batches = self.batches()
-        if batch in batches:
-            return
-        if batches and batches[-1] > batch:
-            raise ValueError(f"{self._path} is at batch {batches[-1]}, which comes after {batch}")
-        earlier = []
-        if batches and keep_earlier:
-            earlier = self._files.read_json(self._commit_path(batches[-1]))["folders"]
+    def _read_commit(self, batch: int) -> _Commit:
+        if not self.has(batch):
+            raise LookupError(f"batch {batch} has not been committed to {self._path}")
+        return _Commit(**self._files.read_json(self._commit_path(batch)))
 
+    def _commit(self, batch: int, rows: DataFrame, earlier: dict[str, int]) -> None:
+        if self.has(batch):
+            return
+        if not self.has(batch - 1) and any(number > batch for number in self.batches()):
+            raise ValueError(f"{self._path} has a batch that comes after {batch}")
+        schema = rows.schema.jsonValue()
         added = self._write(batch, rows)
-        commit = {"added": added, "folders": [*earlier, added], "schema": rows.schema.jsonValue()}
-        if self._fold and len(earlier) >= self._max_folders:
-            commit["folders"] = [self._write(batch, self._folded(commit))]
-        self._files.create_json(self._commit_path(batch), commit)
+        folders = {**earlier, added: 1}
+        size = 1
+        while len(peers := [name for name in folders if folders[name] == size]) >= self._fan_in:
+            size = sum(folders.pop(name) for name in peers)
+            folders[self._write(batch, self._folded(peers, schema))] = size
+        self._files.create_json(self._commit_path(batch), _Commit(folders, added, schema)._asdict())
 
     def _write(self, batch: int, rows: DataFrame) -> str:
         folder = f"data/{batch}-{uuid.uuid4().hex}"
         rows.selectExpr("*", f"{batch}L AS _batch").write.parquet(f"{self._path}/{folder}")
         return folder
 
-    def _stacked(self, commit: dict[str, Any]) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"]).add("_batch", "long")
-        paths = (f"{self._path}/{folder}" for folder in commit["folders"])
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _folded(self, commit: dict[str, Any]) -> DataFrame:
-        rows = self._stacked(commit)
-        if self._fold and len(commit["folders"]) > 1:
-            rows = self._fold(rows)
-        return rows.drop("_batch")
+    def _folded(self, folders: Sequence[str], schema: dict[str, Any]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(schema).add("_batch", "long"))
+        rows = reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
+        return (self._fold(rows) if self._fold and len(folders) > 1 else rows).drop("_batch")

@@ -21,6 +21,17 @@ def read_stream(spark: SparkSession, folder: str, role: Role, **options: object)
     return reader.options(recursiveFileLookup=True, **options).parquet(folder)
 
 
+def append_consuming(table: BatchTable, batch: int, changes: DataFrame) -> None:
+    """Append a batch to a table, and compute it even if a replay finds it there already.
+
+    Computing a batch is what advances the state of a streaming aggregation.
+    """
+    if table.has(batch):
+        changes.write.format("noop").mode("append").save()
+    else:
+        table.append(batch, changes)
+
+
 class StreamJob(ABC):
     """A stream that keeps a stored table current.
 
@@ -42,8 +53,8 @@ class StreamJob(ABC):
         """The streaming query over the job's input streams."""
 
     def store(self, batch: int, changes: DataFrame) -> None:
-        """Apply one batch of ``changes``. An override must commit ``table`` last."""
-        self.table.append(batch, changes)
+        """Apply one batch of ``changes`` to the job's tables; a replay applies it again."""
+        append_consuming(self.table, batch, changes)
 
     def read(self) -> DataFrame:
         """The job's result as of the last complete batch."""
@@ -55,14 +66,7 @@ class StreamJob(ABC):
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda changes, batch: self.store(batch, changes))
             .trigger(**trigger)
             .start()
         )
-
-    def _on_batch(self, changes: DataFrame, batch: int) -> None:
-        if not self.table.has(batch):
-            self.store(batch, changes)
-        elif self.output_mode != "append":
-            # A replayed batch must still be computed, because that is what advances Spark's state.
-            changes.write.format("noop").mode("append").save()

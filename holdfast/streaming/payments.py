@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import links, payments
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.session import run_together
 from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.scratch import materialize
@@ -56,27 +57,37 @@ class PaymentLinkStream(StreamJob):
         return links.as_recorded(attempts).unionByName(bought, allowMissingColumns=True)
 
     def store(self, batch: int, changes: DataFrame) -> None:
-        attempts = changes.where("link IS NOT NULL")
+        key = links.transaction_key()
+        touched = broadcast_if_small(changes.where("NOT link <=> 'own'").select(*key).distinct())
+
+        def history(table: BatchTable, like: DataFrame) -> DataFrame:
+            """What earlier batches stored about the transactions of this one."""
+            earlier = table.read_before(batch)
+            if earlier is None:
+                return like.limit(0)
+            return earlier.join(touched, key, "left_semi")
+
+        ownerless = changes.where(f"link IS NOT NULL AND {links.LINKABLE}")
         buyers = links.buyers_of(changes.where("link IS NULL"))
-        known_buyers = self._buyers.read_before(batch)
-        if known_buyers is not None:
-            buyers = buyers.join(known_buyers, buyers.columns, "left_anti")
-        sides = [
-            lambda: self._ownerless.append(batch, attempts.where(links.LINKABLE)),
-            lambda: self._buyers.append(batch, buyers),
+        old_ownerless = history(self._ownerless, like=ownerless)
+        old_buyers = history(self._buyers, like=buyers)
+        unseen_buyers = buyers.join(old_buyers, buyers.columns, "left_anti")
+        appends = [
+            lambda: self._ownerless.append(batch, ownerless),
+            lambda: self._buyers.append(batch, unseen_buyers),
         ]
-        run_together(self.spark, sides)
+        run_together(self.spark, appends)
 
-        settled = attempts.where(f"NOT ({links.LINKABLE})").union(
-            links.attach_buyers(self._ownerless.added_by(batch), self._buyers.read(batch))
+        new_ownerless, new_buyers = self._ownerless.added_by(batch), self._buyers.added_by(batch)
+        settled = (
+            changes.where(f"link IS NOT NULL AND NOT ({links.LINKABLE})")
+            .union(links.attach_buyers(new_ownerless, old_buyers.union(new_buyers)))
+            .union(links.attach_buyers(old_ownerless, new_buyers))
         )
-        waiting = self._ownerless.read_before(batch)
-        if waiting is not None:
-            settled = settled.union(links.attach_buyers(waiting, self._buyers.added_by(batch)))
         self.table.append(batch, settled)
 
     def read(self) -> DataFrame:
-        batch = self.table.batches()[-1]
+        batch = self.table.newest_batch()
         ownerless = self._ownerless.read(batch)
         unsold = links.unsold_transactions(ownerless, self._buyers.read(batch))
         return self.table.read(batch).union(links.attach_buyers(ownerless, unsold))

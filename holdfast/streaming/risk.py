@@ -1,9 +1,9 @@
 """Rescoring test users as their usage arrives."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.totals import named
@@ -11,22 +11,42 @@ from holdfast.functions.trees import Ensemble
 from holdfast.operators import features, population
 from holdfast.operators.scoring import score_users
 from holdfast.operators.usage import days_to_first_generation
-from holdfast.schema import TEST, USAGE_FEATURES, user_key
+from holdfast.schema import FEATURES, TEST, USAGE_FEATURES, by_user
 from holdfast.sources.batch_table import BatchTable, latest_per_key
 from holdfast.sources.settings import Tiers
+from holdfast.sources.small import small_table
 from holdfast.sources.tables import SourceTables
-from holdfast.streaming.job import StreamJob
+from holdfast.streaming.job import StreamJob, append_consuming
 from holdfast.streaming.usage import running_usage
 
 # Spark numbers a stream's batches from 0.
 _BEFORE_STREAM = -1
 
 
+def _account_holders(tables: SourceTables) -> DataFrame:
+    """Everybody who is a test user already (a ``member``) or would become one by making a request.
+
+    With a user list, those are the listed users. Without one, anybody can turn up in the stream;
+    a row with a null id then stands for those whom no other table knows.
+    """
+    if population.has_test_list(tables.user_roster):
+        members, others = tables.user_roster, []
+    else:
+        spark = tables.user_roster.sparkSession
+        stranger = small_table(spark, [(TEST, None)], "cohort string, user_id string")
+        members = tables.subscriptions
+        others = [tables.purchases, tables.payment_attempts, tables.quiz_answers, stranger]
+    sightings = [members.where("user_id IS NOT NULL").selectExpr(*by_user(), "true AS member")]
+    sightings += [table.selectExpr(*by_user(), "false AS member") for table in others]
+    users = reduce(DataFrame.union, sightings).groupBy(*by_user())
+    return users.agg(F.expr("any(member) AS member"))
+
+
 class RiskScoreStream(StreamJob):
     """Keeps every test user's churn scores current, beside their score before any usage.
 
-    ``prepare`` stores the features that do not depend on usage. Each batch then joins the users
-    whose usage changed to those, scores them and upserts them.
+    ``prepare`` stores each user's *account*: the features that do not depend on usage. A batch then
+    joins the users whose usage changed to their accounts, scores them and upserts them.
     """
 
     output_mode = "update"
@@ -35,39 +55,26 @@ class RiskScoreStream(StreamJob):
         super().__init__(spark, folder, latest_per_key("user_id"))
         self._ensembles = ensembles
         self._accounts = BatchTable(spark, f"{folder}/accounts")
+        self._usage = BatchTable(spark, f"{folder}/usage", latest_per_key("user_id"))
 
     def prepare(self, tables: SourceTables, tiers: Tiers) -> None:
         """Store every test user's score before any usage, unless that has been done.
 
-        The usage log among the tables is not read. Without a user list, anybody who turns up in the
-        stream becomes a test user, so accounts are then stored for all users known from elsewhere,
-        along with a blank account under a null id for the rest.
+        The usage log among the tables is not read.
         """
         if self.table.has(_BEFORE_STREAM):
             return
         tables = tables.cohort(TEST)
-        if population.has_test_list(tables.user_roster):
-            members, others = tables.user_roster, []
-        else:
-            blank = self.spark.sql(f"SELECT '{TEST}' AS cohort, string(NULL) AS user_id")
-            members = tables.subscriptions
-            others = [tables.purchases, tables.payment_attempts, tables.quiz_answers, blank]
-        sightings = [members.where("user_id IS NOT NULL").selectExpr(*user_key(), "true AS member")]
-        sightings += [table.selectExpr(*user_key(), "false AS member") for table in others]
-        users = reduce(DataFrame.union, sightings).groupBy(*user_key())
-        accounts = features.assemble(
-            users.agg(F.expr("any(member) AS member")),
-            features.account_blocks(tables, tiers),
-            keep=["subscribed_at"],
-        )
-
-        unused = {**USAGE_FEATURES, "days_to_first_gen": "int"}
-        zeros = named({name: f"cast(0 AS {sql_type})" for name, sql_type in unused.items()})
+        blocks = features.account_blocks(tables, tiers)
+        accounts = features.assemble(_account_holders(tables), blocks, keep=["subscribed_at"])
+        unused = (*USAGE_FEATURES, "days_to_first_gen")
+        zeros = named({name: f"cast(0 AS {FEATURES[name]})" for name in unused})
         scored = score_users(accounts.select("*", *zeros), self._ensembles).selectExpr(
             *accounts.columns, "churn_prob AS initial_prob", "invol_prob AS initial_invol_prob"
         )
         self._accounts.replace(_BEFORE_STREAM, scored)
-        initial_scores = self._accounts.read().where("member").selectExpr(
+        members = self._accounts.read().where("member")
+        initial_scores = members.selectExpr(
             "user_id",
             "initial_prob",
             "0L AS gen_count",
@@ -76,19 +83,25 @@ class RiskScoreStream(StreamJob):
         )
         self.table.append(_BEFORE_STREAM, initial_scores)
 
+    @cached_property
+    def _stranger(self) -> Row | None:
+        """The account of a user known from the stream alone; None if only listed users count."""
+        blank = self._accounts.read().where("user_id IS NULL")
+        return blank.drop(*by_user(), "subscribed_at").first()
+
     def changes(self, generations: DataFrame) -> DataFrame:
         return running_usage(generations.where(f"cohort = '{TEST}'"))
 
     def store(self, batch: int, changes: DataFrame) -> None:
-        accounts = self._accounts.read()
-        blank = accounts.where("user_id IS NULL").drop(*user_key(), "subscribed_at").first()
-        # A join may stop reading a side early, but Spark's state advances only once all of it is
-        # read. The shuffle makes sure of that.
-        changes = changes.hint("rebalance")
-        if blank:
-            users = changes.join(accounts, user_key(), "left").fillna(blank.asDict())
+        # Once stored, the changes have a known size. Spark broadcasts them if that is small, and
+        # the accounts are then scanned but not shuffled.
+        append_consuming(self._usage, batch, changes)
+        changed, accounts = self._usage.added_by(batch), self._accounts.read()
+        if self._stranger is None:
+            users = changed.join(accounts, by_user())
         else:
-            users = changes.join(accounts, user_key())
+            known = accounts.join(changed, by_user(), "left_semi")
+            users = changed.join(known, by_user(), "left").fillna(self._stranger.asDict())
         lag = F.when(F.expr("plan_tier > 0"), days_to_first_generation()).otherwise(0)
         scored = score_users(users.withColumn("days_to_first_gen", lag), self._ensembles)
         self.table.append(

@@ -7,6 +7,7 @@ from holdfast.functions.parsing import read_time
 from holdfast.functions.totals import named
 from holdfast.operators import usage
 from holdfast.schema import by_user, user_key
+from holdfast.session import run_together
 from holdfast.sources.batch_table import BatchTable, latest_per_key
 from holdfast.streaming.job import StreamJob
 
@@ -18,7 +19,7 @@ def running_usage(generations: DataFrame) -> DataFrame:
     """
     return (
         usage.clean_usage(generations.where("user_id IS NOT NULL"))
-        .groupBy(*user_key())
+        .groupBy(*by_user())
         .agg(
             *usage.USAGE_TOTALS.of_rows(),
             F.expr("size(collect_set(generation_type)) AS unique_models"),
@@ -58,5 +59,8 @@ class DailyUsageStream(StreamJob):
         return generations
 
     def store(self, batch: int, changes: DataFrame) -> None:
-        self.untimed.append(batch, changes.where(read_time("created_at").isNull()))
-        self.table.append(batch, usage.daily_traffic(usage.clean_usage(changes)))
+        appends = [
+            lambda: self.untimed.append(batch, changes.where(read_time("created_at").isNull())),
+            lambda: self.table.append(batch, usage.daily_traffic(usage.clean_usage(changes))),
+        ]
+        run_together(self.spark, appends)

@@ -42,7 +42,7 @@ def test_the_whole_run_and_the_same_in_two_steps(exports, tmp_path, caplog):
     report = written(tmp_path / "run/predictions")
     users = features.query("cohort == 'test'").set_index("user_id")
     assert [row["user_id"] for row in report] == sorted(users.index)
-    assert written(tmp_path / "run/submission") == [
+    assert written(tmp_path / "run/churn_status") == [
         {"user_id": row["user_id"], "churn_status": row["churn_type"]} for row in report
     ]
     assert len(written(tmp_path / "run/attribution_summary")) == 54

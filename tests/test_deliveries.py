@@ -121,6 +121,7 @@ def test_every_record_is_loaded_or_set_aside(spark, folder, chosen, tmp_path):
     set_aside = spark.read.parquet(f"{tmp_path}/rejected").collect()
     reparsed = [(*row[:-1], *plain_csv.parse(row.record)) for row in set_aside]
     assert sorted(reparsed) == sorted(rejected)
+    assert sorted(queries.rejected_records(spark, folder).collect()) == sorted(set_aside)
     for role in ROLES:
         stored = spark.read.parquet(f"{tmp_path}/{role.table}")
         assert_same_rows(stored, rows_of(chosen, role.table))

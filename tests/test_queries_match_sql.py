@@ -48,6 +48,7 @@ EXACT_QUERIES = [
     scoring.classify_churn,
     scoring.class_distribution,
     scoring.churn_status_export,
+    scoring.status_preview,
     evaluation.classification_metrics,
     evaluation.two_stage_confusion,
     evaluation.ranking_metrics,
@@ -55,6 +56,7 @@ EXACT_QUERIES = [
     evaluation.risk_deciles,
     explanations.feature_attributions,
     explanations.attribution_summary,
+    explanations.attribution_spread,
     explanations.top_reasons,
     explanations.reason_frequency,
     retention.user_profiles,

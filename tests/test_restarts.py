@@ -67,6 +67,8 @@ def test_a_feature_update_is_applied_wholly_and_once(spark, small_folder, tmp_pa
     assert store.apply(2, new_events)
     before = listing(tmp_path)
     assert not store.apply(2, new_events)
+    with pytest.raises(ValueError, match="update 0 cannot follow update 2"):
+        store.apply(0, new_events)
     assert listing(tmp_path) == before
     assert_same_rows(store.read(), expected("feature_table", small_folder))
     rewritten = spark.read.parquet(f"{tmp_path}/features/data/2-*").count()

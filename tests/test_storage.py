@@ -21,14 +21,15 @@ def content(rows):
 
 
 def test_batches_upsert_once_and_survive_folding(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), latest_per_key("key"), max_folders=2)
+    table = BatchTable(spark, str(tmp_path), latest_per_key("key"), fan_in=2)
     for batch, values in enumerate([{"a": 1, "b": 1}, {"b": 2}, {"c": 3}, {"a": None}]):
         table.append(batch, pairs(spark, **values))
         table.append(batch, pairs(spark, replayed=9))
     assert content(table.read()) == {"a": None, "b": 2, "c": 3}
     assert content(table.read_before(2)) == {"a": 1, "b": 2}
     assert content(table.added_by(2)) == {"c": 3}
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 2
+    folders = [{path.split("/")[-2] for path in table.read(at).inputFiles()} for at in range(4)]
+    assert [len(names) for names in folders] == [1, 1, 2, 1]
 
 
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
