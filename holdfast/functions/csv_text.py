@@ -30,10 +30,10 @@ def first_record(text: str) -> Column:
     return F.expr(f"regexp_extract({text}, r'{_RECORD}', 1)")
 
 
-def field_count(text: str) -> Column:
-    """The number of fields in the first of the ``records``; 0 if there is none."""
-    record = f"regexp_extract({text}, r'{_RECORD}', 1)"
-    return F.expr(f"if({record} = '', 0, regexp_count(concat(',', {record}), r',{_FIELD}'))")
+def fits_header(text: str, columns: int) -> Column:
+    """Whether text holds a record, and that has no more than so many fields."""
+    record = rf"{_FIELD}(?:,{_FIELD}){{0,{columns - 1}}}+(?!,)"
+    return F.expr(rf"{text} RLIKE r'\A(?:\r?\n)*+(?!\r?\z){record}'")
 
 
 def ends_inside_quotes(line: str) -> Column:

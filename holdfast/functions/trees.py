@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from holdfast.functions.vectors import feature_array
+
 # This module travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -86,11 +88,6 @@ class Ensemble:
         )
 
 
-def feature_array(order: Sequence[str]) -> Column:
-    """The named columns as one array of doubles, which is what models take."""
-    return F.expr(f"cast(array({', '.join(order)}) AS array<double>)")
-
-
 def _columns(batch: pa.Array, order: Sequence[str]) -> dict[str, np.ndarray]:
     matrix = batch.flatten().to_numpy().reshape(len(batch), len(order))
     return dict(zip(order, np.nan_to_num(matrix.T.copy(), copy=False), strict=True))

@@ -10,7 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.trees import LEAF, ROOT, Ensemble, Node, Tree, feature_array
+from holdfast.functions.trees import LEAF, ROOT, Ensemble, Node, Tree
+from holdfast.functions.vectors import feature_array
 from holdfast.operators.sampling import SEED
 from holdfast.sources.scratch import checkpoint_folder, scratch_folder
 from holdfast.sources.small import collect_small
@@ -59,7 +60,7 @@ def pin_examples(examples: DataFrame, order: Sequence[str], row_count: int) -> D
             get few partitions.
     """
     partitions = math.ceil(max(math.sqrt(row_count) / 50, row_count / _MAX_ROWS_PER_PARTITION, 1))
-    snapped = [f"rint({name} * {_FIT_GRID}D) / {_FIT_GRID}D" for name in order]
+    snapped = F.transform(feature_array(order), lambda it: F.rint(it * _FIT_GRID) / _FIT_GRID)
     width = {"ml_attr": {"num_attrs": len(order)}}
     checkpoint_folder(examples.sparkSession)
     return (
@@ -68,7 +69,7 @@ def pin_examples(examples: DataFrame, order: Sequence[str], row_count: int) -> D
         .select(
             *(column for column in examples.columns if column not in order),
             array_to_vector(feature_array(order)).alias("features", metadata=width),
-            array_to_vector(feature_array(snapped)).alias("fit_features", metadata=width),
+            array_to_vector(snapped).alias("fit_features", metadata=width),
         )
         .checkpoint()
     )

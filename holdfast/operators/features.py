@@ -15,11 +15,6 @@ from holdfast.sources.tables import SourceTables
 PROFILE_COLUMNS = ("role", "experience", "first_feature", "used_models")
 
 
-def _zero_filled(feature: str) -> str:
-    value = f"nanvl({feature}, 0D)" if FEATURES[feature] == "double" else feature
-    return f"coalesce({value}, 0) AS {feature}"
-
-
 def assemble(
     users: DataFrame, blocks: Iterable[DataFrame], scope: Scope = COHORT, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -35,14 +30,14 @@ def assemble(
     """
     joined = users
     for block in blocks:
-        joined = joined.join(block.hint("merge"), by_user(scope), "left")
+        added = [column for column in block.columns if column in FEATURES]
+        joined = joined.join(block.hint("merge"), by_user(scope), "left").fillna(0, added)
     if {"first_gen_at", "subscribed_at"} <= set(joined.columns):
-        in_both = F.expr("gen_count IS NOT NULL AND plan_tier IS NOT NULL")
-        joined = joined.withColumn(
-            "days_to_first_gen", F.when(in_both, usage.days_to_first_generation())
-        )
-    present = set(joined.columns)
-    features = (_zero_filled(feature) for feature in FEATURES if feature in present)
+        # Only a user whom a block lacks has no requests or a plan tier of 0.
+        in_both = F.expr("requests > 0 AND plan_tier > 0")
+        lag = F.when(in_both, usage.days_to_first_generation()).otherwise(0)
+        joined = joined.withColumn("days_to_first_gen", lag)
+    features = [feature for feature in FEATURES if feature in joined.columns]
     return joined.selectExpr(*users.columns, *features, *keep)
 
 

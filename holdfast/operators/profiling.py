@@ -2,25 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from holdfast.functions.lookups import constant
 from holdfast.functions.totals import Totals, flags, named
-from holdfast.functions.trees import feature_array
+from holdfast.functions.vectors import feature_array, feature_name
 from holdfast.operators.metrics import roc_auc
 from holdfast.operators.ranks import running_totals
 from holdfast.operators.usage import TRAFFIC_TOTALS
-from holdfast.schema import (
-    CHURN_STAGE,
-    FEATURES,
-    INVOLUNTARY,
-    TEST,
-    TRAIN,
-    TYPE_STAGE,
-    VOLUNTARY,
-    user_key,
-)
+from holdfast.schema import CHURN_STAGE, INVOLUNTARY, TEST, TRAIN, TYPE_STAGE, VOLUNTARY, user_key
 from holdfast.sources.small import small_table
 
 SEGMENT_FEATURES = (
@@ -36,31 +26,23 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 _DECIMALS = 6
 
 
-def _rounded(feature: str) -> str:
-    return f"bround({feature}, {_DECIMALS})" if FEATURES[feature] == "double" else feature
-
-
-def _feature_name(order: Sequence[str]) -> Column:
-    return F.get(constant(list(order), "array<string>"), "feature_index").alias("feature")
-
-
 def _value_steps(users: DataFrame, order: Sequence[str], groups: Mapping[str, str]) -> GroupedData:
     """By feature: the users of each group at every distinct value, from the highest value down.
 
     A blank step is added to every feature, so that each gets its row even without users.
     """
-    values = feature_array([_rounded(feature) for feature in order])
+    rounded = F.expr(f"if(value = rint(value), value, bround(value, {_DECIMALS})) AS value")
     steps = (
-        users.select(*flags(groups), values.alias("values"))
+        users.select(*flags(groups), feature_array(order).alias("values"))
         .selectExpr(*groups, "posexplode_outer(values) AS (feature_index, value)")
-        .groupBy("feature_index", "value")
+        .groupBy("feature_index", rounded)
         .agg(*Totals(counts=groups).merged())
     )
     blanks = small_table(users.sparkSession, zip(range(len(order))), "feature_index int")
     return (
         running_totals(steps, ["feature_index"], [F.desc("value")], {name: name for name in groups})
         .unionByName(blanks, allowMissingColumns=True)
-        .groupBy(_feature_name(order))
+        .groupBy(feature_name(order))
     )
 
 
@@ -122,7 +104,7 @@ def approx_quantiles(features: DataFrame, order: Sequence[str], accuracy: int =
         features.select("cohort", values)
         .groupBy("cohort", "feature_index")
         .agg(*named(figures))
-        .select("cohort", _feature_name(order), "users", "min_value", *quantiles, "max_value")
+        .select("cohort", feature_name(order), "users", "min_value", *quantiles, "max_value")
     )
 
 

@@ -28,9 +28,9 @@ def exports_to_features(
     return Outputs(output_folder).parquet("features", feature_table(tables, tiers))
 
 
-def _parsed_once(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The parsed records, stored by role so that each role's reader skips the others."""
-    return materialize(deliveries.parse_records(files, catalog), "records", partition_by=("role",))
+def _stored_by_role(records: DataFrame) -> DataFrame:
+    """Parsed records, stored so that they are parsed once and each role's reader skips the rest."""
+    return materialize(records, "records", partition_by=("role",))
 
 
 def load_deliveries(files: DataFrame, output_folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def load_deliveries(files: DataFrame, output_folder: str) -> DataFrame:
     Returns the account, in which every record of a recognised file is either loaded or rejected.
     """
     outputs = Outputs(output_folder)
-    records = _parsed_once(files, deliveries.stored_catalog(files))
+    records = _stored_by_role(deliveries.parse_records(files, deliveries.stored_catalog(files)))
     tables = {
         "account": deliveries.load_account(records),
         "rejected": deliveries.rejected_records(records),
@@ -67,7 +67,9 @@ def deliveries_to_features(
         log.info("skipped %d incomplete folders; see %s", folders, outputs.path("skipped"))
 
     def build() -> DataFrame:
-        tables = deliveries.source_tables(_parsed_once(files, deliveries.complete_folders(catalog)))
+        records = deliveries.parse_records(files, deliveries.complete_folders(catalog))
+        unaccounted = records.drop("file_name", "record", "user_id", "null_fields")
+        tables = deliveries.source_tables(_stored_by_role(unaccounted))
         return outputs.parquet("features", feature_table(tables, tiers))
 
     return run_together(files.sparkSession, [build, report_skipped])[0]

@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.trees import feature_array
+from holdfast.functions.vectors import feature_array
 from holdfast.operators import features, population, purchases, sampling, scoring, signup
 from holdfast.plans import feature_store
 from holdfast.queries.warehouse import Warehouse

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # The feature table alone takes more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM never compiles a longer method, so a very wide stage is faster when it is not fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column operation slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -126,14 +126,14 @@ def _splits_at_lines(spark: SparkSession, parts: Sequence[Entry]) -> bool:
 
 
 def _value(header: Header, name: str) -> str:
-    """SQL for the value of a named column among the fields that ``_scan`` reads."""
+    """SQL for a column's value, without the CR that a record's last field keeps from a CRLF."""
     if name not in header:
         return "string(NULL)"
-    place = header.index(name)
-    field = f"field_{place}"
-    is_last = f"field_{place + 1} IS NULL" if place + 1 < len(header) else "true"
-    ends_line = rf"{is_last} AND endswith({field}, '\r')"
-    return csv_text.value_of(f"if({ends_line}, left({field}, length({field}) - 1), {field})")
+    null_words = (*csv_text.NULL_WORDS, *(f"{word}\r" for word in csv_text.NULL_WORDS))
+    may_end_line = rf"endswith({name}, '\r')" if name == header[-1] else "_misfit IS NOT NULL"
+    return rf"""CASE WHEN {name} IN {null_words} THEN NULL
+                     WHEN {may_end_line} THEN trim(TRAILING '\r' FROM {name})
+                     ELSE {name} END"""
 
 
 def _scan(
@@ -143,26 +143,29 @@ def _scan(
 
     Short records are padded. Long ones, empty lines and repeats of the header are dropped.
     """
-    schema = ", ".join(f"field_{place} string" for place in range(len(header)))
+    role = export.role
+    names = [
+        name if name in (*role.columns, "row_seq") and header.index(name) == place else f"_c{place}"
+        for place, name in enumerate(header)
+    ]
     # In multi-line mode Spark would guess one line end per file and rewrite it inside quotes. Given
-    # LF it rewrites nothing, and leaves the CR of a CRLF on the last field, for _value to remove.
+    # LF, it rewrites nothing and copes with mixed line ends.
     raw = spark.read.options(
         header=True,
         escape='"',
         lineSep="\n",
         multiLine=not split,
-        columnNameOfCorruptRecord="misfit",
+        columnNameOfCorruptRecord="_misfit",
         columnPruning=False,
-    ).csv(_literal_paths(parts), schema=f"{schema}, misfit string")
+    ).csv(_literal_paths(parts), schema=", ".join(f"{name} string" for name in (*names, "_misfit")))
 
     # Spark reports short and long records alike, with their text, by which they are told apart.
-    fits = F.isnull("misfit") | csv_text.field_count("misfit").between(1, len(header))
-    role = export.role
-    is_header = " AND ".join(f"{_value(header, name)} <=> '{name}'" for name in role.signature)
+    fits = F.isnull("_misfit") | csv_text.fits_header("_misfit", len(header))
+    is_header = " AND ".join(rf"{name} IN ('{name}', '{name}\r')" for name in role.signature)
     # A stated row_seq orders the rows; without one, or among equal ones, file order does.
     order = f"""(coalesce(try_cast({_value(header, "row_seq")} AS bigint), {2**63 - 1}),
                  _metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"""
-    return raw.where(fits & ~F.expr(is_header)).selectExpr(
+    return raw.where(fits & F.expr(f"({is_header}) IS NOT TRUE")).selectExpr(
         f"'{export.cohort}' AS cohort",
         *(f"{_value(header, name)} AS {name}" for name in role.columns),
         *([f"{order} AS row_seq"] if role.ordered else []),

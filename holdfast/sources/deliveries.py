@@ -24,6 +24,8 @@ SLOT = ("folder", "cohort", "role")
 LARGE_FILE_BYTES = 4 * 2**20
 _RECORDS_PER_BLOCK = 1000
 
+_MAX_WIDTH = max(len(role.columns) for role in ROLES)
+
 _REQUIRED_SLOTS = "array({})".format(
     ", ".join(f"('{cohort}' AS cohort, '{role}' AS role)" for cohort, role in REQUIRED_INPUTS)
 )
@@ -39,6 +41,20 @@ def _of_role(columns: Callable[[Role], Sequence[str]]) -> Column:
     return lookup({role.name: list(columns(role)) for role in ROLES}, "role", "array<string>")
 
 
+def _evaluated_once(costly: Column) -> Column:
+    """The value as a one-row generator, which Spark cannot copy into the filters that use it."""
+    return F.explode_outer(F.array(costly))
+
+
+def _place_in_header(name: Column) -> Column:
+    return (F.array_position("header", name) - 1).cast("int")
+
+
+def _value_at(place: str) -> str:
+    """SQL for the value at a place among a record's ``fields``; null if there is none."""
+    return csv_text.value_of(f"get(fields, {place})")
+
+
 def _recognised(files: DataFrame) -> DataFrame:
     """The files whose name and header give them a role, described without their content."""
     is_output = " OR ".join(f"contains(lower(file_name), '{mark}')" for mark in OUTPUT_MARKS)
@@ -48,9 +64,8 @@ def _recognised(files: DataFrame) -> DataFrame:
         )
         for role in ROLES
     )
-    places = F.transform(_of_role(lambda it: it.columns), lambda it: F.array_position("header", it))
-    # Exploding the one header keeps Spark from parsing it again for each filter that uses it.
-    header = F.explode_outer(F.array(csv_text.fields(csv_text.first_record("content"))))
+    places = F.transform(_of_role(lambda it: it.columns), _place_in_header)
+    header = _evaluated_once(csv_text.fields(csv_text.first_record("content")))
     return (
         files.where("endswith(file_name, '.csv') AND NOT startswith(file_name, '.')")
         .where(f"content IS NOT NULL AND NOT ({is_output})")
@@ -64,7 +79,7 @@ def _recognised(files: DataFrame) -> DataFrame:
             "file_path",
             "bytes",
             F.expr("size(header) AS column_count"),
-            F.expr("array_position(header, 'user_id') AS user_place"),
+            _place_in_header(F.lit("user_id")).alias("user_place"),
             places.alias("places"),
             F.array_except(_of_role(lambda it: it.required), "header").alias("missing"),
         )
@@ -75,8 +90,8 @@ def catalog_files(files: DataFrame) -> DataFrame:
     """Choose the file that fills each ``SLOT``: the first by name that is marked for the cohort.
 
     A name with both marks goes to the train cohort if it comes first there, and never to both.
-    Beside the file's name, path, ``bytes`` and ``column_count``, a row has the one-based ``places``
-    of its role's columns in the header (0 if absent) and the required columns that are ``missing``.
+    Beside the file's name, path, ``bytes`` and ``column_count``, a row has the ``places`` of its
+    role's columns in the header (from 0; -1 if absent) and the required ones that are ``missing``.
     """
     marks = ", ".join(f"'{cohort}', '{mark}'" for cohort, mark in COHORT_MARKS.items())
     recognised = _recognised(files)
@@ -148,8 +163,8 @@ def parse_records(
     """One row per record of the catalogued files, with its ``record_no`` and ``fate``.
 
     Record 0 is the ``header``. A record with more fields than the header is ``rejected`` and keeps
-    its text in ``record``. Any other is ``loaded``: ``values`` holds its role's columns in their
-    declared order, and ``null_fields`` counts its nulls over the whole header.
+    its text in ``record``. Any other is ``loaded``: ``value_0`` and up hold its role's columns in
+    their declared order, and ``null_fields`` counts its nulls over the whole header.
     """
     catalog = broadcast_if_small(catalog)
     records = _split_into_records(files, catalog.where(f"bytes <= {large_file_bytes}"))
@@ -161,27 +176,30 @@ def parse_records(
     fate = """CASE WHEN record_no = 0 THEN 'header'
                    WHEN size(fields) > column_count THEN 'rejected'
                    ELSE 'loaded' END"""
-    # As with the header, the explode makes later filters reuse the fields instead of parsing again.
+    values = (
+        f"{_value_at(f'get(places, {number})')} AS value_{number}" for number in range(_MAX_WIDTH)
+    )
+    filled = f"size(filter(fields, it -> {csv_text.value_of('it')} IS NOT NULL))"
+    fields = _evaluated_once(csv_text.fields(F.col("record")))
     return (
-        records.withColumn("fields", F.explode_outer(F.array(csv_text.fields(F.col("record")))))
+        records.withColumn("fields", fields)
         .withColumn("fate", F.expr(fate))
-        .withColumn("fields", F.expr(f"transform(fields, it -> {csv_text.value_of('it')})"))
         .selectExpr(
             *SLOT,
             "file_name",
             "bigint(record_no) AS record_no",
             "fate",
             "if(fate = 'rejected', record, NULL) AS record",
-            "get(fields, int(user_place) - 1) AS user_id",
-            "transform(places, place -> get(fields, int(place) - 1)) AS values",
-            "column_count - size(array_compact(fields)) AS null_fields",
+            f"{_value_at('user_place')} AS user_id",
+            f"column_count - {filled} AS null_fields",
+            *values,
         )
     )
 
 
 def role_table(records: DataFrame, role: Role) -> DataFrame:
     """The loaded records of one role in its declared schema, with folder, cohort and position."""
-    columns = (f"values[{place}] AS {name}" for place, name in enumerate(role.columns))
+    columns = (f"value_{number} AS {name}" for number, name in enumerate(role.columns))
     loaded = records.where(f"role = '{role.name}' AND fate = 'loaded'")
     return role.typed(loaded.selectExpr(*DELIVERY, "record_no", *columns))
 
