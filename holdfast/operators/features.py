@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import payments, purchases, signup, usage
 from holdfast.operators.population import population
-from holdfast.schema import COHORT, FEATURES, Scope, by_user
+from holdfast.schema import COHORT, FEATURES, TEST, Scope, by_user
 from holdfast.session import run_together
 from holdfast.sources.settings import Tiers
 from holdfast.sources.tables import SourceTables
@@ -69,9 +69,9 @@ def feature_table(tables: SourceTables, tiers: Tiers, keep: Sequence[str] = ())
 
 
 def profiled_feature_table(tables: SourceTables, tiers: Tiers) -> DataFrame:
-    """The feature table with each user's profile, still from one pass over the usage log."""
+    """The feature table with each test user's profile, still from one pass over the usage log."""
     users = feature_table(tables, tiers, keep=["used_models"])
-    return signup.with_profile(users, tables.quiz_answers)
+    return signup.with_profile(users, tables.quiz_answers.where(f"cohort = '{TEST}'"))
 
 
 def profiles(users: DataFrame, generations: DataFrame, quiz_answers: DataFrame) -> DataFrame:

@@ -49,9 +49,7 @@ def load_deliveries(files: DataFrame, output_folder: str) -> DataFrame:
     return run_together(files.sparkSession, writes)[0]
 
 
-def deliveries_to_features(
-    files: DataFrame, tiers: Tiers, output_folder: str
-) -> DataFrame:
+def deliveries_to_features(files: DataFrame, tiers: Tiers, output_folder: str) -> DataFrame:
     """Store every complete folder's feature table as ``features``, all in one job.
 
     The other folders are stored as ``skipped``, with one row for each input that they lack (a null

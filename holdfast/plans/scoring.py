@@ -42,11 +42,18 @@ class ScoredUsers:
         ensembles: Mapping[str, Ensemble],
         keep: Sequence[str] | None = None,
     ) -> "ScoredUsers":
-        """Score a feature table and store the scores with the ``keep`` columns, by default all."""
-        scored = scoring.score_users(features, ensembles)
-        if keep is not None:
-            needed = (*user_key(), "churn_status", "total_purchases", "churn_prob", "invol_prob")
-            scored = scored.selectExpr(*dict.fromkeys((*needed, *keep)))
+        """Score a feature table and store the scores.
+
+        Only test users go on to be explained and acted on, so the ``keep`` columns (by default all)
+        are stored for them alone.
+        """
+        shared = (*user_key(), "churn_status", "total_purchases", "churn_prob", "invol_prob")
+        kept = (
+            f"if(cohort = '{TEST}', {column}, NULL) AS {column}"
+            for column in (features.columns if keep is None else keep)
+            if column not in shared
+        )
+        scored = scoring.score_users(features, ensembles).selectExpr(*shared, *kept)
         return cls(materialize(scored, "scores"))
 
     @property

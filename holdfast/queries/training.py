@@ -28,11 +28,14 @@ def _fit_and_score(examples: TrainingSet, stage: str, params: BoostingParams) ->
 
 
 def fit_churn_classifier(
-    spark: SparkSession, folder: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession,
+    folder: str,
+    budget: Budget = QUICK_BUDGET,
+    params: BoostingParams = CHURN_PARAMS,
 ) -> DataFrame:
     """Fit the class-weighted trees that predict who leaves, and score every labelled user."""
     examples = _training_set(spark, folder, CHURN_STAGE)
-    return _fit_and_score(examples, CHURN_STAGE, budget.limit(CHURN_PARAMS)).selectExpr(
+    return _fit_and_score(examples, CHURN_STAGE, budget.limit(params)).selectExpr(
         "user_id", "label AS churned", "split", "weight", "score AS churn_prob"
     )
 

@@ -68,10 +68,17 @@ def _header(files: Files, part: Entry) -> Header:
             return ()
 
 
+def _parts(files: Files, entry: Entry) -> list[Entry]:
+    """The file itself, or all files anywhere under a folder."""
+    if not entry.is_folder:
+        return [entry]
+    return [part for child in files.entries(entry.path) for part in _parts(files, child)]
+
+
 def _layouts(spark: SparkSession, files: Files, entry: Entry) -> dict[Header, list[Entry]]:
-    inside = files.entries(entry.path) if entry.is_folder else [entry]
-    parts = [part for part in inside if not part.is_folder]
-    headers = run_together(spark, (partial(_header, files, part) for part in parts), 32)
+    parts = _parts(files, entry)
+    reads = (partial(_header, files, part) for part in parts)
+    headers = run_together(spark, reads, parallelism=32)
     layouts = defaultdict(list)
     for header, part in zip(headers, parts, strict=True):
         if header:
@@ -164,7 +171,7 @@ def _scan(
     is_header = " AND ".join(rf"{name} IN ('{name}', '{name}\r')" for name in role.signature)
     # A stated row_seq orders the rows; without one, or among equal ones, file order does.
     order = f"""(coalesce(try_cast({_value(header, "row_seq")} AS bigint), {2**63 - 1}),
-                 _metadata.file_name, _metadata.file_block_start, monotonically_increasing_id())"""
+                 _metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"""
     return raw.where(fits & F.expr(f"({is_header}) IS NOT TRUE")).selectExpr(
         f"'{export.cohort}' AS cohort",
         *(f"{_value(header, name)} AS {name}" for name in role.columns),

@@ -33,6 +33,10 @@ class Tiers:
     countries: Mapping[str, int] = field(default_factory=defaults.COUNTRY_TIERS.copy)
     plans: Mapping[str, int] = field(default_factory=defaults.PLAN_TIERS.copy)
 
+    def __post_init__(self) -> None:
+        if min(self.plans.values(), default=1) < 1:
+            raise ValueError("plan tiers start at 1, because 0 stands for having no subscription")
+
 
 class CatalogEntry(NamedTuple):
     """A model feature and how to word it as a reason. Format ``none`` is never a reason."""

@@ -74,11 +74,12 @@ def test_files_are_read_as_a_plain_reader_reads_them(spark, exports, content, la
 
 def test_parts_bind_by_their_own_header_and_are_ordered_by_name(spark, exports):
     parts = exports / "a_train_users"
-    parts.mkdir()
+    (parts / "resent").mkdir(parents=True)
     (parts / "_SUCCESS").touch()
     (parts / "part-0.csv").write_text("user_id,churn_status\na,first\na,second\n")
     (parts / "part-1.csv").write_text("churn_status,user_id\n" + "third,a\n" * 50 + "first,b\n")
-    (parts / "part-2.csv.gz").write_bytes(gzip.compress(b"user_id,churn_status\nb,late\nc,first\n"))
+    packed = gzip.compress(b"user_id,churn_status\nb,late\nc,first\n")
+    (parts / "resent/part-0.csv.gz").write_bytes(packed)
     users = train_users(read_exports(spark, str(exports)).user_roster)
     assert keyed(users, "user_id", "churn_status") == dict.fromkeys("abc", "first")
 
