@@ -1,9 +1,9 @@
-"""The command line: one subcommand per batch job."""
+"""The command line: one subcommand per job."""
 
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -13,16 +13,32 @@ from holdfast.plans.feature_store import FeatureStore
 from holdfast.plans.resumable import ResumableRun
 from holdfast.plans.retention_run import run_retention
 from holdfast.plans.tuning import FULL_BUDGET, Budget
+from holdfast.queries import all_queries
 from holdfast.schema import TEST, TRAIN
 from holdfast.session import start_session
+from holdfast.sources import roles
 from holdfast.sources.csv_exports import IncompleteInputError, read_exports
 from holdfast.sources.deliveries import read_delivered_files
 from holdfast.sources.models import load_model, read_trees
+from holdfast.sources.outputs import Outputs
 from holdfast.sources.settings import Settings
-from holdfast.sources.tables import SourceTables
+from holdfast.sources.tables import SourceTables, read_table
+from holdfast.streaming.job import UNTIL_CAUGHT_UP, StreamJob, read_stream
+from holdfast.streaming.payments import CountryRiskStream, PaymentLinkStream
+from holdfast.streaming.quiz import FirstQuizStream
+from holdfast.streaming.risk import RiskScoreStream
+from holdfast.streaming.usage import DailyUsageStream, UsageFeatureStream
 
 Arguments = argparse.Namespace
 
+_SELF_CONTAINED_STREAMS = {
+    "usage-features": UsageFeatureStream,
+    "daily-usage": DailyUsageStream,
+    "first-quiz": FirstQuizStream,
+    "payment-links": PaymentLinkStream,
+}
+_STREAMS = (*_SELF_CONTAINED_STREAMS, "country-risk", "risk-scores")
+
 
 def _tables(spark: SparkSession, args: Arguments, *cohorts: str) -> SourceTables:
     if args.format == "csv":
@@ -86,39 +102,70 @@ def delivery_features(spark: SparkSession, settings: Settings, args: Arguments)
     ingest.deliveries_to_features(files, settings.tiers, args.output)
 
 
+def query(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Store the result of a ready-made query over a folder of Parquet tables."""
+    Outputs(args.output).parquet(args.name, all_queries()[args.name](spark, args.input))
+
+
+def _stream_job(spark: SparkSession, settings: Settings, args: Arguments) -> StreamJob:
+    if args.job == "country-risk":
+        return CountryRiskStream(spark, args.output, read_table(spark, args.input, roles.PURCHASES))
+    if args.job == "risk-scores":
+        job = RiskScoreStream(spark, args.output, read_trees(spark, args.input))
+        job.prepare(SourceTables.read(spark, args.input), settings.tiers)
+        return job
+    return _SELF_CONTAINED_STREAMS[args.job](spark, args.output)
+
+
+def stream(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Keep a table current while files are added to the input's Parquet tables."""
+    job = _stream_job(spark, settings, args)
+    sources = (read_stream(spark, f"{args.input}/{it.table}.parquet", it) for it in job.inputs)
+    trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
+    job.start(*sources, trigger=trigger).awaitTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
-    option_groups = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
-    common, source, budget, model, update = option_groups
-    common.add_argument("input", help="the folder to read")
-    common.add_argument("output", help="the folder to write to")
-    common.add_argument("--settings", help="a folder of settings tables that replace the defaults")
-    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    source.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of the input")
-    budget.add_argument("--trials", type=int, default=FULL_BUDGET.trials, help="0 skips the search")
-    budget.add_argument("--max-trees", type=int, default=FULL_BUDGET.max_trees, help="per model")
-    budget.add_argument("--parallel-fits", type=int, default=FULL_BUDGET.parallel_fits)
-    model.add_argument("--model", required=True, help="the folder that holds tree_nodes.parquet")
-    update.add_argument("--update", type=int, required=True, help="a number above all earlier ones")
-
-    commands: dict[Callable[..., None], list[argparse.ArgumentParser]] = {
-        run: [budget],
-        features: [],
-        train: [source, budget],
-        predict: [source, model],
-        report: [source, model],
-        resume: [source, model],
-        update_features: [source, update],
-        load_deliveries: [],
-        delivery_features: [],
+    common = {
+        "input": {"help": "the folder to read"},
+        "output": {"help": "the folder to write to"},
+        "--settings": {"help": "a folder of settings tables that replace the defaults"},
+        "--master": {"help": "the Spark master, unless spark-submit sets it"},
+    }
+    source = {"--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "of the input"}}
+    model = {"--model": {"required": True, "help": "the folder that holds tree_nodes.parquet"}}
+    budget = {
+        "--trials": {"type": int, "default": FULL_BUDGET.trials, "help": "0 skips the search"},
+        "--max-trees": {"type": int, "default": FULL_BUDGET.max_trees, "help": "per model"},
+        "--parallel-fits": {"type": int, "default": FULL_BUDGET.parallel_fits},
+    }
+    commands = {
+        run: budget,
+        features: {},
+        train: source | budget,
+        predict: source | model,
+        report: source | model,
+        resume: source | model,
+        update_features: {
+            **source,
+            "--update": {"type": int, "required": True, "help": "a number above all earlier ones"},
+        },
+        load_deliveries: {},
+        delivery_features: {},
+        query: {"--name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME"}},
+        stream: {
+            "--job": {"required": True, "choices": _STREAMS},
+            "--every": {"help": "such as '1 minute'; by default the job stops once caught up"},
+        },
     }
     parser = argparse.ArgumentParser(prog="holdfast", description="Churn and retention jobs.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, options in commands.items():
         name, about = command.__name__.replace("_", "-"), command.__doc__
-        subparser = subparsers.add_parser(
-            name, help=about, description=about, parents=[common, *options]
-        )
+        subparser = subparsers.add_parser(name, help=about, description=about)
         subparser.set_defaults(command=command)
+        for flag, details in (common | options).items():
+            subparser.add_argument(flag, **details)
     return parser
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from datetime import datetime, timezone
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from holdfast.operators import links, payments, purchases, signup, usage
 from holdfast.operators.features import assemble
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.population import population
-from holdfast.schema import by_user, user_key
+from holdfast.schema import by_user
 from holdfast.session import run_together
 from holdfast.sources.batch_table import BatchTable, latest_per_key
 from holdfast.sources.roles import ROLES
@@ -27,11 +27,11 @@ FIRST_STATE = 0
 
 
 def _merge_usage(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*user_key(), "generation_type").agg(*usage.USAGE_TOTALS.merged())
+    return rows.groupBy(*by_user(), "generation_type").agg(*usage.USAGE_TOTALS.merged())
 
 
 def _merge_purchases(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*user_key()).agg(*purchases.PURCHASE_TOTALS.merged())
+    return rows.groupBy(*by_user()).agg(*purchases.PURCHASE_TOTALS.merged())
 
 
 class FeatureStore:
@@ -70,42 +70,58 @@ class FeatureStore:
         """
         if self._features.has(update):
             return False
-        new_summaries = {
-            self._usage: usage.model_totals(usage.clean_usage(tables.generations)),
-            self._purchases: purchases.purchase_totals(tables.purchases),
-            self._buyers: links.buyers_of(tables.purchases),
-            self._charges: payments.merge_charges(
-                payments.charges_of(tables.payment_attempts, self._tiers)
-            ),
-        }
-        begun = {number for table in new_summaries for number in table.batches()}
+        self._check_order(update)
+        self._summarize(update, tables)
+        self._features.append(update, self._changed_rows(update, tables))
+        log.info("applied update %d", update)
+        return True
+
+    def _check_order(self, update: int) -> None:
+        summaries = (self._usage, self._purchases, self._buyers, self._charges)
+        begun = {number for table in summaries for number in table.batches()}
         if unfinished := begun - {*self.updates(), update}:
             raise ValueError(f"update {min(unfinished)} stopped midway and must be applied first")
         if update < max(begun, default=update):
             raise ValueError(f"update {update} cannot follow update {max(begun)}")
-        appends = (partial(table.append, update, rows) for table, rows in new_summaries.items())
-        run_together(self._spark, appends)
 
-        charges, buyers = self._charges.read(), self._buyers.read()
-        self._rates.replace(update, payments.country_rates(charges, buyers))
+    def _summarize(self, update: int, new: SourceTables) -> None:
+        """Add the new events to the summaries, and rate the countries again."""
+
+        def add_usage() -> None:
+            self._usage.append(update, usage.model_totals(usage.clean_usage(new.generations)))
+
+        def add_purchases() -> None:
+            self._purchases.append(update, purchases.purchase_totals(new.purchases))
+
+        def add_payments() -> None:
+            charges = payments.charges_of(new.payment_attempts, self._tiers)
+            self._charges.append(update, payments.merge_charges(charges))
+            self._buyers.append(update, links.buyers_of(new.purchases))
+            rates = payments.country_rates(self._charges.read(folded=False), self._buyers.read())
+            self._rates.replace(update, rates)
+
+        run_together(self._spark, [add_usage, add_purchases, add_payments])
+
+    def _changed_rows(self, update: int, tables: SourceTables) -> DataFrame:
+        """The feature rows of the users whom a summarized update affects."""
+        # Charges are merged again further on, so folding them first would only add a shuffle.
+        charges = self._charges.read(folded=False)
+        buyers, used = self._buyers.read(), self._usage.read()
         assigned = payments.assign_charges(charges, buyers)
-        affected = self._affected_users(update, charges, buyers)
-
-        def of_affected(rows: DataFrame) -> DataFrame:
-            return rows if affected is None else rows.join(affected, user_key(), "left_semi")
-
-        used = self._usage.read()
-        users = population(tables.user_roster, used, tables.subscriptions)
-        blocks = [
-            payments.payment_block(assigned, self._rates.read()),
-            purchases.purchase_block(self._purchases.read()),
-            signup.subscription_features(tables.subscriptions, self._tiers),
-            usage.usage_block(used),
-            signup.quiz_features(tables.quiz_answers),
+        builders = [
+            lambda: self._affected_users(update, charges, buyers),
+            lambda: population(tables.user_roster, used, tables.subscriptions),
+            lambda: payments.payment_block(assigned, self._rates.read()),
+            lambda: purchases.purchase_block(self._purchases.read()),
+            lambda: signup.subscription_features(tables.subscriptions, self._tiers),
+            lambda: signup.quiz_features(tables.quiz_answers),
+            lambda: usage.usage_block(used),
         ]
-        self._features.append(update, assemble(of_affected(users), map(of_affected, blocks)))
-        log.info("applied update %d", update)
-        return True
+        affected, *parts = run_together(self._spark, builders)
+        if affected is not None:
+            parts = [it.join(affected, by_user(), "left_semi").select(it.columns) for it in parts]
+        users, *blocks = parts
+        return assemble(users, blocks)
 
     def _affected_users(
         self, update: int, charges: DataFrame, buyers: DataFrame
@@ -133,7 +149,7 @@ class FeatureStore:
             self._purchases.added_by(update),
             payments.assign_charges(touched_charges, buyers),
         )
-        users = reduce(DataFrame.union, (rows.select(*user_key()) for rows in touched))
+        users = reduce(DataFrame.union, (rows.select(*by_user()) for rows in touched))
         return materialize(users.distinct(), "affected")
 
 

@@ -70,10 +70,13 @@ class BatchTable:
         """Whether this batch was committed."""
         return self._files.exists(self._commit_path(batch))
 
-    def read(self, batch: int | None = None) -> DataFrame:
-        """The table as a committed batch left it; by default as the newest did."""
+    def read(self, batch: int | None = None, folded: bool = True) -> DataFrame:
+        """The table as a committed batch left it; by default as the newest did.
+
+        A reader that merges partial totals itself can ask for them not ``folded``.
+        """
         commit = self._read_commit(self.newest_batch() if batch is None else batch)
-        return self._folded(list(commit.folders), commit.schema)
+        return self._load(list(commit.folders), commit.schema, folded)
 
     def read_before(self, batch: int) -> DataFrame | None:
         """The table as this batch found it, also during a replay; None if it was still empty."""
@@ -83,7 +86,7 @@ class BatchTable:
     def added_by(self, batch: int) -> DataFrame:
         """The rows that one committed batch brought."""
         commit = self._read_commit(batch)
-        return self._folded([commit.added], commit.schema)
+        return self._load([commit.added], commit.schema)
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless that batch was committed before."""
@@ -119,7 +122,7 @@ class BatchTable:
         size = 1
         while len(peers := [name for name in folders if folders[name] == size]) >= self._fan_in:
             size = sum(folders.pop(name) for name in peers)
-            folders[self._write(batch, self._folded(peers, schema))] = size
+            folders[self._write(batch, self._load(peers, schema))] = size
         self._files.create_json(self._commit_path(batch), _Commit(folders, added, schema)._asdict())
 
     def _write(self, batch: int, rows: DataFrame) -> str:
@@ -127,7 +130,9 @@ class BatchTable:
         rows.selectExpr("*", f"{batch}L AS _batch").write.parquet(f"{self._path}/{folder}")
         return folder
 
-    def _folded(self, folders: Sequence[str], schema: dict[str, Any]) -> DataFrame:
+    def _load(self, folders: Sequence[str], schema: dict, folded: bool = True) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(schema).add("_batch", "long"))
         rows = reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
-        return (self._fold(rows) if self._fold and len(folders) > 1 else rows).drop("_batch")
+        if folded and self._fold and len(folders) > 1:
+            rows = self._fold(rows)
+        return rows.drop("_batch")

@@ -39,8 +39,13 @@ class StreamJob(ABC):
     open batch under the same number, and the table commits each number once, so starting the job
     again on that folder loses and doubles nothing. No job sets a watermark: a row counts however
     late it is.
+
+    Attributes:
+        inputs: The roles of the streams that ``start`` takes, in order.
+        output_mode: ``update`` if ``changes`` is an aggregation whose state Spark keeps.
     """
 
+    inputs: tuple[Role, ...]
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, fold: Fold | None = None):

@@ -6,6 +6,7 @@ from holdfast.operators import links, payments
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.session import run_together
 from holdfast.sources.batch_table import BatchTable
+from holdfast.sources.roles import ATTEMPTS, PURCHASES
 from holdfast.sources.scratch import materialize
 from holdfast.streaming.job import StreamJob
 
@@ -17,6 +18,8 @@ class CountryRiskStream(StreamJob):
     counts to the previous table and rates all countries again. The table has one row per country.
     """
 
+    inputs = (ATTEMPTS,)
+
     def __init__(self, spark: SparkSession, folder: str, purchases: DataFrame):
         super().__init__(spark, folder)
         self._shared = materialize(links.shared_transactions(links.buyers_of(purchases)), "shared")
@@ -46,6 +49,8 @@ class PaymentLinkStream(StreamJob):
     taken back; attempts that still have none are added as ``none`` rows when the result is read.
     """
 
+    inputs = (ATTEMPTS, PURCHASES)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._ownerless = BatchTable(spark, f"{folder}/ownerless")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.signup import first_values
 from holdfast.schema import by_user, user_key
 from holdfast.sources.batch_table import latest_per_key
-from holdfast.sources.roles import QUIZ_ANSWERS
+from holdfast.sources.roles import QUIZ_ANSWERS, QUIZZES
 from holdfast.streaming.job import StreamJob
 
 
@@ -17,6 +17,7 @@ class FirstQuizStream(StreamJob):
     number replace it.
     """
 
+    inputs = (QUIZZES,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -13,6 +13,7 @@ from holdfast.operators.scoring import score_users
 from holdfast.operators.usage import days_to_first_generation
 from holdfast.schema import FEATURES, TEST, USAGE_FEATURES, by_user
 from holdfast.sources.batch_table import BatchTable, latest_per_key
+from holdfast.sources.roles import GENERATIONS
 from holdfast.sources.settings import Tiers
 from holdfast.sources.small import small_table
 from holdfast.sources.tables import SourceTables
@@ -49,6 +50,7 @@ class RiskScoreStream(StreamJob):
     joins the users whose usage changed to their accounts, scores them and upserts them.
     """
 
+    inputs = (GENERATIONS,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, ensembles: Mapping[str, Ensemble]):

@@ -9,6 +9,7 @@ from holdfast.operators import usage
 from holdfast.schema import by_user, user_key
 from holdfast.session import run_together
 from holdfast.sources.batch_table import BatchTable, latest_per_key
+from holdfast.sources.roles import GENERATIONS
 from holdfast.streaming.job import StreamJob
 
 
@@ -31,6 +32,7 @@ def running_usage(generations: DataFrame) -> DataFrame:
 class UsageFeatureStream(StreamJob):
     """Keeps every user's usage features current. Each batch upserts the users that it changed."""
 
+    inputs = (GENERATIONS,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -51,6 +53,8 @@ class DailyUsageStream(StreamJob):
     holding any state. Rows without a readable time go, as they came, to the table ``untimed``.
     """
 
+    inputs = (GENERATIONS,)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, _merge_days)
         self.untimed = BatchTable(spark, f"{folder}/untimed")

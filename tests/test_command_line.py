@@ -3,6 +3,7 @@
 import csv
 import logging
 import re
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,9 @@ import pytest
 from holdfast import cli
 from holdfast.sources import defaults
 from holdfast.sources.roles import ROLES
+from holdfast.streaming.quiz import FirstQuizStream
 from tests import plain_csv
+from tests.support import assert_same_rows, expected
 
 SMALL_BUDGET = ["--trials", "2", "--max-trees", "10"]
 
@@ -69,3 +72,17 @@ def test_the_whole_run_and_the_same_in_two_steps(exports, tmp_path, caplog):
 def test_incomplete_input_ends_with_a_message_and_status_two(spark, tmp_path, capsys):
     assert cli.main(["run", str(tmp_path), f"{tmp_path}/out"]) == 2
     assert "no train users export" in capsys.readouterr().err
+
+
+def test_a_query_is_run_by_name(spark, small_folder, tmp_path):
+    assert cli.main(["query", small_folder, str(tmp_path), "--name", "churn_labels"]) == 0
+    stored = spark.read.parquet(f"{tmp_path}/churn_labels")
+    assert_same_rows(stored, expected("churn_labels", small_folder))
+
+
+def test_a_stream_catches_up_with_a_table(spark, small_folder, tmp_path):
+    (tmp_path / "quiz_answers.parquet").mkdir()
+    shutil.copy(f"{small_folder}/quiz_answers.parquet", tmp_path / "quiz_answers.parquet")
+    assert cli.main(["stream", str(tmp_path), f"{tmp_path}/job", "--job", "first-quiz"]) == 0
+    stored = FirstQuizStream(spark, f"{tmp_path}/job").read()
+    assert_same_rows(stored, expected("first_quiz_with_count", small_folder))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import broadcast_if_small, salted_join
+from holdfast.operators.ranks import running_totals
 from holdfast.queries import explanations, features, retention
 from tests.support import assert_same_rows, physical_plan
 
@@ -30,6 +31,16 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_partitio
     assert placed.query("key == 0").task.value_counts().max() < 1000
 
 
+def test_salted_and_sliced_results_survive_lost_shuffle_output(spark, many_partitions):
+    events = spark.range(0, 3000, 1, 8).selectExpr("id", "id % 3 * id % 50 AS key")
+    joined = salted_join(events, spark.range(50).toDF("key").hint("merge"), ["key"], 100)
+    for rows in (joined, running_totals(joined, [], [F.desc("id")], {"keys": "key"})):
+        before = sorted(rows.collect())
+        environment = spark.sparkContext._jsc.env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert sorted(rows.collect()) == before
+
+
 def test_the_feature_table_reads_usage_once_and_stays_in_the_jvm(spark, small_folder):
     plan = physical_plan(features.feature_table(spark, small_folder))
     assert len(re.findall(r"FileScan parquet \[[^\]]*generation_id", plan)) == 1

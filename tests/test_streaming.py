@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.queries.warehouse import Warehouse
-from holdfast.sources.roles import ATTEMPTS, GENERATIONS, PURCHASES, QUIZZES
+from holdfast.sources.roles import PURCHASES
 from holdfast.streaming.job import read_stream
 from holdfast.streaming.payments import CountryRiskStream, PaymentLinkStream
 from holdfast.streaming.quiz import FirstQuizStream
@@ -18,9 +18,9 @@ from tests.support import assert_same_rows, expected
 BATCHES = 3
 
 
-def run_with_stops(job, folder, inbox, *roles):
+def run_with_stops(job, folder, inbox):
     """Stream tables in three batches, failing just after one commit and just before the next."""
-    for role in roles:
+    for role in job.inputs:
         table = pq.read_table(f"{folder}/{role.table}.parquet")
         (inbox / role.name).mkdir(parents=True)
         for batch in range(BATCHES):
@@ -40,7 +40,7 @@ def run_with_stops(job, folder, inbox, *roles):
     def run():
         streams = (
             read_stream(job.spark, f"{inbox}/{role.name}", role, maxFilesPerTrigger=1)
-            for role in roles
+            for role in job.inputs
         )
         job.start(*streams).awaitTermination()
 
@@ -55,13 +55,13 @@ def run_with_stops(job, folder, inbox, *roles):
 
 def test_usage_features(spark, awkward_folder, tmp_path):
     job = UsageFeatureStream(spark, f"{tmp_path}/job")
-    result = run_with_stops(job, awkward_folder, tmp_path, GENERATIONS)
+    result = run_with_stops(job, awkward_folder, tmp_path)
     assert_same_rows(result, expected("usage_features_with_first_use", awkward_folder))
 
 
 def test_daily_usage_and_the_rows_set_aside_add_up(spark, awkward_folder, tmp_path):
     job = DailyUsageStream(spark, f"{tmp_path}/job")
-    result = run_with_stops(job, awkward_folder, tmp_path, GENERATIONS)
+    result = run_with_stops(job, awkward_folder, tmp_path)
     assert_same_rows(result, expected("daily_usage", awkward_folder))
     untimed = expected("clean_usage", awkward_folder)["created_at"].null_count
     assert job.untimed.read().count() == untimed > 0
@@ -69,20 +69,20 @@ def test_daily_usage_and_the_rows_set_aside_add_up(spark, awkward_folder, tmp_pa
 
 def test_first_quiz(spark, awkward_folder, tmp_path):
     job = FirstQuizStream(spark, f"{tmp_path}/job")
-    result = run_with_stops(job, awkward_folder, tmp_path, QUIZZES)
+    result = run_with_stops(job, awkward_folder, tmp_path)
     assert_same_rows(result, expected("first_quiz_with_count", awkward_folder))
 
 
 def test_payment_links(spark, awkward_folder, tmp_path):
     job = PaymentLinkStream(spark, f"{tmp_path}/job")
-    result = run_with_stops(job, awkward_folder, tmp_path, ATTEMPTS, PURCHASES)
+    result = run_with_stops(job, awkward_folder, tmp_path)
     assert_same_rows(result, expected("link_payments", awkward_folder))
 
 
 def test_country_risk(spark, awkward_folder, tmp_path):
     purchases = Warehouse(spark, awkward_folder).table(PURCHASES)
     job = CountryRiskStream(spark, f"{tmp_path}/job", purchases)
-    result = run_with_stops(job, awkward_folder, tmp_path, ATTEMPTS)
+    result = run_with_stops(job, awkward_folder, tmp_path)
     assert_same_rows(result, expected("country_fail_rates", awkward_folder))
 
 
@@ -92,5 +92,5 @@ def test_risk_scores(spark, request, folder, tmp_path):
     job = RiskScoreStream(spark, f"{tmp_path}/job", data.ensembles)
     job.prepare(data.tables, data.settings.tiers)
     assert job.read().where("gen_count != 0 OR churn_prob != initial_prob").isEmpty()
-    result = run_with_stops(job, data.folder, tmp_path, GENERATIONS)
+    result = run_with_stops(job, data.folder, tmp_path)
     assert_same_rows(result, expected("scores_before_and_after_usage", data.folder))
