@@ -17,7 +17,8 @@ NULL_WORDS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "None", "NUL
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _QUOTED = rf'"{_INSIDE_QUOTES}"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_NEXT_RECORD = rf"(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"\G{_NEXT_RECORD}"
 
 
 def records(text: str) -> Column:
@@ -25,6 +26,11 @@ def records(text: str) -> Column:
     return F.expr(f"regexp_extract_all({text}, r'{_RECORD}', 1)")
 
 
+def record_blocks(text: str, size: int) -> Column:
+    """A text cut into smaller texts of so many ``records`` each; the last may have fewer."""
+    return F.expr(rf"regexp_extract_all({text}, r'\G(?:{_NEXT_RECORD}){{1,{size}}}+', 0)")
+
+
 def first_record(text: str) -> Column:
     """The first of the ``records``, or empty text if there is none."""
     return F.expr(f"regexp_extract({text}, r'{_RECORD}', 1)")

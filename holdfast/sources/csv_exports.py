@@ -8,7 +8,7 @@ import csv
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.functions import csv_text
 from holdfast.schema import COHORTS
 from holdfast.session import run_together
-from holdfast.sources import roles
+from holdfast.sources import csv_lines, roles
 from holdfast.sources.files import Entry, Files
 from holdfast.sources.roles import COHORT_MARKS, OUTPUT_MARKS, REQUIRED_INPUTS, ROLES, Role
 from holdfast.sources.scratch import materialize
@@ -28,9 +28,17 @@ from holdfast.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
-# A file above this size is worth a probe of whether several tasks can share it.
+# Files above this size may be shared between tasks.
 LARGE_PART_BYTES = 128 * 2**20
 
+# The work of sharing a file, relative to reading it in one task: after a probe has found one record
+# on every line, and when lines have to be joined into records again.
+_PROBE_COST = 1.5
+_REJOIN_COST = 16
+
+# With column pruning, Spark would not notice a record's surplus fields.
+_PARSING = {"escape": '"', "columnNameOfCorruptRecord": "_misfit", "columnPruning": "false"}
+
 # The features take three narrow looks at each of these, which is cheap in Parquet and not in CSV.
 _PARSED_ONCE = (roles.PURCHASES, roles.ATTEMPTS)
 
@@ -126,10 +134,40 @@ def _literal_paths(parts: Sequence[Entry]) -> list[str]:
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", part.path) for part in parts]
 
 
-def _splits_at_lines(spark: SparkSession, parts: Sequence[Entry]) -> bool:
-    """Whether no quoted field of these files spans lines, so that tasks can start at any line."""
-    lines = spark.read.text(_literal_paths(parts)).where("contains(value, '\"')")
-    return lines.where(csv_text.ends_inside_quotes("value")).isEmpty()
+def _field_schema(role: Role, header: Header) -> str:
+    """A text column per field of the header, and ``_misfit`` for a record of another length."""
+    names = [
+        name if name in (*role.columns, "row_seq") and header.index(name) == place else f"_c{place}"
+        for place, name in enumerate(header)
+    ]
+    return ", ".join(f"{name} string" for name in (*names, "_misfit"))
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], schema: str, multiline: bool) -> DataFrame:
+    """The fields and ``_position`` of each record. In multi-line mode a file is one task."""
+    # Left to itself Spark guesses one line end per file and rewrites it inside quotes. Given LF, it
+    # rewrites nothing and copes with mixed line ends.
+    reader = spark.read.options(**_PARSING, header=True, lineSep="\n", multiLine=multiline)
+    position = """struct(_metadata.file_path AS file, _metadata.file_block_start AS block,
+                         monotonically_increasing_id() AS record_no)"""
+    return reader.csv(list(paths), schema=schema).selectExpr("*", f"{position} AS _position")
+
+
+def _scan_large(spark: SparkSession, parts: Sequence[Entry], schema: str) -> DataFrame:
+    """``_scan`` for large files, shared between tasks wherever that gets them read sooner."""
+    paths = _literal_paths(parts)
+    bytes_per_core = sum(part.size for part in parts) / spark.sparkContext.defaultParallelism
+    imbalance = max(part.size for part in parts) / bytes_per_core
+    lines = csv_lines.read_lines(spark, paths)
+    if imbalance > _PROBE_COST and not csv_lines.has_multiline_records(lines):
+        return _scan(spark, paths, schema, multiline=False)
+    if imbalance <= _REJOIN_COST:
+        return _scan(spark, paths, schema, multiline=True)
+    records = csv_lines.whole_records(lines).where("record != ''")
+    return records.select(
+        F.inline_outer(F.array(F.from_csv("record", schema, _PARSING))),
+        F.expr("struct(file, 0L AS block, record_no) AS _position"),
+    )
 
 
 def _value(header: Header, name: str) -> str:
@@ -143,55 +181,31 @@ def _value(header: Header, name: str) -> str:
                      ELSE {name} END"""
 
 
-def _scan(
-    spark: SparkSession, export: Export, header: Header, parts: Sequence[Entry], split: bool
-) -> DataFrame:
-    """Parts that share a header as text rows of their role.
+def _bind(fields: DataFrame, export: Export, header: Header) -> DataFrame:
+    """Scanned records as text rows of their role.
 
     Short records are padded. Long ones, empty lines and repeats of the header are dropped.
     """
     role = export.role
-    names = [
-        name if name in (*role.columns, "row_seq") and header.index(name) == place else f"_c{place}"
-        for place, name in enumerate(header)
-    ]
-    # In multi-line mode Spark would guess one line end per file and rewrite it inside quotes. Given
-    # LF, it rewrites nothing and copes with mixed line ends.
-    raw = spark.read.options(
-        header=True,
-        escape='"',
-        lineSep="\n",
-        multiLine=not split,
-        columnNameOfCorruptRecord="_misfit",
-        columnPruning=False,
-    ).csv(_literal_paths(parts), schema=", ".join(f"{name} string" for name in (*names, "_misfit")))
-
-    # Spark reports short and long records alike, with their text, by which they are told apart.
     fits = F.isnull("_misfit") | csv_text.fits_header("_misfit", len(header))
     is_header = " AND ".join(rf"{name} IN ('{name}', '{name}\r')" for name in role.signature)
     # A stated row_seq orders the rows; without one, or among equal ones, file order does.
-    order = f"""(coalesce(try_cast({_value(header, "row_seq")} AS bigint), {2**63 - 1}),
-                 _metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"""
-    return raw.where(fits & F.expr(f"({is_header}) IS NOT TRUE")).selectExpr(
+    stated = f"coalesce(try_cast({_value(header, 'row_seq')} AS bigint), {2**63 - 1})"
+    return fields.where(fits & F.expr(f"({is_header}) IS NOT TRUE")).selectExpr(
         f"'{export.cohort}' AS cohort",
         *(f"{_value(header, name)} AS {name}" for name in role.columns),
-        *([f"{order} AS row_seq"] if role.ordered else []),
+        *([f"({stated}, _position) AS row_seq"] if role.ordered else []),
     )
 
 
-def _scans(spark: SparkSession, export: Export, large_part_bytes: int) -> list[DataFrame]:
-    scans = []
+def _rows(spark: SparkSession, export: Export, large_part_bytes: int) -> Iterator[DataFrame]:
+    """An export's rows, in one piece for each header and way of reading."""
     for header, parts in export.layouts.items():
-        small = [part for part in parts if part.size <= large_part_bytes]
-        large = [part for part in parts if part.size > large_part_bytes]
-        if small:
-            scans.append(_scan(spark, export, header, small, split=False))
-        if large:
-            split = _splits_at_lines(spark, large)
-            if not split:
-                log.warning("%s has line breaks in fields: one task reads each file", export.name)
-            scans.append(_scan(spark, export, header, large, split))
-    return scans
+        schema = _field_schema(export.role, header)
+        if small := _literal_paths([part for part in parts if part.size <= large_part_bytes]):
+            yield _bind(_scan(spark, small, schema, multiline=True), export, header)
+        if large := [part for part in parts if part.size > large_part_bytes]:
+            yield _bind(_scan_large(spark, large, schema), export, header)
 
 
 def read_exports(
@@ -211,10 +225,10 @@ def read_exports(
         log.info("%s %s: %s", export.cohort, export.role.name, export.name)
 
     def table(role: Role) -> DataFrame:
-        scans = [_scans(spark, it, large_part_bytes) for it in exports if it.role == role]
-        if not scans:
+        pieces = [_rows(spark, it, large_part_bytes) for it in exports if it.role == role]
+        if not pieces:
             return small_table(spark, [], role.table_schema)
-        rows = role.typed(reduce(DataFrame.unionByName, chain.from_iterable(scans)))
+        rows = role.typed(reduce(DataFrame.unionByName, chain.from_iterable(pieces)))
         return materialize(rows, role.table) if role in _PARSED_ONCE else rows
 
     loaded = run_together(spark, (partial(table, role) for role in ROLES))

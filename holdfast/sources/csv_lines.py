@@ -1,0 +1,82 @@
+"""Reading a very large CSV file with many tasks although its quoted fields hold line breaks.
+
+Spark gives such a file to one task, because a task that starts in the middle cannot know whether it
+is inside quotes. Here the file is read as lines, in blocks. Each block works out how it would end
+for either start, and a table with one row per block then settles which start is the true one.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions.csv_text import ends_inside_quotes
+from holdfast.functions.totals import named
+from holdfast.operators.joins import broadcast_if_small
+
+_IN_BLOCK = "OVER (PARTITION BY file, block ORDER BY line_no)"
+_IN_FILE = "OVER (PARTITION BY file ORDER BY block)"
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line`` of some files, with its ``file``, its ``block`` and its order in that block."""
+    return spark.read.text(list(paths), lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line_no",
+        "value AS line",
+    )
+
+
+def has_multiline_records(lines: DataFrame) -> bool:
+    """Whether any quoted field goes on past the end of a line."""
+    return not lines.where("contains(line, '\"')").where(ends_inside_quotes("line")).isEmpty()
+
+
+def _with_start_state(pieces: DataFrame, window: str, first_starts_inside: int) -> DataFrame:
+    """Add ``inside``: 1 for the pieces of text that start inside quotes, else 0.
+
+    A piece says whether it ends inside quotes if it starts outside (``opens``) or inside
+    (``stays``). So it keeps the state, flips it, or sets it whatever it was, and the state after it
+    is the last one set, flipped once for every flip since.
+    """
+    last_set = f"last(if(opens = stays, opens ^ flips, NULL), true) {window}"
+    return (
+        pieces.withColumn("flips", F.expr(f"int(count_if(opens > stays) {window} % 2)"))
+        .withColumn("after", F.expr(f"coalesce({last_set}, {first_starts_inside}) ^ flips"))
+        .withColumn("inside", F.expr(f"lag(after, 1, {first_starts_inside}) {window}"))
+    )
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Join ``read_lines`` into one row per ``record``, with its ``file`` and ``record_no``."""
+    traced = lines.withColumns(
+        {
+            "opens": ends_inside_quotes("line").cast("int"),
+            "stays": ends_inside_quotes("concat('\"', line)").cast("int"),
+        }
+    )
+    for start in (0, 1):
+        outcome = {f"after_{start}": "after", f"begun_{start}": f"count_if(inside = 0) {_IN_BLOCK}"}
+        traced = _with_start_state(traced, _IN_BLOCK, start).select("*", *named(outcome))
+
+    block_outcome = {
+        "opens": "max_by(after_0, line_no)",
+        "stays": "max_by(after_1, line_no)",
+        "begun_0": "max(begun_0)",
+        "begun_1": "max(begun_1)",
+    }
+    begun = "if(inside = 0, begun_0, begun_1)"
+    starts = (
+        traced.groupBy("file", "block")
+        .agg(*named(block_outcome))
+        .transform(_with_start_state, _IN_FILE, first_starts_inside=0)
+        .selectExpr("file", "block", "inside", f"sum({begun}) {_IN_FILE} - {begun} AS base")
+    )
+    record = r"concat_ws('\n', sort_array(collect_list(struct(block, line_no, line))).line)"
+    return (
+        traced.drop("inside")
+        .join(broadcast_if_small(starts), ["file", "block"])
+        .groupBy("file", F.expr(f"base + {begun} AS record_no"))
+        .agg(F.expr(f"{record} AS record"))
+    )

@@ -22,7 +22,7 @@ SLOT = ("folder", "cohort", "role")
 
 # The records of a file above this size are dealt out to many tasks, in blocks, before parsing.
 LARGE_FILE_BYTES = 4 * 2**20
-_RECORDS_PER_BLOCK = 1000
+_RECORDS_PER_BLOCK = 200
 
 _MAX_WIDTH = max(len(role.columns) for role in ROLES)
 
@@ -148,12 +148,23 @@ def complete_folders(catalog: DataFrame) -> DataFrame:
     return catalog.selectExpr("*", f"{complete} AS complete").where("complete").drop("complete")
 
 
-def _split_into_records(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    return (
-        files.select("file_path", "content")
-        .join(catalog, "file_path")
-        .select("*", F.posexplode(csv_text.records("content")).alias("record_no", "record"))
-        .drop("content")
+def _record_texts(files: DataFrame, catalog: DataFrame, large_file_bytes: int) -> DataFrame:
+    """Each ``record`` of the catalogued files with its ``record_no`` and its file's catalog row."""
+    catalog = broadcast_if_small(catalog)
+    contents = files.select("file_path", "content")
+    small, large = (catalog.where(f"bytes {sign} {large_file_bytes}") for sign in ("<=", ">"))
+    blocks = contents.join(small, "file_path").selectExpr(
+        *catalog.columns, "0 AS block_no", "content AS block"
+    )
+    if not large.isEmpty():
+        cut = F.posexplode(csv_text.record_blocks("content", _RECORDS_PER_BLOCK))
+        dealt = contents.join(large, "file_path").select(
+            *catalog.columns, cut.alias("block_no", "block")
+        )
+        blocks = blocks.union(dealt.repartition("file_path", "block_no"))
+    numbered = F.posexplode(csv_text.records("block")).alias("place", "record")
+    return blocks.select("*", numbered).selectExpr(
+        *catalog.columns, f"block_no * {_RECORDS_PER_BLOCK}L + place AS record_no", "record"
     )
 
 
@@ -166,13 +177,6 @@ def parse_records(
     its text in ``record``. Any other is ``loaded``: ``value_0`` and up hold its role's columns in
     their declared order, and ``null_fields`` counts its nulls over the whole header.
     """
-    catalog = broadcast_if_small(catalog)
-    records = _split_into_records(files, catalog.where(f"bytes <= {large_file_bytes}"))
-    large = catalog.where(f"bytes > {large_file_bytes}")
-    if not large.isEmpty():
-        block = F.expr(f"record_no div {_RECORDS_PER_BLOCK}")
-        records = records.union(_split_into_records(files, large).repartition("file_path", block))
-
     fate = """CASE WHEN record_no = 0 THEN 'header'
                    WHEN size(fields) > column_count THEN 'rejected'
                    ELSE 'loaded' END"""
@@ -182,12 +186,13 @@ def parse_records(
     filled = f"size(filter(fields, it -> {csv_text.value_of('it')} IS NOT NULL))"
     fields = _evaluated_once(csv_text.fields(F.col("record")))
     return (
-        records.withColumn("fields", fields)
+        _record_texts(files, catalog, large_file_bytes)
+        .withColumn("fields", fields)
         .withColumn("fate", F.expr(fate))
         .selectExpr(
             *SLOT,
             "file_name",
-            "bigint(record_no) AS record_no",
+            "record_no",
             "fate",
             "if(fate = 'rejected', record, NULL) AS record",
             f"{_value_at('user_place')} AS user_id",

@@ -1,11 +1,13 @@
 """Reading a folder of CSV exports, and writing CSV results."""
 
 import gzip
+import random
 
 import pytest
 
 from holdfast.operators.population import train_users
 from holdfast.plans.ingest import exports_to_features
+from holdfast.sources import csv_exports, csv_lines
 from holdfast.sources.csv_exports import IncompleteInputError, find_exports, read_exports
 from holdfast.sources.outputs import Outputs
 from holdfast.sources.settings import Tiers
@@ -63,15 +65,37 @@ def test_exports_are_chosen_by_header_and_name(spark, tmp_path):
         'user_id,churn_status\n"a,""b""\nc",x\n"long\n",' + "x" * 5000 + ',\n"short,\n,"\n',
         'user_id,churn_status\r\n"a\r\nb",x\r\n"c\nd",y\r\n',
         "\n\nuser_id,churn_status\na,x\r\nb,y\n",
+        '\ufeffchurn_status,user_id\r\n\r\nx,"a\n\nb"\r\n\ny,c\r\n',
     ],
 )
-def test_files_are_read_as_a_plain_reader_reads_them(spark, exports, content, large_part_bytes):
+def test_files_are_read_as_a_plain_reader_reads_them(
+    spark, exports, content, large_part_bytes, monkeypatch
+):
+    monkeypatch.setattr(csv_exports, "_PROBE_COST", 0)
+    monkeypatch.setattr(csv_exports, "_REJOIN_COST", 0)
     (exports / "[a] train_{users}.csv").write_bytes(content.encode())
     rows = plain_csv.load(plain_csv.ROLE_BY_NAME["users"], plain_csv.parse(content))
     got = roster(spark, exports, large_part_bytes=large_part_bytes)
     assert sorted(map(tuple, got)) == sorted((row["user_id"], row["churn_status"]) for row in rows)
 
 
+def test_records_are_put_together_across_the_blocks_of_a_file(spark, tmp_path):
+    # Made-up noise full of stray quotes, and one quoted field that covers many blocks.
+    chance = random.Random(4)
+    noise = "".join(chance.choices(['"', ',"', ",", "\n", "\r\n", "\r", "ab", "é"], k=3000))
+    texts = {"noise.csv": noise + '"x"y"', "long.csv": 'a\n"' + "line\n\n" * 200 + '",b\nc'}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    lines = csv_lines.read_lines(session, [str(tmp_path)])
+    assert lines.select("block").distinct().count() > 30
+    rows = sorted(csv_lines.whole_records(lines).collect())
+    for name, text in texts.items():
+        parsed = [plain_csv.parse(f"{row.record}\n") for row in rows if row.file.endswith(name)]
+        assert [records for records in parsed if records] == [[it] for it in plain_csv.parse(text)]
+
+
 def test_parts_bind_by_their_own_header_and_are_ordered_by_name(spark, exports):
     parts = exports / "a_train_users"
     (parts / "resent").mkdir(parents=True)
