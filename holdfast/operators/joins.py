@@ -5,25 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.sources.small import MAX_SMALL_ROWS
+from holdfast.sources.small import broadcast_if_small
 
-MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_PIECE = 100
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
-    """A narrow table marked for broadcast if it proves small, and else unchanged.
-
-    The check computes the table. A small result is kept, so it is not computed again; a large one
-    is left to a shuffle join.
-    """
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
-
-
 def salted_join(
     events: DataFrame, per_key: DataFrame, keys: Sequence[str], rows_per_piece: int = 50_000
 ) -> DataFrame:

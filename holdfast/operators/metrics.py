@@ -1,7 +1,8 @@
 """How good a model is: classification, ranking and calibration figures.
 
 Most of these take *examples*: rows with a ``stage``, a 0/1 ``label``, and a ``score`` or a
-boolean ``predicted``.
+boolean ``predicted``. The windows in this module run over aggregates of a fixed size, such as nine
+cells or ten deciles, never over users.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.totals import Totals, named
 from holdfast.operators.ranks import running_totals
 from holdfast.schema import CHURN_TYPES, STAGES
-from holdfast.sources.small import collect_small, small_table
+from holdfast.sources.small import collected, small_table
 
 OUTCOMES = Totals(
     counts={
@@ -140,17 +141,16 @@ def approx_roc_auc(
         "roc_auc": roc_auc(),
         "error": ratio(unsure_pairs, "2D * sum(positives) * sum(negatives)"),
     }
-    estimates = (
+    estimates = collected(
         examples.groupBy(*groups, F.expr(f"floor(score * {bins}) AS bin"))
         .agg(*_CLASS_SIZES.of_rows(), F.expr("min(score) < max(score) AS mixed"))
         .selectExpr("*", f"sum(positives) {above} AS positives_so_far")
         .groupBy(*groups)
         .agg(*_CLASS_SIZES.merged(), *named(figures))
     )
-    rows = collect_small(estimates, "the table of ROC-AUC groups")
-    if any(row.error > tolerance for row in rows):
-        return ranking_metrics(examples, groups).drop("average_precision")
-    return small_table(examples.sparkSession, rows, estimates.schema.toDDL()).drop("error")
+    if estimates.where(F.col("error") > tolerance).isEmpty():
+        return estimates.drop("error")
+    return ranking_metrics(examples, groups).drop("average_precision")
 
 
 def threshold_sweep(examples: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from holdfast.functions.lookups import graded
 from holdfast.functions.totals import Totals, flags, named
 from holdfast.operators import links
-from holdfast.operators.joins import broadcast_if_small
 from holdfast.schema import COHORT, PAYMENT_FEATURES, TEST, TRAIN, Scope, by_user, user_key
 from holdfast.sources.settings import Tiers
+from holdfast.sources.small import broadcast_if_small
 
 # Failure rates that differ by less than this are equal, so rounding cannot make a country risky.
 RATE_TOLERANCE = 1e-12

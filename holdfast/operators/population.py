@@ -7,9 +7,9 @@ otherwise everybody seen in usage or subscriptions.
 from pyspark.sql import DataFrame
 
 from holdfast.functions.totals import named
-from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.signup import first_rows
 from holdfast.schema import COHORT, INVOLUNTARY, STAYING, TEST, TRAIN, VOLUNTARY, Scope, user_key
+from holdfast.sources.small import broadcast_if_small
 
 # A status outside the three known ones gives null labels, which keeps it out of training.
 _LABELS = {

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from holdfast.functions.parsing import utc_day
 from holdfast.operators import links, payments, purchases, signup, usage
 from holdfast.operators.features import assemble
-from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.population import population
 from holdfast.schema import by_user
 from holdfast.session import run_together
@@ -18,7 +17,7 @@ from holdfast.sources.batch_table import BatchTable, latest_per_key
 from holdfast.sources.roles import ROLES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.settings import Tiers
-from holdfast.sources.small import collect_small
+from holdfast.sources.small import broadcast_if_small, collect_small
 from holdfast.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)

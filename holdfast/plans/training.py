@@ -26,6 +26,15 @@ from holdfast.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
+_SPLIT_SIZES = {
+    "fit_rows": "count_if(split = 'fit')",
+    "holdout_rows": "count_if(split = 'holdout')",
+    "holdout_positives": "count_if(split = 'holdout' AND label = 1)",
+    "positive_weight": (
+        "count_if(split = 'fit' AND label = 0) / greatest(count_if(split = 'fit' AND label = 1), 1)"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class Trained:
@@ -53,30 +62,15 @@ class Trained:
         predicted = F.when(is_churn, F.col("score") >= churn_cut).otherwise(
             F.col("score") > scoring.TYPE_CUT
         )
-        sizes = {
-            "fit_rows": "count_if(split = 'fit')",
-            "holdout_rows": "count_if(split = 'holdout')",
-            "holdout_positives": "count_if(split = 'holdout' AND label = 1)",
-            "positive_weight": "count_if(split = 'fit' AND label = 0)"
-            " / greatest(count_if(split = 'fit' AND label = 1), 1)",
-        }
-        counted, outcomes, ranking = run_together(
-            self.training.spark,
-            [
-                lambda: collected(self.training.examples.groupBy("stage").agg(*named(sizes))),
-                lambda: collected(
-                    metrics.stage_outcomes(self.holdouts.withColumn("predicted", predicted))
-                ),
-                lambda: collected(metrics.ranking_metrics(self.holdouts)),
-            ],
-        )
+        outcomes = metrics.stage_outcomes(self.holdouts.withColumn("predicted", predicted))
+        sizes = self.training.examples.groupBy("stage").agg(*named(_SPLIT_SIZES))
         evaluation = collected(
-            outcomes.join(counted, "stage", "left")
-            .join(ranking, "stage", "left")
-            .fillna(0, list(sizes))
+            outcomes.join(sizes, "stage", "left")
+            .join(metrics.ranking_metrics(self.holdouts), "stage", "left")
+            .fillna(0, list(_SPLIT_SIZES))
             .select(
                 "stage",
-                *sizes,
+                *_SPLIT_SIZES,
                 F.when(is_churn, churn_cut).otherwise(scoring.TYPE_CUT).alias("threshold"),
                 *metrics.OUTCOMES.counts,
                 *named(metrics.HEADLINE),
@@ -84,7 +78,7 @@ class Trained:
                 "average_precision",
             )
         )
-        for row in (*evaluation.collect(), *metrics.classification_lines(outcomes).collect()):
+        for row in (*evaluation.collect(), *metrics.classification_lines(evaluation).collect()):
             log.info("holdout: %s", row.asDict())
         return evaluation
 

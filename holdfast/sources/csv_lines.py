@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.csv_text import ends_inside_quotes
 from holdfast.functions.totals import named
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.sources.small import broadcast_if_small
 
 _IN_BLOCK = "OVER (PARTITION BY file, block ORDER BY line_no)"
 _IN_FILE = "OVER (PARTITION BY file ORDER BY block)"

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from holdfast.functions import csv_text
 from holdfast.functions.lookups import lookup
 from holdfast.functions.totals import named
-from holdfast.operators.joins import broadcast_if_small
 from holdfast.schema import DELIVERY, TEST, TRAIN
 from holdfast.sources.roles import COHORT_MARKS, OUTPUT_MARKS, REQUIRED_INPUTS, ROLES, Role
 from holdfast.sources.scratch import materialize
+from holdfast.sources.small import broadcast_if_small
 from holdfast.sources.tables import SourceTables
 
 SLOT = ("folder", "cohort", "role")

@@ -1,13 +1,15 @@
-"""Tables that are small by nature, such as settings and summaries, and the checks on their size."""
+"""Collecting and broadcasting small tables, always behind a check of their size."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_SMALL_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def collect_small(table: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -> list[Row]:
@@ -29,3 +31,17 @@ def collected(summary: DataFrame) -> DataFrame:
     """A summary of a few rows, computed now so that it can be used again at no cost."""
     rows = collect_small(summary, "a summary")
     return small_table(summary.sparkSession, rows, summary.schema.toDDL())
+
+
+def try_broadcast(table: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame | None:
+    """A narrow table, computed now and marked for broadcast; None if it proves too large."""
+    head = table.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
+    """One side of a join: broadcast if it proves small, and otherwise left to a shuffle."""
+    small = try_broadcast(table, max_rows)
+    return table if small is None else small

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import links, payments
-from holdfast.operators.joins import broadcast_if_small
 from holdfast.session import run_together
 from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.roles import ATTEMPTS, PURCHASES
 from holdfast.sources.scratch import materialize
+from holdfast.sources.small import try_broadcast
 from holdfast.streaming.job import StreamJob
 
 
@@ -63,14 +63,14 @@ class PaymentLinkStream(StreamJob):
 
     def store(self, batch: int, changes: DataFrame) -> None:
         key = links.transaction_key()
-        touched = broadcast_if_small(changes.where("NOT link <=> 'own'").select(*key).distinct())
+        touched = try_broadcast(changes.where("NOT link <=> 'own'").select(*key).distinct())
 
         def history(table: BatchTable, like: DataFrame) -> DataFrame:
-            """What earlier batches stored about the transactions of this one."""
+            """What earlier batches stored; for a small batch, only about its transactions."""
             earlier = table.read_before(batch)
             if earlier is None:
                 return like.limit(0)
-            return earlier.join(touched, key, "left_semi")
+            return earlier if touched is None else earlier.join(touched, key, "left_semi")
 
         ownerless = changes.where(f"link IS NOT NULL AND {links.LINKABLE}")
         buyers = links.buyers_of(changes.where("link IS NULL"))

@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import broadcast_if_small, salted_join
+from holdfast.operators import links, payments
+from holdfast.operators.joins import salted_join
 from holdfast.operators.ranks import running_totals
-from holdfast.queries import explanations, features, retention
-from tests.support import assert_same_rows, physical_plan
+from holdfast.queries import deliveries, explanations, features, retention
+from holdfast.sources.roles import ATTEMPTS
+from holdfast.sources.small import broadcast_if_small
+from tests.support import assert_same_rows, physical_plan, source_table
 
 
 def test_only_a_table_that_proves_small_is_broadcast(spark):
@@ -41,6 +44,27 @@ def test_salted_and_sliced_results_survive_lost_shuffle_output(spark, many_parti
         assert sorted(rows.collect()) == before
 
 
+def test_a_transaction_with_very_many_buyers_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    attempts = source_table(session, ATTEMPTS, [{"user_id": None, "transaction_id": "t"}] * 2)
+    purchases = session.range(30_000).selectExpr(
+        "'train' AS cohort", "string(id) AS user_id", "if(id > 0, 't', 'other') AS transaction_id"
+    )
+    charges = payments.assign_charges(payments.charges_of(attempts), links.buyers_of(purchases))
+    for rows, per_buyer in ((links.link_payments(attempts, purchases), 2), (charges, 1)):
+        assert len(rows.collect()) == 29_999 * per_buyer
+        assert "skew=true" in physical_plan(rows)
+
+
+def test_a_folder_of_many_files_is_thinned_before_the_shuffle(spark, small_folder):
+    plan = physical_plan(deliveries.dataset_catalog(spark, small_folder))
+    assert re.search("WindowGroupLimit.*Partial", plan)
+
+
 def test_the_feature_table_reads_usage_once_and_stays_in_the_jvm(spark, small_folder):
     plan = physical_plan(features.feature_table(spark, small_folder))
     assert len(re.findall(r"FileScan parquet \[[^\]]*generation_id", plan)) == 1
