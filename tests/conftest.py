@@ -6,7 +6,14 @@ from pathlib import Path
 import pytest
 
 from tests import made_up
-from tests.support import local_session
+from tests.support import local_session, session_setting
+
+
+def sample_folder(name: str) -> str:
+    """One of the sample folders under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
 @pytest.fixture(scope="session")
@@ -16,12 +23,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_folder() -> str:
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +57,12 @@ def unlabelled_folder(tmp_path_factory, small_folder) -> str:
 @pytest.fixture
 def many_partitions(spark):
     """Keeps Spark from merging the partitions of small data, which would hide their seams."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
+@pytest.fixture
+def no_auto_broadcast(spark):
+    """Makes Spark plan joins of small tables as it would those of large ones."""
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield

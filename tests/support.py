@@ -1,7 +1,8 @@
 """Helpers for building small inputs and for comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -19,6 +20,8 @@ def local_session() -> SparkSession:
     """A session in a zone far from UTC, so that any dependence on the zone shows."""
     conf = {
         "spark.driver.memory": "4g",
+        # Workers must not find the library in the working folder, as executors would not.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
@@ -28,6 +31,16 @@ def local_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a setting for a while, and then go back to its default."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def source_table(spark: SparkSession, role: Role, rows: Iterable[Mapping]) -> DataFrame:
     """A source table from partial rows: by default one train user's, numbered, and else null."""
     columns = [field.split()[0] for field in role.table_schema.split(", ")]
