@@ -4,16 +4,33 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 toxic) for some of them, and ``benchmark`` (item_id, text).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.llm import compression, decontamination, licenses, mixing, sharding
+from holdfast.llm import (
+    compression,
+    decontamination,
+    jaccard,
+    licenses,
+    mixing,
+    paragraphs,
+    quality,
+    sharding,
+    token_files,
+    toxicity,
+)
 from holdfast.llm.corpus import id_set
 from holdfast.sources.scratch import scratch_folder
 
 SHARDS = 40
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 MAX_DOMAIN_EXAMPLES = 50_000
+TOKENIZER, END_ID = "word_bpe_49k.json", 2
+
+# For each label, the number of folds and the fold that is never learned from.
+HELD_OUT_FOLDS = {"toxic": (5, 0), "quality": (3, 1)}
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -21,6 +38,23 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def held_out(label: str) -> Column:
+    """Whether a document is kept from the classifier of this label, so that it can test it."""
+    folds, fold = HELD_OUT_FOLDS[label]
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` of the labelled documents that are not held out."""
+    labels = read(spark, folder, "labels").where(~held_out(label))
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked from 85% Jaccard similarity of word 4-grams."""
+    return jaccard.JaccardJoin(read(spark, folder, "documents"), width=4, percent=85).components()
+
+
 def compression_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word counts and compression ratios, and whether it passes the rules."""
     return compression.compression_verdicts(read(spark, folder, "documents"))
@@ -56,6 +90,18 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out."""
+    docs = read(spark, folder, "documents")
+    model = toxicity.ToxicityModel.fit(docs, training_labels(spark, folder, "toxic"))
+    return model.score(docs).select(
+        "doc_id",
+        held_out("toxic").alias("held_out"),
+        "score",
+        F.col("toxic").cast("int").alias("predicted"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark question, as it is or with other parameters."""
     docs, benchmark = read(spark, folder, "documents"), read(spark, folder, "benchmark")
@@ -75,3 +121,38 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join("labels", ",").alias("labels"),
         "score",
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of beating the quality bar, and whether its label was held out."""
+    docs, labels = read(spark, folder, "documents"), training_labels(spark, folder, "quality")
+    return quality.score_quality(docs, labels).select(
+        "doc_id",
+        held_out("quality").alias("held_out"),
+        "score",
+        F.col("kept").cast("int").alias("predicted"),
+        "strength",
+    )
+
+
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write token files to a scratch folder, and read each document's place and checksum back.
+
+    Args:
+        tokenizer_dir: The folder of ``TOKENIZER``; by default that in ``TOKENIZER_DIR``.
+    """
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    output = scratch_folder(docs.sparkSession, "tokens")
+    token_files.write_token_files(docs, output, tokenizer_file, END_ID)
+    stored = token_files.read_token_files(docs.sparkSession, output)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's offset, length and checksum in the binary token files of the corpus."""
+    return tokenized(read(spark, folder, "documents"))
+
+
+def paragraph_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the paragraphs and passages that the corpus had before it."""
+    return paragraphs.remove_repeats(read(spark, folder, "documents"))
