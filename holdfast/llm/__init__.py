@@ -1,4 +1,4 @@
-"""Preparing a text corpus for language-model training: filter, deduplicate, mix, shard, tokenize."""
+"""Preparing text for language-model training: filter, deduplicate, mix, shard, tokenize."""
 
 import sys
 

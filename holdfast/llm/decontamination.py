@@ -53,7 +53,9 @@ class MatchRules:
     min_coverage: float = 0.8
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
     """One row for each document and each item of ``benchmark`` (``item_id``, ``text``) it holds.
 
     Returns ``doc_id``, ``item_id``, ``n_tokens`` of the item that are covered, their share as
@@ -95,7 +97,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
         .withColumn("coverage", F.col("n_tokens") / F.col("item_size"))
     )
     held = (F.col("n_tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage)
-    return covered.where(held).select("doc_id", "item_id", "n_tokens", "coverage", "n_changed_slots")
+    return covered.where(held).select(
+        "doc_id", "item_id", "n_tokens", "coverage", "n_changed_slots"
+    )
 
 
 def contamination_report(

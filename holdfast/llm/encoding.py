@@ -55,13 +55,13 @@ class Encoder:
     def _tokenize(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         encode, ids = self._tokenizer.encode_batch_fast, []
         for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[first : first + _TEXTS_PER_CALL]]
+            some = [it.decode(errors="replace") for it in texts[first : first + _TEXTS_PER_CALL]]
             ids += [encoded.ids for encoded in encode(some, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64)
         return np.fromiter(chain.from_iterable(ids), self._dtype, sizes.sum()), sizes
 
     def _learn(self, words: list[bytes]) -> np.ndarray:
-        """Add the ids of words to the pool. Each word's span is its start and size, 32 bits each."""
+        """Add the ids of words to the pool. A word's span is its start and size, 32 bits each."""
         ids, sizes = self._tokenize(words)
         starts = self._used + offsets_of(sizes)
         if starts[-1] > len(self._pool):

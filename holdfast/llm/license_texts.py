@@ -10,6 +10,7 @@ NAMES = (
 
 _HOLDER = '<<var;name="holder";original="THE AUTHORS";match=".{1,120}">>'
 _WORK = '<<var;name="work";original="This program";match=".{1,60}">>'
+_ARTICLE = "<<beginOptional>>a<<endOptional>>"
 _UNDER = (
     '<<var;name="grant";original="Licensed";match="licensed|released|distributed|available">>'
     " under <<beginOptional>>the<<beginOptional>>terms of the<<endOptional>><<endOptional>>"
@@ -110,7 +111,7 @@ TEMPLATES = (
         for notice in (_gnu_notice, _short_notice)
     ),
     *(
-        (f"cc-{code}-{version}", _short_notice(f"<<beginOptional>>a<<endOptional>> {name}", version))
+        (f"cc-{code}-{version}", _short_notice(f"{_ARTICLE} {name}", version))
         for code, title in _CREATIVE_COMMONS
         for name in (f"CC {code}", f"Creative Commons {title}")
         for version in ("3.0", "4.0")

@@ -78,8 +78,8 @@ def similar_components(postings: DataFrame, percent: int, verify: Verify) -> Dat
 
     placed = postings.join(components, "id", "left")
     placed = materialize(placed.withColumn("component", F.coalesce("component", "id")), "placed")
-    untried = _candidates(_across_components(placed), percent).join(tried, ["left", "right"], "anti")
-    untried = materialize(untried, "other-pairs")
+    untried = _candidates(_across_components(placed), percent)
+    untried = materialize(untried.join(tried, ["left", "right"], "left_anti"), "other-pairs")
     if untried.isEmpty():
         return components
     links = verify(untried).select("left", "right").union(components)

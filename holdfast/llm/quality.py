@@ -115,7 +115,7 @@ class Ranker:
 
     def strength(self) -> Column:
         """The strength of a row with ``features``, as a built-in expression."""
-        ramps = zip(*(part.tolist() for part in (self.features, self.lows, self.highs, self.weights)))
+        ramps = zip(*(it.tolist() for it in (self.features, self.lows, self.highs, self.weights)))
         curves: dict[int, list[str]] = {}
         for feature, low, high, weight in ramps:
             rise = f"(least(greatest(features[{feature}], {low!r}D), {high!r}D) - {low!r}D)"
@@ -136,7 +136,7 @@ def score_quality(
     as an empty one. Unless both labels occur, nothing is learned and every document is kept.
 
     Args:
-        drop_share: The quantile to cut at. By default, the estimated share of label 0 in the corpus.
+        drop_share: The quantile to cut at. By default, the corpus's estimated share of label 0.
         max_labelled: The most labelled documents to learn from. All else covers every document.
     """
     features = materialize(text_features(docs), "quality-features")

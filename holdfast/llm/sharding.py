@@ -127,7 +127,7 @@ def assign_shards(
     Returns ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``position`` (gapless from 0 within a
     shard), ``virtual_slot`` and ``map_version``. No text is shuffled, and rows are numbered within
     their virtual slot, never within a whole shard. A null text counts as empty. Rows that share
-    an id, or have none, share a slot and each take a position. Without rows, slots are dealt evenly.
+    an id, or have none, share a slot and each take a position. Empty slots are dealt evenly.
     """
     loads = slot_loads(docs, n_slots)
     slot_map = store.update(loads, n_shards)
@@ -163,7 +163,7 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:
 
 
 def moved_records(docs: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
-    """``doc_id``, ``from_shard`` and ``to_shard`` of the rows that change shard between two maps."""
+    """``doc_id``, ``from_shard`` and ``to_shard`` of the rows that move between two maps."""
     slot = virtual_slot(len(old.shards))
     return docs.select(
         "doc_id", old.shard_of(slot).alias("from_shard"), new.shard_of(slot).alias("to_shard")

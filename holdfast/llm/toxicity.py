@@ -1,8 +1,8 @@
 """A toxicity classifier that is penalised for reacting to who is mentioned.
 
 Abuse is often aimed at a few groups, so a plain classifier learns that naming them is toxic. Here
-the identity terms in labelled sentences are swapped for others of their kind, and the squared change
-of the score is added to the loss (Garg et al., 2019, "Counterfactual Fairness in Text
+the identity terms in labelled sentences are swapped for others of their kind, and the squared
+change of the evidence is added to the loss (Garg et al., 2019, "Counterfactual Fairness in Text
 Classification through Robustness").
 
 The classifier is a noisy-or: each word, word stem or word pair that a text holds adds nonnegative

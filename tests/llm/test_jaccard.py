@@ -42,7 +42,8 @@ def tangled_corpus():
     found += [" ".join(chain[:size]) for size in range(1, 40)]
     found += [f"{passage} {prose(100 + size, size)}" for size in range(30)]
     found += [" ".join(draw.choices("ab", k=draw.randint(5, 40))) for _ in range(120)]
-    found += [passage.upper(), passage.replace(" ", "\n\t"), "one", "", edited(texts.LONG_TEXT, 1, 9)]
+    found += [passage.upper(), passage.replace(" ", "\n\t"), "one", ""]
+    found += [edited(texts.LONG_TEXT, 1, 9)]
     draw.shuffle(found)
     return [*enumerate(found, 100), *texts.ODD_ROWS]
 
@@ -96,4 +97,5 @@ def test_components_of_paths_and_hubs_in_small_pieces(spark, many_partitions, sm
     links += [*zip(nodes[200::2], nodes[201::2]), *links[:5]]
     table = small_table(spark, links, "left long, right long").repartition(5)
     wanted = {node: root for node, root in plain_components(nodes, links).items() if node != root}
-    assert sorted(connected_components(table, edges_in_memory=16).collect()) == sorted(wanted.items())
+    found = connected_components(table, edges_in_memory=16)
+    assert sorted(found.collect()) == sorted(wanted.items())

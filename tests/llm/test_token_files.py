@@ -62,7 +62,9 @@ def test_remembering_words_never_changes_the_ids(monkeypatch, name, by_word):
 
 
 @pytest.mark.parametrize("end_id, dtype", [(2, "<u2"), (70_000, "<u4")])
-def test_files_hold_all_ids_in_order(spark, tmp_path, many_partitions, small_batches, end_id, dtype):
+def test_files_hold_all_ids_in_order(
+    spark, tmp_path, many_partitions, small_batches, end_id, dtype
+):
     rows = [*ODD_ROWS, *((100 + 3 * n, prose(n, n % 40)) for n in range(300))]
     folder, tokenizer = tmp_path / "token files", Tokenizer.from_file(tokenizer_file())
     manifest = write_token_files(documents(spark, rows), str(folder), tokenizer_file(), end_id, 700)
