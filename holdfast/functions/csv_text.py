@@ -36,16 +36,16 @@ def first_record(text: str) -> Column:
     return F.expr(f"regexp_extract({text}, r'{_RECORD}', 1)")
 
 
-def fits_header(text: str, columns: int) -> Column:
-    """Whether text holds a record, and that has no more than so many fields."""
-    record = rf"{_FIELD}(?:,{_FIELD}){{0,{columns - 1}}}+(?!,)"
-    return F.expr(rf"{text} RLIKE r'\A(?:\r?\n)*+(?!\r?\z){record}'")
+def without_final_cr(line: str) -> Column:
+    """A line without the one CR that belongs to its CRLF."""
+    return F.expr(rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
 
 def ends_inside_quotes(line: str) -> Column:
     """Whether a line that starts a record leaves a quoted field open."""
     closed_field = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-    return F.expr(rf"""{line} RLIKE r'\A(?:{closed_field},)*+"{_INSIDE_QUOTES}\z'""")
+    left_open = rf'\A(?:{closed_field},)*+"{_INSIDE_QUOTES}\z'
+    return F.expr(f"""contains({line}, '"') AND {line} RLIKE r'{left_open}'""")
 
 
 def _unquoted(field: Column) -> Column:
@@ -63,6 +63,11 @@ def fields(record: Column) -> Column:
     )
 
 
+def evaluated_once(costly: Column) -> Column:
+    """The value as a one-row generator, which Spark cannot copy into the filters that use it."""
+    return F.explode_outer(F.array(costly))
+
+
 def value_of(field: str) -> str:
     """SQL for the value of a field: its text, or null if that is one of the ``NULL_WORDS``."""
     return f"if({field} IN {NULL_WORDS}, NULL, {field})"

@@ -4,6 +4,9 @@ Spark's casts accept more than an export may mean (``'2025'`` is a time and ``'5
 them), so the layout is checked first. Unreadable text gives null and never stops a job.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +28,19 @@ def read_time(column: str) -> Column:
     return F.expr(f"if({column} RLIKE r'{_TIME_TEXT}', try_cast({zoned} AS timestamp), NULL)")
 
 
+def with_time_layouts(column: str, layouts: Sequence[str]) -> Column:
+    """Time text, rewritten for ``read_time`` where only one of these patterns can read it."""
+
+    def instant(layout: str) -> Column:
+        if re.search("[VzOXxZ]", re.sub("'[^']*'", "", layout)):
+            return F.try_to_timestamp(column, F.lit(layout))
+        return F.try_to_timestamp(F.concat(column, F.lit(" Z")), F.lit(f"{layout} X"))
+
+    micros = F.unix_micros(F.coalesce(read_time(column), *map(instant, layouts)))
+    in_utc = F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.coalesce(in_utc.cast("string"), column)
+
+
 def read_number(column: str) -> Column:
     """The finite decimal number that text names; sign, exponent and outer spaces are allowed."""
     number = f"try_cast({column} AS double)"
@@ -35,3 +51,8 @@ def read_number(column: str) -> Column:
 def utc_day(column: str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's zone."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({column}) / 86400)))")
+
+
+def utc_month(column: str) -> Column:
+    """The first day of a timestamp's UTC calendar month."""
+    return F.trunc(utc_day(column), "month")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.lookups import graded
 from holdfast.functions.parsing import read_time
 from holdfast.functions.text import normalised
-from holdfast.functions.totals import flags, named
+from holdfast.functions.totals import flags
 from holdfast.schema import COHORT, QUIZ_FEATURES, Scope, by_user, user_key
 from holdfast.sources.roles import QUIZ_ANSWERS
 from holdfast.sources.settings import Tiers
@@ -41,9 +41,9 @@ QUIZ_FLAGS = {
 }
 
 
-def first_values(columns: Sequence[str]) -> list[Column]:
-    """Aggregates that take these columns from a group's row with the lowest, unique ``row_seq``."""
-    return named({column: f"min_by({column}, row_seq)" for column in columns})
+def first_row(columns: Sequence[str]) -> Column:
+    """The aggregate ``first``: these columns of a group's row with the lowest ``row_seq``."""
+    return F.min_by(F.struct(*columns), "row_seq").alias("first")
 
 
 def first_rows(rows: DataFrame, columns: Sequence[str], scope: Scope = COHORT) -> DataFrame:
@@ -54,8 +54,8 @@ def first_rows(rows: DataFrame, columns: Sequence[str], scope: Scope = COHORT) -
     return (
         rows.where("user_id IS NOT NULL")
         .groupBy(*by_user(scope))
-        .agg(*first_values(columns))
-        .selectExpr(*user_key(scope), *columns)
+        .agg(first_row(columns))
+        .select(*user_key(scope), "first.*")
     )
 
 

@@ -8,24 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.features import feature_table
 from holdfast.session import run_together
 from holdfast.sources import deliveries
-from holdfast.sources.csv_exports import read_exports
+from holdfast.sources.csv_exports import Dialect, read_exports
 from holdfast.sources.outputs import Outputs
 from holdfast.sources.roles import ROLES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.settings import Tiers
+from holdfast.sources.small import try_broadcast
 
 log = logging.getLogger(__name__)
 
 
 def exports_to_features(
-    spark: SparkSession, input_folder: str, tiers: Tiers, output_folder: str
+    spark: SparkSession,
+    input_folder: str,
+    tiers: Tiers,
+    output_folder: str,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
-    """Store the feature table of a folder of train and test exports as ``features``.
+    """Store the ``features`` of a folder of train and test exports, and its ``rejected_records``.
 
     Nothing is written if a role or a column is missing.
     """
-    tables = read_exports(spark, input_folder)
-    return Outputs(output_folder).parquet("features", feature_table(tables, tiers))
+    outputs = Outputs(output_folder)
+    tables = read_exports(spark, input_folder, dialect=dialect, outputs=outputs)
+    return outputs.parquet("features", feature_table(tables, tiers))
 
 
 def _stored_by_role(records: DataFrame) -> DataFrame:
@@ -57,17 +63,18 @@ def deliveries_to_features(files: DataFrame, tiers: Tiers, output_folder: str) -
     """
     outputs = Outputs(output_folder)
     catalog = deliveries.stored_catalog(files)
-
-    def report_skipped() -> None:
-        inputs = deliveries.missing_datasets(files, catalog).drop("missing_in_folder")
-        lacking = deliveries.missing_columns(catalog).unionByName(inputs, allowMissingColumns=True)
-        folders = outputs.parquet("skipped", lacking).select("folder").distinct().count()
-        log.info("skipped %d incomplete folders; see %s", folders, outputs.path("skipped"))
-
-    def build() -> DataFrame:
-        records = deliveries.parse_records(files, deliveries.complete_folders(catalog))
-        unaccounted = records.drop("file_name", "record", "user_id", "null_fields")
-        tables = deliveries.source_tables(_stored_by_role(unaccounted))
-        return outputs.parquet("features", feature_table(tables, tiers))
-
-    return run_together(files.sparkSession, [build, report_skipped])[0]
+    inputs = deliveries.missing_datasets(files, catalog).drop("missing_in_folder")
+    lacking = deliveries.missing_columns(catalog).unionByName(inputs, allowMissingColumns=True)
+    skipped = outputs.parquet("skipped", lacking).select("folder").distinct()
+    log.info("skipped %d incomplete folders; see %s", skipped.count(), outputs.path("skipped"))
+
+    # Too many folders to broadcast are dropped at the end, where that shuffles users and not files.
+    few = try_broadcast(skipped, deliveries.MAX_BROADCAST_PATHS)
+    if few is not None:
+        files = files.join(few, "folder", "left_anti")
+    records = deliveries.parse_records(files, catalog)
+    unaccounted = records.drop("file_name", "record", "user_id", "null_fields")
+    features = feature_table(deliveries.source_tables(_stored_by_role(unaccounted)), tiers)
+    if few is None:
+        features = materialize(features, "features").join(skipped, "folder", "left_anti")
+    return outputs.parquet("features", features)

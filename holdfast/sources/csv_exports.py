@@ -1,46 +1,35 @@
 """A folder of CSV exports on a file system, read as the six source tables.
 
 An export is a ``.csv`` file or a folder of part files. Its cohort comes from its name and its role
-from its header. Only headers are read up front; Spark's CSV reader scans the records.
+from the header of its first part, which is all that is read up front. Fields follow the grammar of
+``functions.csv_text``, as those of deliveries do, whatever the size of a file or of the cluster.
 """
 
 import csv
 import logging
-import re
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.functions import csv_text
+from holdfast.functions.parsing import with_time_layouts
 from holdfast.schema import COHORTS
 from holdfast.session import run_together
-from holdfast.sources import csv_lines, roles
+from holdfast.sources import roles
+from holdfast.sources.csv_parts import read_parts
 from holdfast.sources.files import Entry, Files
-from holdfast.sources.roles import COHORT_MARKS, OUTPUT_MARKS, REQUIRED_INPUTS, ROLES, Role
-from holdfast.sources.scratch import materialize
+from holdfast.sources.outputs import Outputs
+from holdfast.sources.roles import COHORT_MARKS, OUTPUT_MARKS, REQUIRED_INPUTS, Role
 from holdfast.sources.small import small_table
 from holdfast.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
-# Files above this size may be shared between tasks.
-LARGE_PART_BYTES = 128 * 2**20
+REJECTED = "rejected_records"
 
-# The work of sharing a file, relative to reading it in one task: after a probe has found one record
-# on every line, and when lines have to be joined into records again.
-_PROBE_COST = 1.5
-_REJOIN_COST = 16
-
-# With column pruning, Spark would not notice a record's surplus fields.
-_PARSING = {"escape": '"', "columnNameOfCorruptRecord": "_misfit", "columnPruning": "false"}
-
-# The features take three narrow looks at each of these, which is cheap in Parquet and not in CSV.
-_PARSED_ONCE = (roles.PURCHASES, roles.ATTEMPTS)
+_TIME_COLUMNS = ("created_at", "subscription_start_date")
 
 Header = tuple[str, ...]
 
@@ -49,49 +38,46 @@ class IncompleteInputError(ValueError):
     """The input folder lacks an export, or an export lacks a column, that the features need."""
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a sender's exports go beyond the usual ones.
+
+    Attributes:
+        null_words: Further fields that stand for a missing value, such as ``-``.
+        time_layouts: Spark datetime patterns for times that are not ISO 8601, such as
+            ``yyyy-MM-dd HH:mm``. A time without a zone is in UTC.
+    """
+
+    null_words: Sequence[str] = ()
+    time_layouts: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Export:
-    """The export that fills one role of one cohort, with its part files grouped by header."""
+    """The export that fills one role of one cohort, with the header of its first part."""
 
     name: str
+    path: str
     cohort: str
     role: Role
-    layouts: Mapping[Header, Sequence[Entry]]
-
-    @property
-    def missing_columns(self) -> list[str]:
-        """The required columns that any part lacks."""
-        required = self.role.required
-        return [name for name in required if any(name not in header for header in self.layouts)]
+    header: Header
 
 
-def _header(files: Files, part: Entry) -> Header:
-    """A file's first record; empty if it has none that can be read as CSV."""
-    with files.lines(part.path) as lines:
+def _headers(files: Files, entry: Entry) -> Iterator[Header]:
+    """The first records of a file, or of the files under a folder, opened only on demand."""
+    if entry.is_folder:
+        for child in files.entries(entry.path):
+            yield from _headers(files, child)
+        return
+    with files.lines(entry.path) as lines:
         first = next(lines, "").removeprefix("\N{BYTE ORDER MARK}")
         try:
-            return tuple(next(filter(None, csv.reader(chain([first], lines))), ()))
+            header = next(filter(None, csv.reader(chain([first], lines))), None)
         except csv.Error as error:
-            log.warning("skipping %s: %s", part.path, error)
-            return ()
-
-
-def _parts(files: Files, entry: Entry) -> list[Entry]:
-    """The file itself, or all files anywhere under a folder."""
-    if not entry.is_folder:
-        return [entry]
-    return [part for child in files.entries(entry.path) for part in _parts(files, child)]
-
-
-def _layouts(spark: SparkSession, files: Files, entry: Entry) -> dict[Header, list[Entry]]:
-    parts = _parts(files, entry)
-    reads = (partial(_header, files, part) for part in parts)
-    headers = run_together(spark, reads, parallelism=32)
-    layouts = defaultdict(list)
-    for header, part in zip(headers, parts, strict=True):
-        if header:
-            layouts[header].append(part)
-    return layouts
+            log.warning("%s has no readable header: %s", entry.path, error)
+            return
+    if header:
+        yield tuple(header)
 
 
 def find_exports(spark: SparkSession, folder: str) -> list[Export]:
@@ -104,14 +90,19 @@ def find_exports(spark: SparkSession, folder: str) -> list[Export]:
         is_output = any(mark in name for mark in OUTPUT_MARKS)
         if is_output or not cohorts or not (entry.is_folder or entry.name.endswith(".csv")):
             continue
-        layouts = _layouts(spark, files, entry)
-        role = roles.role_of(next(iter(layouts), ()))
+        header = next(_headers(files, entry), ())
+        role = roles.role_of(header)
         vacant = [cohort for cohort in cohorts if role and (cohort, role.name) not in chosen]
         if vacant:
-            chosen[vacant[0], role.name] = Export(entry.name, vacant[0], role, layouts)
+            chosen[vacant[0], role.name] = Export(entry.name, entry.path, vacant[0], role, header)
     return list(chosen.values())
 
 
+def _require(problems: Sequence[str], folder: str) -> None:
+    if problems:
+        raise IncompleteInputError(f"{folder} is incomplete: {'; '.join(problems)}")
+
+
 def check_exports(exports: Sequence[Export], cohorts: Sequence[str], folder: str) -> None:
     """Raise ``IncompleteInputError`` naming every missing role and column, if there is any."""
     found = {(export.cohort, export.role.name) for export in exports}
@@ -120,116 +111,65 @@ def check_exports(exports: Sequence[Export], cohorts: Sequence[str], folder: str
         for cohort, role in REQUIRED_INPUTS
         if cohort in cohorts and (cohort, role) not in found
     ]
-    problems += [
-        f"{export.name} lacks {', '.join(export.missing_columns)}"
-        for export in exports
-        if export.missing_columns
-    ]
-    if problems:
-        raise IncompleteInputError(f"{folder} is incomplete: {'; '.join(problems)}")
-
-
-def _literal_paths(parts: Sequence[Entry]) -> list[str]:
-    """Paths that Spark will not take for glob patterns."""
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", part.path) for part in parts]
-
-
-def _field_schema(role: Role, header: Header) -> str:
-    """A text column per field of the header, and ``_misfit`` for a record of another length."""
-    names = [
-        name if name in (*role.columns, "row_seq") and header.index(name) == place else f"_c{place}"
-        for place, name in enumerate(header)
-    ]
-    return ", ".join(f"{name} string" for name in (*names, "_misfit"))
-
-
-def _scan(spark: SparkSession, paths: Sequence[str], schema: str, multiline: bool) -> DataFrame:
-    """The fields and ``_position`` of each record. In multi-line mode a file is one task."""
-    # Left to itself Spark guesses one line end per file and rewrites it inside quotes. Given LF, it
-    # rewrites nothing and copes with mixed line ends.
-    reader = spark.read.options(**_PARSING, header=True, lineSep="\n", multiLine=multiline)
-    position = """struct(_metadata.file_path AS file, _metadata.file_block_start AS block,
-                         monotonically_increasing_id() AS record_no)"""
-    return reader.csv(list(paths), schema=schema).selectExpr("*", f"{position} AS _position")
-
-
-def _scan_large(spark: SparkSession, parts: Sequence[Entry], schema: str) -> DataFrame:
-    """``_scan`` for large files, shared between tasks wherever that gets them read sooner."""
-    paths = _literal_paths(parts)
-    bytes_per_core = sum(part.size for part in parts) / spark.sparkContext.defaultParallelism
-    imbalance = max(part.size for part in parts) / bytes_per_core
-    lines = csv_lines.read_lines(spark, paths)
-    if imbalance > _PROBE_COST and not csv_lines.has_multiline_records(lines):
-        return _scan(spark, paths, schema, multiline=False)
-    if imbalance <= _REJOIN_COST:
-        return _scan(spark, paths, schema, multiline=True)
-    records = csv_lines.whole_records(lines).where("record != ''")
-    return records.select(
-        F.inline_outer(F.array(F.from_csv("record", schema, _PARSING))),
-        F.expr("struct(file, 0L AS block, record_no) AS _position"),
-    )
-
-
-def _value(header: Header, name: str) -> str:
-    """SQL for a column's value, without the CR that a record's last field keeps from a CRLF."""
-    if name not in header:
-        return "string(NULL)"
-    null_words = (*csv_text.NULL_WORDS, *(f"{word}\r" for word in csv_text.NULL_WORDS))
-    may_end_line = rf"endswith({name}, '\r')" if name == header[-1] else "_misfit IS NOT NULL"
-    return rf"""CASE WHEN {name} IN {null_words} THEN NULL
-                     WHEN {may_end_line} THEN trim(TRAILING '\r' FROM {name})
-                     ELSE {name} END"""
-
+    for export in exports:
+        if missing := [name for name in export.role.required if name not in export.header]:
+            problems.append(f"{export.name} lacks {', '.join(missing)}")
+    _require(problems, folder)
 
-def _bind(fields: DataFrame, export: Export, header: Header) -> DataFrame:
-    """Scanned records as text rows of their role.
 
-    Short records are padded. Long ones, empty lines and repeats of the header are dropped.
-    """
+def _source_rows(export: Export, records: DataFrame, dialect: Dialect) -> DataFrame:
+    """An export's accepted records in the schema of its role."""
     role = export.role
-    fits = F.isnull("_misfit") | csv_text.fits_header("_misfit", len(header))
-    is_header = " AND ".join(rf"{name} IN ('{name}', '{name}\r')" for name in role.signature)
     # A stated row_seq orders the rows; without one, or among equal ones, file order does.
-    stated = f"coalesce(try_cast({_value(header, 'row_seq')} AS bigint), {2**63 - 1})"
-    return fields.where(fits & F.expr(f"({is_header}) IS NOT TRUE")).selectExpr(
+    stated = f"coalesce(try_cast(row_seq AS bigint), {2**63 - 1}) AS stated"
+    rows = records.where("rejected IS NULL").selectExpr(
         f"'{export.cohort}' AS cohort",
-        *(f"{_value(header, name)} AS {name}" for name in role.columns),
-        *([f"({stated}, _position) AS row_seq"] if role.ordered else []),
+        *role.columns,
+        *([f"struct({stated}, part_no, block, line) AS row_seq"] if role.ordered else []),
+    )
+    times = (name for name in _TIME_COLUMNS if name in role.columns and dialect.time_layouts)
+    return role.typed(rows).withColumns(
+        {name: with_time_layouts(name, dialect.time_layouts) for name in times}
     )
-
-
-def _rows(spark: SparkSession, export: Export, large_part_bytes: int) -> Iterator[DataFrame]:
-    """An export's rows, in one piece for each header and way of reading."""
-    for header, parts in export.layouts.items():
-        schema = _field_schema(export.role, header)
-        if small := _literal_paths([part for part in parts if part.size <= large_part_bytes]):
-            yield _bind(_scan(spark, small, schema, multiline=True), export, header)
-        if large := [part for part in parts if part.size > large_part_bytes]:
-            yield _bind(_scan_large(spark, large, schema), export, header)
 
 
 def read_exports(
     spark: SparkSession,
     folder: str,
     cohorts: Sequence[str] = COHORTS,
-    large_part_bytes: int = LARGE_PART_BYTES,
+    dialect: Dialect = Dialect(),
+    outputs: Outputs | None = None,
 ) -> SourceTables:
     """The cohorts' source tables, with columns bound by name and null words read as null.
 
+    Short records are padded with nulls. Records with more fields than their header are left out,
+    counted in a warning, and stored with their file as ``rejected_records`` among any ``outputs``.
+
     Raises:
-        IncompleteInputError: Before any record is read, if a role or a column is missing.
+        IncompleteInputError: If a role or a column is missing. That is before any record is read,
+            or, if only a later part of an export lacks the column, before anything is written.
     """
     exports = [export for export in find_exports(spark, folder) if export.cohort in cohorts]
     check_exports(exports, cohorts, folder)
-    for export in exports:
+    reads = (
+        partial(read_parts, spark, export.path, export.role, export.header, dialect.null_words)
+        for export in exports
+    )
+    loads = list(zip(exports, run_together(spark, reads, len(exports)), strict=True))
+    lacking = [(export.name, ", ".join(load.missing)) for export, load in loads if load.missing]
+    _require([f"a part of {name} lacks {columns}" for name, columns in lacking], folder)
+
+    rejected = small_table(spark, [], "file string, record string")
+    for export, load in loads:
         log.info("%s %s: %s", export.cohort, export.role.name, export.name)
+        if load.n_rejected:
+            log.warning("%s: set aside %d records as too long", export.name, load.n_rejected)
+            rejected = rejected.union(load.records.select("file", "rejected").dropna())
+    if outputs:
+        outputs.parquet(REJECTED, rejected)
 
     def table(role: Role) -> DataFrame:
-        pieces = [_rows(spark, it, large_part_bytes) for it in exports if it.role == role]
-        if not pieces:
-            return small_table(spark, [], role.table_schema)
-        rows = role.typed(reduce(DataFrame.unionByName, chain.from_iterable(pieces)))
-        return materialize(rows, role.table) if role in _PARSED_ONCE else rows
-
-    loaded = run_together(spark, (partial(table, role) for role in ROLES))
-    return SourceTables.by_role(lambda role: loaded[ROLES.index(role)])
+        pieces = [_source_rows(it, load.records, dialect) for it, load in loads if it.role == role]
+        return reduce(DataFrame.union, pieces or [small_table(spark, [], role.table_schema)])
+
+    return SourceTables.by_role(table)

@@ -5,6 +5,7 @@ for completeness, and parsed into the tables of their roles.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from holdfast.functions.totals import named
 from holdfast.schema import DELIVERY, TEST, TRAIN
 from holdfast.sources.roles import COHORT_MARKS, OUTPUT_MARKS, REQUIRED_INPUTS, ROLES, Role
 from holdfast.sources.scratch import materialize
-from holdfast.sources.small import broadcast_if_small
+from holdfast.sources.small import try_broadcast
 from holdfast.sources.tables import SourceTables
 
 SLOT = ("folder", "cohort", "role")
@@ -24,8 +25,18 @@ SLOT = ("folder", "cohort", "role")
 LARGE_FILE_BYTES = 4 * 2**20
 _RECORDS_PER_BLOCK = 200
 
+MAX_BROADCAST_PATHS = 500_000
+
 _MAX_WIDTH = max(len(role.columns) for role in ROLES)
 
+# The cohort that a file serves unless another file comes first there.
+_MARKED_COHORT = "CASE {} END".format(
+    " ".join(
+        f"WHEN contains(lower(file_name), '{mark}') THEN '{cohort}'"
+        for cohort, mark in COHORT_MARKS.items()
+    )
+)
+
 _REQUIRED_SLOTS = "array({})".format(
     ", ".join(f"('{cohort}' AS cohort, '{role}' AS role)" for cohort, role in REQUIRED_INPUTS)
 )
@@ -41,11 +52,6 @@ def _of_role(columns: Callable[[Role], Sequence[str]]) -> Column:
     return lookup({role.name: list(columns(role)) for role in ROLES}, "role", "array<string>")
 
 
-def _evaluated_once(costly: Column) -> Column:
-    """The value as a one-row generator, which Spark cannot copy into the filters that use it."""
-    return F.explode_outer(F.array(costly))
-
-
 def _place_in_header(name: Column) -> Column:
     return (F.array_position("header", name) - 1).cast("int")
 
@@ -55,9 +61,14 @@ def _value_at(place: str) -> str:
     return csv_text.value_of(f"get(fields, {place})")
 
 
-def _recognised(files: DataFrame) -> DataFrame:
-    """The files whose name and header give them a role, described without their content."""
+def _named_as_input(files: DataFrame) -> DataFrame:
     is_output = " OR ".join(f"contains(lower(file_name), '{mark}')" for mark in OUTPUT_MARKS)
+    is_csv = "endswith(file_name, '.csv') AND NOT startswith(file_name, '.')"
+    return files.where(f"{is_csv} AND NOT ({is_output}) AND {_MARKED_COHORT} IS NOT NULL")
+
+
+def _recognised(files: DataFrame) -> DataFrame:
+    """The files whose name and header give them a role, with what their header says."""
     roles = " ".join(
         "WHEN {} THEN '{}'".format(
             " AND ".join(f"array_contains(header, '{name}')" for name in role.signature), role.name
@@ -65,10 +76,10 @@ def _recognised(files: DataFrame) -> DataFrame:
         for role in ROLES
     )
     places = F.transform(_of_role(lambda it: it.columns), _place_in_header)
-    header = _evaluated_once(csv_text.fields(csv_text.first_record("content")))
+    header = csv_text.evaluated_once(csv_text.fields(csv_text.first_record("content")))
     return (
-        files.where("endswith(file_name, '.csv') AND NOT startswith(file_name, '.')")
-        .where(f"content IS NOT NULL AND NOT ({is_output})")
+        _named_as_input(files)
+        .where("content IS NOT NULL")
         .select("*", F.expr("octet_length(content) AS bytes"), header.alias("header"))
         .selectExpr("*", f"CASE {roles} END AS role")
         .where("role IS NOT NULL")
@@ -82,6 +93,7 @@ def _recognised(files: DataFrame) -> DataFrame:
             _place_in_header(F.lit("user_id")).alias("user_place"),
             places.alias("places"),
             F.array_except(_of_role(lambda it: it.required), "header").alias("missing"),
+            "content",
         )
     )
 
@@ -94,7 +106,7 @@ def catalog_files(files: DataFrame) -> DataFrame:
     role's columns in the header (from 0; -1 if absent) and the required ones that are ``missing``.
     """
     marks = ", ".join(f"'{cohort}', '{mark}'" for cohort, mark in COHORT_MARKS.items())
-    recognised = _recognised(files)
+    recognised = _recognised(files).drop("content")
     described = ", ".join(column for column in recognised.columns if column not in SLOT)
     # Spark applies the limit of two before the shuffle, so a folder may hold any number of files.
     rank = f"row_number() OVER (PARTITION BY {', '.join(SLOT)} ORDER BY file_name, file_path)"
@@ -140,42 +152,54 @@ def missing_columns(catalog: DataFrame) -> DataFrame:
     return catalog.selectExpr(*SLOT, "explode(missing) AS column_name", "file_name")
 
 
-def complete_folders(catalog: DataFrame) -> DataFrame:
-    """The catalog rows of the folders that lack no input and no column; twelve each at most."""
-    in_folder = "OVER (PARTITION BY folder)"
-    inputs = f"count_if(array_contains({_REQUIRED_SLOTS}, struct(cohort, role))) {in_folder}"
-    complete = f"{inputs} = {len(REQUIRED_INPUTS)} AND sum(size(missing)) {in_folder} = 0"
-    return catalog.selectExpr("*", f"{complete} AS complete").where("complete").drop("complete")
+def _exceptions(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The few files that don't serve the cohort of their name, with the one they do, or ''."""
+    marked = _named_as_input(files).selectExpr("file_path", f"{_MARKED_COHORT} AS marked")
+    chosen = catalog.select("file_path", "cohort").hint("merge")
+    return (
+        marked.join(chosen, "file_path", "left")
+        .where("cohort IS DISTINCT FROM marked")
+        .selectExpr("file_path", "coalesce(cohort, '') AS cohort")
+    )
 
 
-def _record_texts(files: DataFrame, catalog: DataFrame, large_file_bytes: int) -> DataFrame:
-    """Each ``record`` of the catalogued files with its ``record_no`` and its file's catalog row."""
-    catalog = broadcast_if_small(catalog)
-    contents = files.select("file_path", "content")
-    small, large = (catalog.where(f"bytes {sign} {large_file_bytes}") for sign in ("<=", ">"))
-    blocks = contents.join(small, "file_path").selectExpr(
-        *catalog.columns, "0 AS block_no", "content AS block"
-    )
-    if not large.isEmpty():
+def _with_cohort(rows: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The rows of the chosen files, with their ``cohort``."""
+    cohort = F.expr(f"coalesce(cohort, {_MARKED_COHORT})")
+    joined = rows.join(exceptions, "file_path", "left")
+    return joined.withColumn("cohort", cohort).where("cohort != ''")
+
+
+def _record_texts(recognised: DataFrame, large_file_bytes: int | None) -> DataFrame:
+    """Each ``record`` with its ``record_no``. Files above a given size are dealt out."""
+    described = [column for column in recognised.columns if column != "content"]
+    blocks = recognised.selectExpr(*described, "0 AS block_no", "content AS block")
+    if large_file_bytes is not None:
+        is_large = F.col("bytes") > large_file_bytes
         cut = F.posexplode(csv_text.record_blocks("content", _RECORDS_PER_BLOCK))
-        dealt = contents.join(large, "file_path").select(
-            *catalog.columns, cut.alias("block_no", "block")
-        )
-        blocks = blocks.union(dealt.repartition("file_path", "block_no"))
+        dealt = recognised.where(is_large).select(*described, cut.alias("block_no", "block"))
+        blocks = blocks.where(~is_large).union(dealt.repartition("file_path", "block_no"))
     numbered = F.posexplode(csv_text.records("block")).alias("place", "record")
     return blocks.select("*", numbered).selectExpr(
-        *catalog.columns, f"block_no * {_RECORDS_PER_BLOCK}L + place AS record_no", "record"
+        *described, f"block_no * {_RECORDS_PER_BLOCK}L + place AS record_no", "record"
     )
 
 
 def parse_records(
-    files: DataFrame, catalog: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES
+    files: DataFrame,
+    catalog: DataFrame,
+    roles: Sequence[Role] = ROLES,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """One row per record of the catalogued files, with its ``record_no`` and ``fate``.
 
     Record 0 is the ``header``. A record with more fields than the header is ``rejected`` and keeps
     its text in ``record``. Any other is ``loaded``: ``value_0`` and up hold its role's columns in
     their declared order, and ``null_fields`` counts its nulls over the whole header.
+
+    Files are recognised again and cut up in the scan that reads them, so their contents are not
+    joined to the catalog. Only the files that the catalog passed over are looked up: before parsing
+    if their list proves small enough to broadcast, and else record by record afterwards.
     """
     fate = """CASE WHEN record_no = 0 THEN 'header'
                    WHEN size(fields) > column_count THEN 'rejected'
@@ -184,10 +208,17 @@ def parse_records(
         f"{_value_at(f'get(places, {number})')} AS value_{number}" for number in range(_MAX_WIDTH)
     )
     filled = f"size(filter(fields, it -> {csv_text.value_of('it')} IS NOT NULL))"
-    fields = _evaluated_once(csv_text.fields(F.col("record")))
+    fields = csv_text.evaluated_once(csv_text.fields(F.col("record")))
+    wanted = F.col("role").isin([role.name for role in roles])
+    any_large = not catalog.where(wanted & (F.col("bytes") > large_file_bytes)).isEmpty()
+    cut = partial(_record_texts, large_file_bytes=large_file_bytes if any_large else None)
+    recognised, exceptions = _recognised(files).where(wanted), _exceptions(files, catalog)
+    if (few := try_broadcast(exceptions, MAX_BROADCAST_PATHS)) is None:
+        records = _with_cohort(cut(recognised), exceptions)
+    else:
+        records = cut(_with_cohort(recognised, few))
     return (
-        _record_texts(files, catalog, large_file_bytes)
-        .withColumn("fields", fields)
+        records.withColumn("fields", fields)
         .withColumn("fate", F.expr(fate))
         .selectExpr(
             *SLOT,
@@ -211,8 +242,7 @@ def role_table(records: DataFrame, role: Role) -> DataFrame:
 
 def load_role(files: DataFrame, role: Role) -> DataFrame:
     """``role_table`` straight from the files; those of other roles are not parsed."""
-    catalog = stored_catalog(files).where(f"role = '{role.name}'")
-    return role_table(parse_records(files, catalog), role)
+    return role_table(parse_records(files, stored_catalog(files), [role]), role)
 
 
 def source_tables(records: DataFrame) -> SourceTables:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.signup import first_values
+from holdfast.operators.signup import first_row
 from holdfast.schema import by_user, user_key
 from holdfast.sources.batch_table import latest_per_key
 from holdfast.sources.roles import QUIZ_ANSWERS, QUIZZES
@@ -27,5 +27,6 @@ class FirstQuizStream(StreamJob):
         return (
             quiz_answers.where("user_id IS NOT NULL")
             .groupBy(*user_key())
-            .agg(*first_values(["row_seq", *QUIZ_ANSWERS]), F.expr("count(*) AS times_answered"))
+            .agg(first_row(["row_seq", *QUIZ_ANSWERS]), F.expr("count(*) AS times_answered"))
+            .select(*user_key(), "first.*", "times_answered")
         )

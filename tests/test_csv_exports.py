@@ -6,14 +6,16 @@ import random
 import pytest
 
 from holdfast.operators.population import train_users
+from holdfast.operators.signup import subscription_starts
 from holdfast.plans.ingest import exports_to_features
-from holdfast.sources import csv_exports, csv_lines
-from holdfast.sources.csv_exports import IncompleteInputError, find_exports, read_exports
+from holdfast.sources import deliveries, roles
+from holdfast.sources.csv_exports import Dialect, IncompleteInputError, find_exports, read_exports
+from holdfast.sources.csv_parts import read_parts
 from holdfast.sources.outputs import Outputs
 from holdfast.sources.settings import Tiers
 from holdfast.sources.small import small_table
 from tests import made_up, plain_csv
-from tests.support import assert_same_rows, keyed
+from tests.support import assert_same_rows, keyed, session_setting
 
 
 @pytest.fixture
@@ -23,9 +25,19 @@ def exports(tmp_path):
     return tmp_path / "in"
 
 
-def roster(spark, folder, **options):
-    rows = read_exports(spark, str(folder), **options).user_roster
-    return sorted(rows.select("user_id", "churn_status").collect(), key=repr)
+def roster(spark, folder, content):
+    """The accepted (user, status) rows of one file in file order, and its rejected count."""
+    (folder / "[a] train_{users}.csv").write_bytes(content.encode())
+    (export,) = find_exports(spark, str(folder))
+    load = read_parts(spark, export.path, export.role, export.header, ())
+    rows = load.records.where("rejected IS NULL").orderBy("block", "line")
+    return [tuple(row) for row in rows.select("user_id", "churn_status").collect()], load.n_rejected
+
+
+def plain_roster(content):
+    records = plain_csv.parse(content)
+    rows = [(row["user_id"], row["churn_status"]) for row in plain_csv.load(roles.ROSTER, records)]
+    return rows, len(records) - 1 - len(rows)
 
 
 def test_features_from_csv_equal_those_of_the_plainly_read_rows(spark, tmp_path, small_folder):
@@ -56,7 +68,6 @@ def test_exports_are_chosen_by_header_and_name(spark, tmp_path):
 
 
 # Made-up files with odd layouts and with short and long records.
-@pytest.mark.parametrize("large_part_bytes", [1, 10**6])
 @pytest.mark.parametrize(
     "content",
     [
@@ -66,34 +77,72 @@ def test_exports_are_chosen_by_header_and_name(spark, tmp_path):
         'user_id,churn_status\r\n"a\r\nb",x\r\n"c\nd",y\r\n',
         "\n\nuser_id,churn_status\na,x\r\nb,y\n",
         '\ufeffchurn_status,user_id\r\n\r\nx,"a\n\nb"\r\n\ny,c\r\n',
+        "user_id,churn_status\r\na,x\r\r\nb,y\r",
+        'user_id,churn_status\na,"cut off\r\n',
     ],
 )
-def test_files_are_read_as_a_plain_reader_reads_them(
-    spark, exports, content, large_part_bytes, monkeypatch
-):
-    monkeypatch.setattr(csv_exports, "_PROBE_COST", 0)
-    monkeypatch.setattr(csv_exports, "_REJOIN_COST", 0)
-    (exports / "[a] train_{users}.csv").write_bytes(content.encode())
-    rows = plain_csv.load(plain_csv.ROLE_BY_NAME["users"], plain_csv.parse(content))
-    got = roster(spark, exports, large_part_bytes=large_part_bytes)
-    assert sorted(map(tuple, got)) == sorted((row["user_id"], row["churn_status"]) for row in rows)
-
-
-def test_records_are_put_together_across_the_blocks_of_a_file(spark, tmp_path):
-    # Made-up noise full of stray quotes, and one quoted field that covers many blocks.
-    chance = random.Random(4)
-    noise = "".join(chance.choices(['"', ',"', ",", "\n", "\r\n", "\r", "ab", "é"], k=3000))
-    texts = {"noise.csv": noise + '"x"y"', "long.csv": 'a\n"' + "line\n\n" * 200 + '",b\nc'}
-    for name, text in texts.items():
-        (tmp_path / name).write_bytes(text.encode())
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
-    lines = csv_lines.read_lines(session, [str(tmp_path)])
-    assert lines.select("block").distinct().count() > 30
-    rows = sorted(csv_lines.whole_records(lines).collect())
-    for name, text in texts.items():
-        parsed = [plain_csv.parse(f"{row.record}\n") for row in rows if row.file.endswith(name)]
-        assert [records for records in parsed if records] == [[it] for it in plain_csv.parse(text)]
+def test_files_are_read_as_a_plain_reader_reads_them(spark, tmp_path, content):
+    assert roster(spark, tmp_path, content) == plain_roster(content)
+
+
+@pytest.mark.parametrize("last", ["u5,x", 'u5,"two\nlines"'], ids=["one line each", "multi-line"])
+def test_exports_and_deliveries_read_doubtful_records_alike(spark, tmp_path, last):
+    # Made-up records on which CSV readers tend to disagree.
+    cases = {
+        "u1,churn_status": ("u1", "churn_status"),
+        "user_id,churn_status": ("user_id", "churn_status"),
+        '"NA\r",vol_churn': ("NA\r", "vol_churn"),
+        'u2,"vol_churn\r"': ("u2", "vol_churn\r"),
+        " ": (" ", None),
+        'u3,"vol_churn" ': ("u3", "vol_churn "),
+        '"u4"x,vol_churn': ("u4x", "vol_churn"),
+        last: ("u5", last[3:].strip('"')),
+    }
+    content = "\n".join(["user_id,churn_status", *cases, ""])
+    assert roster(spark, tmp_path, content) == (list(cases.values()), 0)
+    schema = "file_path string, folder string, file_name string, content string"
+    files = small_table(spark, [("a/train_u.csv", "a", "train_u.csv", content)], schema)
+    delivered = deliveries.load_role(files, roles.ROSTER).orderBy("record_no")
+    assert delivered.select("user_id", "churn_status").collect() == list(cases.values())
+
+
+@pytest.mark.parametrize("quotes", [['x"y', ',"a,b"c'], ['"', ',"']], ids=["closed", "open"])
+def test_many_splits_give_the_rows_of_one(spark, tmp_path, quotes):
+    # Made-up noise full of stray quotes and line ends.
+    pieces = random.Random(4).choices([*quotes, ",", "\n", "\r\n", "\r", " ", "ab", "é"], k=3000)
+    content = "\n" * 150 + "user_id,churn_status\n" + "".join(pieces) + "\n"
+    whole = roster(spark, tmp_path, content)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "100"):
+        assert roster(spark, tmp_path, content) == whole == plain_roster(content)
+
+
+def test_long_records_are_counted_and_set_aside(spark, exports, tmp_path, caplog):
+    (exports / "train_users.csv").write_text("user_id,churn_status\na,x,\nb,y,\nc,z\n")
+    outputs = Outputs(f"{tmp_path}/out")
+    assert read_exports(spark, str(exports), ["train"], outputs=outputs).user_roster.count() == 1
+    assert "train_users.csv: set aside 2 records" in caplog.text
+    rejected = keyed(spark.read.parquet(outputs.path("rejected_records")), "record", "file")
+    assert sorted(rejected) == ["a,x,", "b,y,"] and rejected["a,x,"].endswith("/train_users.csv")
+
+
+def test_a_later_part_that_lacks_a_column_stops_the_run(spark, exports):
+    (exports / "a_train_users").mkdir()
+    (exports / "a_train_users/0.csv").write_text("user_id,churn_status\na,x\n")
+    (exports / "a_train_users/1.csv").write_text("id,churn_status\nb,y\n")
+    with pytest.raises(IncompleteInputError, match="a part of a_train_users lacks user_id"):
+        read_exports(spark, str(exports), ["train"])
+
+
+def test_a_dialect_adds_null_words_and_time_layouts(spark, exports):
+    times = ["2025-03-09 02:49", "2025-03-09 02:49:00 UTC", "2025-03-09T03:49:00+01:00", "soon"]
+    records = [f"u{number},{time},pro,US" for number, time in enumerate(times)]
+    header = ",".join(roles.SUBSCRIPTIONS.columns)
+    (exports / "a_train_plans.csv").write_text("\n".join([header, *records, "it's none,,pro,US"]))
+    dialect = Dialect(["it's none"], ["yyyy-MM-dd HH:mm", "yyyy-MM-dd HH:mm:ss z"])
+    tables = read_exports(spark, str(exports), ["train"], dialect)
+    starts = subscription_starts(tables.subscriptions)
+    seconds = keyed(starts.selectExpr("user_id", "unix_seconds(subscribed_at) s"), "user_id", "s")
+    assert seconds == {**dict.fromkeys(["u0", "u1", "u2"], 1_741_488_540), "u3": None}
 
 
 def test_parts_bind_by_their_own_header_and_are_ordered_by_name(spark, exports):

@@ -1,5 +1,6 @@
 """Drop folders of CSV files, against a plain Python reader."""
 
+import re
 import shutil
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from holdfast.sources import deliveries
 from holdfast.sources.roles import REQUIRED_INPUTS, ROLES
 from holdfast.sources.settings import Tiers
 from tests import made_up, plain_csv
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 # Made-up files, several of them broken on purpose.
 HAND_MADE = {
@@ -134,9 +135,24 @@ def test_large_files_are_shared_between_tasks_with_the_same_result(spark, folder
     assert_same_rows(shared, deliveries.parse_records(files, catalog))
 
 
+@pytest.mark.parametrize("max_paths, shuffles", [(10**6, False), (0, True)])
+def test_file_contents_are_never_shuffled(
+    spark, folder, chosen, no_auto_broadcast, monkeypatch, max_paths, shuffles
+):
+    monkeypatch.setattr(deliveries, "MAX_BROADCAST_PATHS", max_paths)
+    attempts = queries.load_payment_files(spark, folder)
+    plan = physical_plan(attempts)
+    assert ("Exchange hashpartitioning" in plan) == shuffles
+    between_cutting_and_scan = re.search(r"(?s)Generate posexplode.*?FileScan", plan)[0]
+    assert "Exchange" not in between_cutting_and_scan
+    assert_same_rows(attempts, rows_of(chosen, "payment_attempts"))
+
+
+@pytest.mark.parametrize("max_paths", [10**6, 0], ids=["few skipped", "too many to broadcast"])
 def test_each_complete_folder_gets_features_of_its_own(
-    spark, folder, chosen, lacking_inputs, lacking_columns, tmp_path
+    spark, folder, chosen, lacking_inputs, lacking_columns, tmp_path, monkeypatch, max_paths
 ):
+    monkeypatch.setattr(deliveries, "MAX_BROADCAST_PATHS", max_paths)
     skipped = {problem[0] for problem in lacking_inputs | lacking_columns}
     wanted = [
         {"folder": name, **row}

@@ -83,9 +83,9 @@ def test_csv_text_is_cut_as_a_plain_reader_cuts_it(spark):
     assert parsed == [plain_csv.parse(it) for it in texts]
 
 
-def test_a_record_fits_a_header_with_at_least_as_many_fields(spark):
-    cases = {"a": True, '\n"a,b",c\r\n': True, "a,b,": False, '"",x"y,': False, "\r": False}
-    assert applied(spark, csv_text.fits_header("x", 2), cases) == list(cases.values())
+def test_a_line_loses_only_the_cr_of_its_line_end(spark):
+    cases = {"a\r": "a", "é\r\r": "é\r", '"a\r"': '"a\r"', "\r": "", "": ""}
+    assert applied(spark, csv_text.without_final_cr("x"), cases) == list(cases.values())
 
 
 def test_csv_fields_may_be_very_long(spark):
