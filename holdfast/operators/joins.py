@@ -1,14 +1,20 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under hot keys, and that leave a large side's unwanted rows in place."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.sources.small import broadcast_if_small
+from holdfast.sources.scratch import materialize
+from holdfast.sources.small import broadcast_if_small, try_broadcast
 
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_KEYS = 100_000
+MAX_FILTER_WORDS = 2**22
+
 _SAMPLED_ROWS_PER_PIECE = 100
+_KEYS_PER_WORD = 2
+_BITS_PER_KEY = 6
 
 
 def salted_join(
@@ -41,3 +47,36 @@ def salted_join(
         *per_key.columns, "explode(sequence(0L, coalesce(_pieces, 1) - 1L)) AS _piece"
     )
     return dealt.join(repeated, [*keys, "_piece"]).drop("_piece")
+
+
+class KeyFilter:
+    """Picks the rows with certain keys out of large tables, without shuffling the other rows.
+
+    Keys that prove few are broadcast. Otherwise a Bloom filter of them is, whose size is bounded by
+    ``MAX_FILTER_WORDS``, and only the rows that pass it go on to an exact join by shuffle.
+
+    Args:
+        keys: The key columns and nothing else. Rows may repeat; a null matches nothing.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._columns = keys.columns
+        self._keys, self._words = try_broadcast(keys.distinct(), MAX_BROADCAST_KEYS), None
+        if self._keys is not None:
+            return
+        self._keys = materialize(keys.distinct(), "keys")
+        n_words = min(self._keys.count() // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        digest = f"xxhash64({', '.join(self._columns)})"
+        bits = (f"(1L << int({digest} >> {6 * place} & 63))" for place in range(_BITS_PER_KEY))
+        self._word = F.expr(f"pmod({digest} >> {6 * _BITS_PER_KEY}, {n_words})")
+        self._bits = F.expr(" | ".join(bits))
+        words = self._keys.groupBy(self._word).agg(F.bit_or(self._bits)).toDF("_word", "_set")
+        self._words = F.broadcast(materialize(words, "key-filter"))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is one of the keys."""
+        likely = rows
+        if self._words is not None:
+            all_set = F.col("_set").bitwiseAND(self._bits) == self._bits
+            likely = rows.join(self._words, (self._word == F.col("_word")) & all_set, "left_semi")
+        return likely.join(self._keys, self._columns, "left_semi").select(*rows.columns)

@@ -1,29 +1,27 @@
 """A stored feature table that takes newly loaded events without reading the old ones again."""
 
 import logging
-from datetime import datetime, timezone
-from functools import reduce
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.parsing import utc_day
+from holdfast.functions.parsing import utc_month
 from holdfast.operators import links, payments, purchases, signup, usage
 from holdfast.operators.features import assemble
-from holdfast.operators.population import population
+from holdfast.operators.joins import KeyFilter
+from holdfast.operators.population import has_test_list, population
 from holdfast.schema import by_user
 from holdfast.session import run_together
 from holdfast.sources.batch_table import BatchTable, latest_per_key
-from holdfast.sources.roles import ROLES
 from holdfast.sources.scratch import materialize
 from holdfast.sources.settings import Tiers
-from holdfast.sources.small import broadcast_if_small, collect_small
+from holdfast.sources.small import collect_small
 from holdfast.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
 
-FIRST_STATE = 0
-
 
 def _merge_usage(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*by_user(), "generation_type").agg(*usage.USAGE_TOTALS.merged())
@@ -33,12 +31,19 @@ def _merge_purchases(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*by_user()).agg(*purchases.PURCHASE_TOTALS.merged())
 
 
+def _transactions(*tables: DataFrame) -> KeyFilter:
+    keys = (rows.select(*links.transaction_key()).dropna() for rows in tables)
+    return KeyFilter(reduce(DataFrame.union, keys))
+
+
 class FeatureStore:
     """The feature table together with mergeable summaries of the events behind it.
 
     An update reduces its new events to summaries and adds them to the stored ones. It then works
     out whose features can have changed, recomputes just those users from the summaries, and upserts
-    them. The feature table commits last, so readers keep the previous state until all is done.
+    them. Stored summaries are filtered where they are read, so only those that the update concerns
+    are ever shuffled or aggregated. The feature table commits last, so readers keep the previous
+    state until all is done.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tiers: Tiers):
@@ -55,6 +60,12 @@ class FeatureStore:
         """The numbers of the updates that were applied, oldest first."""
         return self._features.batches()
 
+    def unfinished(self) -> list[int]:
+        """The number of the update that stopped midway, if there is one."""
+        summaries = (self._usage, self._purchases, self._buyers, self._charges)
+        begun = {number for table in summaries for number in table.batches()}
+        return sorted(begun - set(self.updates()))
+
     def read(self, update: int | None = None) -> DataFrame:
         """The feature table as it is, or as it was after an earlier update."""
         return self._features.read(update)
@@ -67,110 +78,153 @@ class FeatureStore:
             tables: The update's new usage, purchases and payment attempts, together with the whole
                 user list, subscriptions and quizzes, which must not change between updates.
         """
-        if self._features.has(update):
+        applied = self.updates()
+        if update in applied:
             return False
-        self._check_order(update)
+        if stopped := set(self.unfinished()) - {update}:
+            raise ValueError(f"update {min(stopped)} stopped midway and must be applied first")
+        if update < max(applied, default=update):
+            raise ValueError(f"update {update} cannot follow update {max(applied)}")
         self._summarize(update, tables)
-        self._features.append(update, self._changed_rows(update, tables))
+        rows = self._changed_rows(update, tables) if applied else self._first_rows(update, tables)
+        self._features.append(update, rows)
         log.info("applied update %d", update)
         return True
 
-    def _check_order(self, update: int) -> None:
-        summaries = (self._usage, self._purchases, self._buyers, self._charges)
-        begun = {number for table in summaries for number in table.batches()}
-        if unfinished := begun - {*self.updates(), update}:
-            raise ValueError(f"update {min(unfinished)} stopped midway and must be applied first")
-        if update < max(begun, default=update):
-            raise ValueError(f"update {update} cannot follow update {max(begun)}")
-
     def _summarize(self, update: int, new: SourceTables) -> None:
-        """Add the new events to the summaries, and rate the countries again."""
+        charges = payments.charges_of(new.payment_attempts, self._tiers)
+        summaries = {
+            self._usage: usage.model_totals(usage.clean_usage(new.generations)),
+            self._purchases: purchases.purchase_totals(new.purchases),
+            self._charges: payments.merge_charges(charges),
+            self._buyers: links.buyers_of(new.purchases),
+        }
+        appends = (partial(table.append, update, rows) for table, rows in summaries.items())
+        run_together(self._spark, appends)
+
+    def _first_rows(self, update: int, tables: SourceTables) -> DataFrame:
+        charges, buyers = self._charges.read(), self._buyers.read()
+        self._rates.replace(update, payments.country_rates(charges, buyers))
+        assigned = payments.assign_charges(charges, buyers)
+        used = self._usage.read()
+        users = population(tables.user_roster, used, tables.subscriptions)
+        return self._assemble(users, tables, used, self._purchases.read(), assigned)
 
-        def add_usage() -> None:
-            self._usage.append(update, usage.model_totals(usage.clean_usage(new.generations)))
+    def _changed_rows(self, update: int, tables: SourceTables) -> DataFrame:
+        """The feature rows of the users whom a summarized update affects.
 
-        def add_purchases() -> None:
-            self._purchases.append(update, purchases.purchase_totals(new.purchases))
+        Beside users with new rows, these are the buyers of transactions with new attempts, and
+        everybody who bills from a country that entered or left the high-risk list.
+        """
+        touched = (
+            self._usage.added_by(update),
+            self._purchases.added_by(update),
+            self._add_payments(update),
+            self._charges_whose_risk_changed(update),
+        )
+        affected = KeyFilter(reduce(DataFrame.union, (it.select(*by_user()) for it in touched)))
+        used, bought, charges, buyers = (
+            table.read(folded=False)
+            for table in (self._usage, self._purchases, self._charges, self._buyers)
+        )
+        used, bought = _merge_usage(affected.keep(used)), _merge_purchases(affected.keep(bought))
+        buyers = materialize(links.buyers_of(affected.keep(buyers)), "buyers")
+        charges = affected.keep(charges).union(_transactions(buyers).keep(charges))
+
+        theirs = tables.map_user_tables(affected.keep)
+        seen = (used, theirs.subscriptions)
+        if has_test_list(tables.user_roster):
+            seen = tuple(rows.limit(0) for rows in seen)
+        users = population(theirs.user_roster, *seen)
+        return self._assemble(users, theirs, used, bought, payments.assign_charges(charges, buyers))
+
+    def _add_payments(self, update: int) -> DataFrame:
+        """Rate the countries again from the change alone, and return the new charges with users.
+
+        A new buyer changes how often a transaction's earlier attempts count, so the old share of
+        every transaction that the update names is taken out of the totals, and its new one put in.
+        """
+        new_charges, new_buyers = self._charges.added_by(update), self._buyers.added_by(update)
+        named = _transactions(new_charges, new_buyers)
+        reads = (
+            partial(materialize, named.keep(table.read_before(update, folded=False)), "earlier")
+            for table in (self._charges, self._buyers)
+        )
+        old_charges, old_buyers = run_together(self._spark, reads)
+        buyers = links.buyers_of(old_buyers.union(new_buyers))
 
-        def add_payments() -> None:
-            charges = payments.charges_of(new.payment_attempts, self._tiers)
-            self._charges.append(update, payments.merge_charges(charges))
-            self._buyers.append(update, links.buyers_of(new.purchases))
-            rates = payments.country_rates(self._charges.read(folded=False), self._buyers.read())
-            self._rates.replace(update, rates)
+        def share(charges: DataFrame, their_buyers: DataFrame) -> DataFrame:
+            return payments.country_totals(charges, links.shared_transactions(their_buyers))
 
-        run_together(self._spark, [add_usage, add_purchases, add_payments])
+        before = share(old_charges, links.buyers_of(old_buyers))
+        totals = (
+            share(old_charges.union(new_charges), buyers)
+            .union(before.selectExpr("cohort", "country", "-attempts", "-failures"))
+            .union(self._rates.read_before(update).select(*before.columns))
+            .groupBy("cohort", "country")
+            .agg(*payments.COUNTRY_TOTALS.merged())
+        )
+        self._rates.replace(update, payments.rate_countries(totals))
+        return payments.assign_charges(new_charges, buyers)
 
-    def _changed_rows(self, update: int, tables: SourceTables) -> DataFrame:
-        """The feature rows of the users whom a summarized update affects."""
-        # Charges are merged again further on, so folding them first would only add a shuffle.
+    def _charges_whose_risk_changed(self, update: int) -> DataFrame:
+        """The charges, with their users, of countries that entered or left the high-risk list."""
+        risky = self._rates.read_before(update).union(self._rates.read()).where("high_risk")
+        flipped = risky.groupBy("cohort", "country").count().where("count = 1").drop("count")
         charges = self._charges.read(folded=False)
-        buyers, used = self._buyers.read(), self._usage.read()
-        assigned = payments.assign_charges(charges, buyers)
+        if flipped.isEmpty():
+            return charges.limit(0)
+        charges = materialize(KeyFilter(flipped).keep(charges), "charges")
+        buyers = _transactions(charges).keep(self._buyers.read(folded=False))
+        return payments.assign_charges(charges, buyers)
+
+    def _assemble(
+        self,
+        users: DataFrame,
+        tables: SourceTables,
+        used: DataFrame,
+        bought: DataFrame,
+        assigned: DataFrame,
+    ) -> DataFrame:
         builders = [
-            lambda: self._affected_users(update, charges, buyers),
-            lambda: population(tables.user_roster, used, tables.subscriptions),
             lambda: payments.payment_block(assigned, self._rates.read()),
-            lambda: purchases.purchase_block(self._purchases.read()),
+            lambda: purchases.purchase_block(bought),
             lambda: signup.subscription_features(tables.subscriptions, self._tiers),
             lambda: signup.quiz_features(tables.quiz_answers),
             lambda: usage.usage_block(used),
         ]
-        affected, *parts = run_together(self._spark, builders)
-        if affected is not None:
-            parts = [it.join(affected, by_user(), "left_semi").select(it.columns) for it in parts]
-        users, *blocks = parts
-        return assemble(users, blocks)
+        return assemble(users, run_together(self._spark, builders))
 
-    def _affected_users(
-        self, update: int, charges: DataFrame, buyers: DataFrame
-    ) -> DataFrame | None:
-        """The users whose features an update can change; None for the first, which covers all.
-
-        Beside users with new rows, these are the buyers of transactions with new attempts, and
-        everybody who bills from a country that entered or left the high-risk list.
-        """
-        earlier_rates = self._rates.read_before(update)
-        if earlier_rates is None:
-            return None
-        flipped = (
-            earlier_rates.union(self._rates.read())
-            .where("high_risk")
-            .groupBy("cohort", "country")
-            .count()
-            .where("count = 1")
-        )
-        touched_charges = self._charges.added_by(update).unionByName(
-            charges.join(broadcast_if_small(flipped), ["cohort", "country"], "left_semi")
-        )
-        touched = (
-            self._usage.added_by(update),
-            self._purchases.added_by(update),
-            payments.assign_charges(touched_charges, buyers),
-        )
-        users = reduce(DataFrame.union, (rows.select(*by_user()) for rows in touched))
-        return materialize(users.distinct(), "affected")
 
-
-def _load_months(tables: SourceTables) -> list[tuple[int, int]]:
-    """The UTC years and months in which any of the events were loaded, oldest first."""
-    loads = (tables.of(role).select("loaded_at") for role in ROLES if not role.ordered)
-    day = utc_day("loaded_at")
-    months = reduce(DataFrame.union, loads).select(F.year(day), F.month(day)).distinct()
-    return sorted(collect_small(months, "the list of load months"))
+def _last_loads(tables: SourceTables, cutoff: datetime) -> dict:
+    """The latest ``loaded_at`` in microseconds, before the cutoff (key None) and by later month."""
+    month = F.when(F.col("loaded_at") >= cutoff, utc_month("loaded_at"))
+    loads = tables.load_times().groupBy(month).agg(F.max(F.unix_micros("loaded_at")))
+    return dict(collect_small(loads, "the list of load months"))
 
 
 def catch_up(store: FeatureStore, tables: SourceTables, cutoff: datetime) -> None:
-    """Store the events loaded before a cutoff as the first state, and the rest month by month.
+    """Apply all events that were loaded after those that the store has, one UTC month at a time.
 
-    A month is the update numbered ``YYYYMM``. States and months that the store has are skipped, so
-    a month should be applied only once it is over.
+    A new store first gets the events loaded before the cutoff, as one state. Each update is
+    numbered by its latest ``loaded_at`` in microseconds, so the store itself says where to go on,
+    and a catch-up may run at any time between two loads.
     """
-    loaded_at = F.col("loaded_at")
-    store.apply(FIRST_STATE, tables.where_events(loaded_at < cutoff))
-    later = tables.where_events(loaded_at >= cutoff)
-    for year, month in _load_months(later):
-        start = datetime(year, month, 1, tzinfo=timezone.utc)
-        end = datetime(year + month // 12, month % 12 + 1, 1, tzinfo=timezone.utc)
-        in_month = (loaded_at >= start) & (loaded_at < end)
-        store.apply(100 * year + month, later.where_events(in_month))
+
+    def not_yet_applied() -> SourceTables:
+        applied = store.updates()
+        if not applied:
+            return tables
+        return tables.where_events(F.col("loaded_at") > F.timestamp_micros(F.lit(applied[-1])))
+
+    def apply_through(last_load: int) -> None:
+        is_due = F.col("loaded_at") <= F.timestamp_micros(F.lit(last_load))
+        store.apply(last_load, not_yet_applied().where_events(is_due))
+
+    for last_load in store.unfinished():
+        apply_through(last_load)
+    last_loads = _last_loads(not_yet_applied(), cutoff)
+    if not store.updates():
+        last_loads.setdefault(None, min([0, *last_loads.values()]) - 1)
+    for last_load in sorted(last_loads.values()):
+        apply_through(last_load)

@@ -59,7 +59,7 @@ def feature_table_upsert(
     store = feature_store.FeatureStore(spark, scratch_folder(spark, "store"), tiers)
     feature_store.catch_up(store, data.tables, cutoff)
     renamed = {name: f"base_{name}" for name in ("gen_count", "txn_count", "high_risk_country")}
-    first_state = store.read(feature_store.FIRST_STATE).select(*user_key(), *renamed)
+    first_state = store.read(store.updates()[0]).select(*user_key(), *renamed)
     return (
         store.read()
         .join(first_state.withColumnsRenamed(renamed).hint("merge"), user_key(), "left")

@@ -17,6 +17,11 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column operation slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams keep state per user, which would otherwise have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -78,10 +78,10 @@ class BatchTable:
         commit = self._read_commit(self.newest_batch() if batch is None else batch)
         return self._load(list(commit.folders), commit.schema, folded)
 
-    def read_before(self, batch: int) -> DataFrame | None:
+    def read_before(self, batch: int, folded: bool = True) -> DataFrame | None:
         """The table as this batch found it, also during a replay; None if it was still empty."""
         previous = self._previous(batch)
-        return None if previous is None else self.read(previous)
+        return None if previous is None else self.read(previous, folded)
 
     def added_by(self, batch: int) -> DataFrame:
         """The rows that one committed batch brought."""

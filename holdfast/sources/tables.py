@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,3 +51,13 @@ class SourceTables:
         """These tables with the three event logs filtered and the per-user tables whole."""
         logs = (role for role in ROLES if not role.ordered)
         return replace(self, **{role.table: self.of(role).where(condition) for role in logs})
+
+    def map_user_tables(self, change: Callable[[DataFrame], DataFrame]) -> "SourceTables":
+        """These tables with the three per-user tables changed and the event logs as they are."""
+        per_user = (role for role in ROLES if role.ordered)
+        return replace(self, **{role.table: change(self.of(role)) for role in per_user})
+
+    def load_times(self) -> DataFrame:
+        """The ``loaded_at`` of every row of the three event logs."""
+        logs = (self.of(role).select("loaded_at") for role in ROLES if not role.ordered)
+        return reduce(DataFrame.union, logs)

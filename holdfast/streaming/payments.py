@@ -1,13 +1,15 @@
 """Streaming jobs over payment attempts: linking them to users, and rating billing countries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import links, payments
+from holdfast.operators.joins import KeyFilter
 from holdfast.session import run_together
 from holdfast.sources.batch_table import BatchTable
 from holdfast.sources.roles import ATTEMPTS, PURCHASES
 from holdfast.sources.scratch import materialize
-from holdfast.sources.small import try_broadcast
 from holdfast.streaming.job import StreamJob
 
 
@@ -45,8 +47,9 @@ class PaymentLinkStream(StreamJob):
 
     Either may come first, by any delay, and Spark's outer stream-to-stream join needs a bound on
     that delay. The job therefore keeps both sides in tables that only grow. A batch links its new
-    ownerless attempts to all known buyers, and the earlier ones to its new buyers. A link is never
-    taken back; attempts that still have none are added as ``none`` rows when the result is read.
+    ownerless attempts to all known buyers, and the earlier ones to its new buyers. It reads each
+    table once and shuffles only the rows of its own transactions. An attempt without a buyer is
+    stored as ``none``, and readers leave that row out once its transaction is ``linked_late``.
     """
 
     inputs = (ATTEMPTS, PURCHASES)
@@ -55,6 +58,7 @@ class PaymentLinkStream(StreamJob):
         super().__init__(spark, folder)
         self._ownerless = BatchTable(spark, f"{folder}/ownerless")
         self._buyers = BatchTable(spark, f"{folder}/buyers")
+        self._linked_late = BatchTable(spark, f"{folder}/linked_late")
 
     def changes(self, attempts: DataFrame, purchases: DataFrame) -> DataFrame:
         """Both streams as one, in which purchases are the rows without a ``link``."""
@@ -63,36 +67,36 @@ class PaymentLinkStream(StreamJob):
 
     def store(self, batch: int, changes: DataFrame) -> None:
         key = links.transaction_key()
-        touched = try_broadcast(changes.where("NOT link <=> 'own'").select(*key).distinct())
-
-        def history(table: BatchTable, like: DataFrame) -> DataFrame:
-            """What earlier batches stored; for a small batch, only about its transactions."""
-            earlier = table.read_before(batch)
-            if earlier is None:
-                return like.limit(0)
-            return earlier if touched is None else earlier.join(touched, key, "left_semi")
-
         ownerless = changes.where(f"link IS NOT NULL AND {links.LINKABLE}")
         buyers = links.buyers_of(changes.where("link IS NULL"))
-        old_ownerless = history(self._ownerless, like=ownerless)
-        old_buyers = history(self._buyers, like=buyers)
+        old_ownerless, old_buyers = ownerless.limit(0), buyers.limit(0)
+        history = [table.read_before(batch) for table in (self._ownerless, self._buyers)]
+        if history[0] is not None:
+            touched = KeyFilter(ownerless.select(*key).union(buyers.select(*key)))
+            reads = (partial(materialize, touched.keep(rows), "history") for rows in history)
+            old_ownerless, old_buyers = run_together(self.spark, reads)
+
         unseen_buyers = buyers.join(old_buyers, buyers.columns, "left_anti")
         appends = [
             lambda: self._ownerless.append(batch, ownerless),
             lambda: self._buyers.append(batch, unseen_buyers),
         ]
         run_together(self.spark, appends)
-
         new_ownerless, new_buyers = self._ownerless.added_by(batch), self._buyers.added_by(batch)
-        settled = (
+
+        known = old_buyers.union(new_buyers)
+        unsold = links.unsold_transactions(new_ownerless, known)
+        rows = (
             changes.where(f"link IS NOT NULL AND NOT ({links.LINKABLE})")
-            .union(links.attach_buyers(new_ownerless, old_buyers.union(new_buyers)))
+            .union(links.attach_buyers(new_ownerless, known.union(unsold)))
             .union(links.attach_buyers(old_ownerless, new_buyers))
         )
-        self.table.append(batch, settled)
+        waiting = links.unsold_transactions(old_ownerless, old_buyers).select(*key)
+        self._linked_late.append(batch, waiting.intersect(new_buyers.select(*key).distinct()))
+        self.table.append(batch, rows)
 
     def read(self) -> DataFrame:
         batch = self.table.newest_batch()
-        ownerless = self._ownerless.read(batch)
-        unsold = links.unsold_transactions(ownerless, self._buyers.read(batch))
-        return self.table.read(batch).union(links.attach_buyers(ownerless, unsold))
+        rows, linked_late = self.table.read(batch), self._linked_late.read(batch)
+        waiting = rows.where(links.LINKABLE).join(linked_late, links.transaction_key(), "left_anti")
+        return rows.where(f"NOT ({links.LINKABLE})").unionByName(waiting)

@@ -73,3 +73,25 @@ def test_a_feature_update_is_applied_wholly_and_once(spark, small_folder, tmp_pa
     assert_same_rows(store.read(), expected("feature_table", small_folder))
     rewritten = spark.read.parquet(f"{tmp_path}/features/data/2-*").count()
     assert 0 < rewritten < first_state.num_rows
+
+
+def test_catching_up_in_mid_month_loses_nothing(spark, small_folder, tmp_path, monkeypatch):
+    data = Warehouse(spark, small_folder)
+    store = feature_store.FeatureStore(spark, str(tmp_path), data.settings.tiers)
+    cutoff, early, later = (datetime(2025, 4, day, tzinfo=timezone.utc) for day in (1, 5, 20))
+
+    def loaded_by(moment):
+        return data.tables.where_events(F.col("loaded_at") < moment)
+
+    def stop(*_):
+        raise OSError("stopped by the test")
+
+    feature_store.catch_up(store, loaded_by(early), cutoff)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(store, "_changed_rows", stop)
+        feature_store.catch_up(store, loaded_by(later), cutoff)
+    feature_store.catch_up(store, data.tables, cutoff)
+    assert_same_rows(store.read(), expected("feature_table", small_folder))
+    before = listing(tmp_path)
+    feature_store.catch_up(store, data.tables, cutoff)
+    assert listing(tmp_path) == before
