@@ -1,23 +1,25 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from holdfast.operators.features import profiled_feature_table
 from holdfast.plans import ingest, scoring, training
 from holdfast.plans.feature_store import FeatureStore
+from holdfast.plans.offers import OfferLedger
 from holdfast.plans.resumable import ResumableRun
-from holdfast.plans.retention_run import run_retention
+from holdfast.plans.retention_run import report_with_saved_model, run_retention
 from holdfast.plans.tuning import FULL_BUDGET, Budget
 from holdfast.queries import all_queries
 from holdfast.schema import TEST, TRAIN
 from holdfast.session import start_session
 from holdfast.sources import roles
-from holdfast.sources.csv_exports import IncompleteInputError, read_exports
+from holdfast.sources.csv_exports import Dialect, IncompleteInputError, read_exports
 from holdfast.sources.deliveries import read_delivered_files
 from holdfast.sources.models import load_model, read_trees
 from holdfast.sources.outputs import Outputs
@@ -40,24 +42,33 @@ _SELF_CONTAINED_STREAMS = {
 _STREAMS = (*_SELF_CONTAINED_STREAMS, "country-risk", "risk-scores")
 
 
+def _dialect(args: Arguments) -> Dialect:
+    return Dialect(args.null_word, args.time_layout)
+
+
 def _tables(spark: SparkSession, args: Arguments, *cohorts: str) -> SourceTables:
     if args.format == "csv":
-        return read_exports(spark, args.input, cohorts)
+        return read_exports(spark, args.input, cohorts, _dialect(args), Outputs(args.output))
     return SourceTables.read(spark, args.input).cohort(*cohorts)
 
 
 def _budget(args: Arguments) -> Budget:
-    return Budget(args.trials, args.max_trees, args.parallel_fits)
+    limits = args.trials, args.max_trees, args.parallel_fits, args.max_fit_rows
+    return Budget(*limits, args.max_split_gain)
+
+
+def _month(text: str) -> date:
+    return datetime.strptime(text, "%Y-%m").date()
 
 
 def run(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Train on a folder of CSV exports and write the retention report for its test users."""
-    run_retention(spark, args.input, settings, args.output, _budget(args))
+    run_retention(spark, args.input, settings, args.output, _budget(args), _dialect(args))
 
 
 def features(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Store the feature table of a folder of CSV exports."""
-    ingest.exports_to_features(spark, args.input, settings.tiers, args.output)
+    ingest.exports_to_features(spark, args.input, settings.tiers, args.output, _dialect(args))
 
 
 def train(spark: SparkSession, settings: Settings, args: Arguments) -> None:
@@ -68,9 +79,19 @@ def train(spark: SparkSession, settings: Settings, args: Arguments) -> None:
 
 def predict(spark: SparkSession, settings: Settings, args: Arguments) -> None:
     """Write the retention report and the status file for the test cohort with a saved model."""
-    model = load_model(spark, args.model)
-    users = profiled_feature_table(_tables(spark, args, TEST), settings.tiers)
-    scoring.export_predictions(users, model, settings, args.output)
+    if args.format == "csv":
+        report_with_saved_model(
+            spark, args.model, args.input, settings, args.output, _dialect(args)
+        )
+    else:
+        users = scoring.recommended_users(_tables(spark, args, TEST), settings)
+        scoring.export_predictions(users, load_model(spark, args.model), settings, args.output)
+
+
+def campaign(spark: SparkSession, settings: Settings, args: Arguments) -> None:
+    """Add one month's risks and first-time discount offers to the ledger in the output folder."""
+    model, tables = load_model(spark, args.model), SourceTables.read(spark, args.input)
+    OfferLedger(spark, args.output).run_month(args.month, tables, model, settings.tiers)
 
 
 def report(spark: SparkSession, settings: Settings, args: Arguments) -> None:
@@ -103,8 +124,11 @@ def delivery_features(spark: SparkSession, settings: Settings, args: Arguments)
 
 
 def query(spark: SparkSession, settings: Settings, args: Arguments) -> None:
-    """Store the result of a ready-made query over a folder of Parquet tables."""
-    Outputs(args.output).parquet(args.name, all_queries()[args.name](spark, args.input))
+    """Store the result of a ready-made query over a folder of Parquet tables and settings."""
+    function = all_queries()[args.name]
+    trains = "budget" in inspect.signature(function).parameters
+    options = {"budget": _budget(args)} if trains else {}
+    Outputs(args.output).parquet(args.name, function(spark, args.input, **options))
 
 
 def _stream_job(spark: SparkSession, settings: Settings, args: Arguments) -> StreamJob:
@@ -132,18 +156,25 @@ def _parser() -> argparse.ArgumentParser:
         "--settings": {"help": "a folder of settings tables that replace the defaults"},
         "--master": {"help": "the Spark master, unless spark-submit sets it"},
     }
-    source = {"--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "of the input"}}
+    dialect = {
+        "--null-word": {"action": "append", "default": [], "help": "a further word for 'missing'"},
+        "--time-layout": {"action": "append", "default": [], "help": "such as 'yyyy-MM-dd HH:mm'"},
+    }
+    source = {"--format": {"choices": ("csv", "parquet"), "default": "csv"}, **dialect}
     model = {"--model": {"required": True, "help": "the folder that holds tree_nodes.parquet"}}
     budget = {
         "--trials": {"type": int, "default": FULL_BUDGET.trials, "help": "0 skips the search"},
         "--max-trees": {"type": int, "default": FULL_BUDGET.max_trees, "help": "per model"},
-        "--parallel-fits": {"type": int, "default": FULL_BUDGET.parallel_fits},
+        "--parallel-fits": {"type": int, "help": "by default as many as fill the cluster"},
+        "--max-fit-rows": {"type": int, "default": FULL_BUDGET.max_fit_rows, "help": "per model"},
+        "--max-split-gain": {"type": float, "default": 0.0, "help": "search this penalty too"},
     }
     commands = {
-        run: budget,
-        features: {},
+        run: dialect | budget,
+        features: dialect,
         train: source | budget,
         predict: source | model,
+        campaign: {**model, "--month": {"type": _month, "required": True, "help": "as YYYY-MM"}},
         report: source | model,
         resume: source | model,
         update_features: {
@@ -152,7 +183,11 @@ def _parser() -> argparse.ArgumentParser:
         },
         load_deliveries: {},
         delivery_features: {},
-        query: {"--name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME"}},
+        query: {
+            "--name": {"required": True, "choices": sorted(all_queries()), "metavar": "NAME"},
+            "--settings": None,
+            **budget,
+        },
         stream: {
             "--job": {"required": True, "choices": _STREAMS},
             "--every": {"help": "such as '1 minute'; by default the job stops once caught up"},
@@ -163,9 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     for command, options in commands.items():
         name, about = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=about, description=about)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, settings=None)
         for flag, details in (common | options).items():
-            subparser.add_argument(flag, **details)
+            if details:
+                subparser.add_argument(flag, **details)
     return parser
 
 

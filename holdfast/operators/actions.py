@@ -120,12 +120,18 @@ def uplift_text(wordings: Mapping[str, str]) -> Column:
 
 def with_recommendations(profiles: DataFrame, picks: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``model_1`` and ``model_2``: untried models for the user's goal, role, or for anybody."""
-    nothing = constant([], "array<string>")
-    candidates = F.concat(
-        F.coalesce(lookup(_under("goal.", picks), "first_feature", "array<string>"), nothing),
-        F.coalesce(lookup(_under("role.", picks), "role", "array<string>"), nothing),
+    return with_untried_models(
+        profiles,
+        lookup(_under("goal.", picks), "first_feature", "array<string>"),
+        lookup(_under("role.", picks), "role", "array<string>"),
         constant(list(picks.get("fallback", ())), "array<string>"),
     )
+
+
+def with_untried_models(profiles: DataFrame, *lists: Column) -> DataFrame:
+    """Add the first two models of these lists, which may be null, that a user has not used."""
+    nothing = constant([], "array<string>")
+    candidates = F.concat(*(F.coalesce(models, nothing) for models in lists))
     return (
         profiles.withColumn("_untried", F.array_except(candidates, "used_models"))
         .selectExpr("*", "get(_untried, 0) AS model_1", "get(_untried, 1) AS model_2")

@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.trees import LEAF, ROOT, Ensemble, Node, Tree
 from holdfast.functions.vectors import feature_array
 from holdfast.operators.sampling import SEED
-from holdfast.sources.scratch import checkpoint_folder, scratch_folder
+from holdfast.sources.scratch import checkpointed, scratch_folder
 from holdfast.sources.small import collect_small
 
 # A row adds at most a quarter to the curvature of the logistic loss, which is what
@@ -38,6 +38,7 @@ class BoostingParams:
         row_share: The share of the rows that each tree sees.
         feature_share: The share of the features that each split chooses from.
         min_child_weight: The least loss curvature in a child; about a quarter of its rows.
+        min_split_gain: The least drop in the variance of the residuals that is worth a split.
     """
 
     trees: int
@@ -46,40 +47,31 @@ class BoostingParams:
     row_share: float
     feature_share: float
     min_child_weight: int
+    min_split_gain: float = 0.0
+
+
+def _vector(values: Column, order: Sequence[str]) -> Column:
+    width = {"ml_attr": {"num_attrs": len(order)}}
+    return array_to_vector(values).alias("features", metadata=width)
+
+
+def fit_partitions(row_count: int) -> int:
+    """The tasks of a fit on so many rows. Boosting runs many short jobs, so small sets get few."""
+    return math.ceil(max(math.sqrt(row_count) / 150, row_count / _MAX_ROWS_PER_PARTITION, 1))
 
 
 def pin_examples(examples: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
-    """Replace the feature columns by model vectors, in a layout that depends on the data alone.
+    """Replace the id and the features by a vector, in a layout that depends on the data alone.
 
     MLlib samples rows per partition, so a fit is repeatable only if every partition holds the same
     rows in the same order. The layout is checkpointed; it survives the loss of an executor, and
     all fits on it share one preparation.
-
-    Args:
-        row_count: About how many examples there are. Boosting runs many short jobs, so small sets
-            get few partitions.
     """
-    partitions = math.ceil(max(math.sqrt(row_count) / 50, row_count / _MAX_ROWS_PER_PARTITION, 1))
     snapped = F.transform(feature_array(order), lambda it: F.rint(it * _FIT_GRID) / _FIT_GRID)
-    width = {"ml_attr": {"num_attrs": len(order)}}
-    checkpoint_folder(examples.sparkSession)
-    return (
-        examples.repartition(partitions, "user_id")
-        .sortWithinPartitions("user_id", "stage")
-        .select(
-            *(column for column in examples.columns if column not in order),
-            array_to_vector(feature_array(order)).alias("features", metadata=width),
-            array_to_vector(snapped).alias("fit_features", metadata=width),
-        )
-        .checkpoint()
-    )
-
-
-def unpin_examples(examples: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Pinned examples with their features as columns again."""
-    columns = (f"features[{place}] AS {name}" for place, name in enumerate(order))
-    unpacked = examples.withColumn("features", vector_to_array("features"))
-    return unpacked.selectExpr("*", *columns).drop("features", "fit_features")
+    others = (column for column in examples.columns if column not in ("user_id", *order))
+    dealt = examples.repartition(fit_partitions(row_count), "user_id")
+    ordered = dealt.sortWithinPartitions("user_id")
+    return checkpointed(ordered.select(*others, _vector(snapped, order)))
 
 
 def _renumbered(saved: Mapping[int, Row], scale: float, order: Sequence[str]) -> Tree:
@@ -106,22 +98,26 @@ class Booster:
 
     model: GBTClassificationModel | None
     params: BoostingParams
+    order: Sequence[str]
+
+    def _with_vector(self, examples: DataFrame) -> DataFrame:
+        return examples.select("*", _vector(feature_array(self.order), self.order))
 
     def with_score(self, examples: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of label 1, to pinned examples."""
+        """Add ``score``, the probability of label 1, to rows with features."""
         if self.model is None:
             return examples.withColumn("score", F.lit(0.5))
         score = vector_to_array("probability")[1].alias("score")
-        return self.model.transform(examples).select(*examples.columns, score)
+        return self.model.transform(self._with_vector(examples)).select(*examples.columns, score)
 
     def losses(self, examples: DataFrame) -> list[float]:
         """The weighted mean log loss of no tree, of the first, of the first two, and so on."""
         if self.model is None:
             return [math.log(2)] * (self.params.trees + 1)
-        staged = self.model.evaluateEachIteration(examples)
+        staged = self.model.evaluateEachIteration(self._with_vector(examples))
         return [math.log(2), *(loss / _LOG_ODDS_PER_SCORE for loss in staged)]
 
-    def ensemble(self, spark: SparkSession, order: Sequence[str]) -> Ensemble:
+    def ensemble(self, spark: SparkSession) -> Ensemble:
         """The fitted trees in the library's own form, with training weight as cover.
 
         Node weights are available only in MLlib's saved form, so the model is saved and read back.
@@ -135,19 +131,17 @@ class Booster:
             saved[row.treeID][row.nodeData.id] = row.nodeData
         return Ensemble(
             [
-                _renumbered(saved[tree_no], _LOG_ODDS_PER_SCORE * weight, order)
+                _renumbered(saved[tree_no], _LOG_ODDS_PER_SCORE * weight, self.order)
                 for tree_no, weight in enumerate(self.model.treeWeights)
             ]
         )
 
 
-def fit_booster(examples: DataFrame, params: BoostingParams, seed: int = SEED) -> Booster:
-    """Fit boosted trees with logistic loss to the ``label`` and ``weight`` of pinned examples."""
-    lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
-    if lowest == highest:
-        return Booster(None, params)
+def fit_booster(
+    examples: DataFrame, order: Sequence[str], params: BoostingParams, seed: int = SEED
+) -> Booster:
+    """Fit boosted trees with logistic loss to pinned examples of both labels, by ``weight``."""
     classifier = GBTClassifier(
-        featuresCol="fit_features",
         weightCol="weight",
         maxIter=params.trees,
         maxDepth=params.max_depth,
@@ -155,6 +149,7 @@ def fit_booster(examples: DataFrame, params: BoostingParams, seed: int = SEED) -
         subsamplingRate=params.row_share,
         featureSubsetStrategy=str(float(params.feature_share)),
         minInstancesPerNode=_ROWS_PER_CHILD_WEIGHT * params.min_child_weight,
+        minInfoGain=params.min_split_gain,
         seed=seed,
     )
-    return Booster(classifier.fit(examples).setFeaturesCol("features"), params)
+    return Booster(classifier.fit(examples), params, order)

@@ -1,6 +1,6 @@
 """Planning the retention campaign: whom to call first, what it costs, and what it will cause."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,19 +81,14 @@ def reason_frequency(reasoned: DataFrame) -> DataFrame:
     )
 
 
-def recommendation_demand(classified: DataFrame, picks: Mapping[str, Sequence[str]]) -> DataFrame:
+def recommendation_demand(recommended: DataFrame, recommendable: Sequence[str]) -> DataFrame:
     """For each recommendable model: the voluntary churners sent to it, and its present users."""
     mentions = "posexplode(concat(array(model_1, model_2), used_models)) AS (slot, model_id)"
-    counted = (
-        actions.with_recommendations(classified, picks)
-        .selectExpr("churn_type", mentions)
-        .groupBy("model_id")
-        .agg(*_DEMAND.of_rows())
-    )
-    recommendable = sorted({model for models in picks.values() for model in models})
+    mentioned = recommended.selectExpr("churn_type", mentions)
+    counted = mentioned.groupBy("model_id").agg(*_DEMAND.of_rows())
     growth = "try_divide(first_picks + second_picks, current_users) AS audience_growth"
     return (
-        small_table(classified.sparkSession, zip(recommendable), "model_id string")
+        small_table(recommended.sparkSession, zip(recommendable), "model_id string")
         .join(counted, "model_id", "left")
         .fillna(0)
         .selectExpr("*", growth)

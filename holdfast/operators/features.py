@@ -1,12 +1,15 @@
 """The feature table: one zero-filled row of 54 features per user."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators import payments, purchases, signup, usage
+from holdfast.operators.joins import KeyFilter
 from holdfast.operators.population import population
+from holdfast.operators.usage import Models
 from holdfast.schema import COHORT, FEATURES, TEST, Scope, by_user
 from holdfast.session import run_together
 from holdfast.sources.settings import Tiers
@@ -56,25 +59,37 @@ def account_blocks(tables: SourceTables, tiers: Tiers) -> list[DataFrame]:
     return run_together(attempts.sparkSession, builders)
 
 
-def feature_table(tables: SourceTables, tiers: Tiers, keep: Sequence[str] = ()) -> DataFrame:
+def feature_table(
+    tables: SourceTables, tiers: Tiers, keep: Sequence[str] = (), models: Models = None
+) -> DataFrame:
     """The user key, ``churn_status`` and all features of every train and test user."""
     scope, generations = tables.scope, tables.generations
     builders = [
         lambda: account_blocks(tables, tiers),
-        lambda: usage.usage_features(generations, scope),
+        lambda: usage.usage_features(generations, scope, models),
         lambda: population(tables.user_roster, generations, tables.subscriptions, scope),
     ]
     blocks, usage_block, users = run_together(generations.sparkSession, builders)
     return assemble(users, [*blocks, usage_block], scope, keep)
 
 
-def profiled_feature_table(tables: SourceTables, tiers: Tiers) -> DataFrame:
+def features_of(users: DataFrame, tables: SourceTables, tiers: Tiers) -> DataFrame:
+    """The features of just these user keys. Payments are read whole, to rate the countries."""
+    only = KeyFilter(users).keep
+    theirs = replace(tables.map_user_tables(only), generations=only(tables.generations))
+    usage_block = usage.usage_features(theirs.generations, tables.scope)
+    return assemble(users, [*account_blocks(theirs, tiers), usage_block], tables.scope)
+
+
+def profiled_feature_table(tables: SourceTables, tiers: Tiers, models: Models = None) -> DataFrame:
     """The feature table with each test user's profile, still from one pass over the usage log."""
-    users = feature_table(tables, tiers, keep=["used_models"])
+    users = feature_table(tables, tiers, ["used_models"], models)
     return signup.with_profile(users, tables.quiz_answers.where(f"cohort = '{TEST}'"))
 
 
-def profiles(users: DataFrame, generations: DataFrame, quiz_answers: DataFrame) -> DataFrame:
+def profiles(
+    users: DataFrame, generations: DataFrame, quiz_answers: DataFrame, models: Models = None
+) -> DataFrame:
     """The given users with their usage features and profile, for jobs that need nothing else."""
-    described = assemble(users, [usage.usage_features(generations)], keep=["used_models"])
-    return signup.with_profile(described, quiz_answers)
+    block = usage.usage_features(generations, models=models)
+    return signup.with_profile(assemble(users, [block], keep=["used_models"]), quiz_answers)

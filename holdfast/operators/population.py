@@ -4,6 +4,8 @@ Train users are those of the user list. Test users are those of the list too if
 otherwise everybody seen in usage or subscriptions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from holdfast.functions.totals import named
@@ -88,7 +90,7 @@ def train_users(roster: DataFrame) -> DataFrame:
     return first_rows(roster.where(f"cohort = '{TRAIN}'"), ["churn_status"])
 
 
-def observed_classes(users: DataFrame) -> DataFrame:
+def observed_classes(users: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each user's ``cohort`` and ``churn_class``: their status, or ``unlabelled`` if it is none."""
     churn_class = "if(churned IS NULL, 'unlabelled', churn_status) AS churn_class"
-    return with_labels(users).selectExpr("cohort", churn_class)
+    return with_labels(users).selectExpr("cohort", churn_class, *keep)

@@ -1,5 +1,7 @@
 """What the usage log says about each user: volume, outcomes, credits, variety and timing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from holdfast.schema import COHORT, Scope, by_user, user_key
 # Picture grade by requested resolution; any other resolution has grade 0.
 RESOLUTION_RANKS = {"480": 1, "480p": 1, "720": 2, "720p": 2, "768": 2, "1080": 3, "1080p": 3}
 
+# The models to list in a user's ``used_models``, which bounds its length; None lists them all.
+Models = Sequence[str] | None
+
 ONBOARDING_DAYS = 14
 MIN_REQUESTS_FOR_TREND = 6
 BLOCKED_REQUEST_WEIGHT = 1.5
@@ -87,25 +92,29 @@ def model_totals(usage: DataFrame, scope: Scope = COHORT) -> DataFrame:
     )
 
 
-def usage_block(totals: DataFrame, scope: Scope = COHORT) -> DataFrame:
+def usage_block(totals: DataFrame, scope: Scope = COHORT, models: Models = None) -> DataFrame:
     """Merge ``model_totals`` into one row per user.
 
     Beside the ``USAGE_COLUMNS`` it has ``requests``, ``first_gen_at`` and ``used_models``. Spark
     computes only those that are selected later.
     """
-    variety = {
-        "unique_models": "count(generation_type)",
-        "used_models": "sort_array(collect_list(generation_type))",
-    }
-    per_user = totals.groupBy(*by_user(scope)).agg(*USAGE_TOTALS.merged(), *named(variety))
+    model = F.col("generation_type")
+    listed = model if models is None else F.when(model.isin(*models), model)
+    per_user = totals.groupBy(*by_user(scope)).agg(
+        *USAGE_TOTALS.merged(),
+        F.count(model).alias("unique_models"),
+        F.sort_array(F.collect_list(listed)).alias("used_models"),
+    )
     return per_user.select(
         *user_key(scope), *named(USAGE_COLUMNS), "requests", "first_gen_at", "used_models"
     )
 
 
-def usage_features(generations: DataFrame, scope: Scope = COHORT) -> DataFrame:
+def usage_features(
+    generations: DataFrame, scope: Scope = COHORT, models: Models = None
+) -> DataFrame:
     """``usage_block`` straight from the raw usage log."""
-    return usage_block(model_totals(clean_usage(generations, scope), scope), scope)
+    return usage_block(model_totals(clean_usage(generations, scope), scope), scope, models)
 
 
 def days_to_first_generation() -> Column:

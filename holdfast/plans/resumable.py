@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from holdfast.functions.totals import named
 from holdfast.functions.trees import Ensemble
 from holdfast.operators import explain, features, report
+from holdfast.operators.picks import Recommender
 from holdfast.operators.scoring import training_constants
 from holdfast.plans.scoring import ScoredUsers, class_rows, with_reasons
 from holdfast.schema import CHURN_STAGE, STAYING, TEST, user_key
@@ -77,7 +78,7 @@ class ResumableRun:
             "features": lambda: features.feature_table(tables, settings.tiers),
             "classes": lambda: self._classes(ensembles),
             "reasons": lambda: self._reasons(ensembles[CHURN_STAGE], settings),
-            "report": lambda: self._report(tables.cohort(TEST), settings),
+            "report": lambda: self._report(tables, settings),
         }
         for stage in pending:
             rows = builders[stage]()
@@ -97,13 +98,15 @@ class ResumableRun:
         return explain.reason_rows(with_reasons(self._test_features(), churn_trees, settings))
 
     def _report(self, tables: SourceTables, settings: Settings) -> DataFrame:
-        users = self._test_features()
+        users, test = self._test_features(), tables.cohort(TEST)
+        recommender = Recommender(settings.model_picks, tables)
         profiles = features.profiles(
-            users.select(*user_key()), tables.generations, tables.quiz_answers
+            users.select(*user_key()), test.generations, test.quiz_answers, recommender.models
         ).select("user_id", *features.PROFILE_COLUMNS)
         described = (
             users.join(self.read("classes").hint("merge"), "user_id")
             .join(profiles.hint("merge"), "user_id")
+            .transform(recommender.recommend)
             .transform(explain.attach_reason_rows, self.read("reasons"))
         )
         ceiling = training_constants(self.read("features")).first().purchase_ceiling

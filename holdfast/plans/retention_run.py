@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import explain, metrics
-from holdfast.operators.features import profiled_feature_table
 from holdfast.operators.population import observed_classes
 from holdfast.plans import scoring, training
 from holdfast.plans.tuning import FULL_BUDGET, Budget
 from holdfast.schema import CHURN_STAGE, COHORTS, TEST
 from holdfast.session import run_together
-from holdfast.sources.csv_exports import read_exports
+from holdfast.sources.csv_exports import Dialect, read_exports
+from holdfast.sources.models import load_model
 from holdfast.sources.outputs import Outputs
 from holdfast.sources.scratch import materialize
 from holdfast.sources.settings import Settings
@@ -33,19 +33,21 @@ def run_retention(
     settings: Settings,
     output_folder: str,
     budget: Budget = FULL_BUDGET,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Train both models on the folder's train exports, and decide about its test users.
 
     Writes five CSV results: the report (``predictions``), the status file (``churn_status``), the
     input's ``class_counts``, the ``holdout_metrics`` and the holdout's ``attribution_summary``.
-    Cohort sizes, the best parameters and the thresholds go to the log. Returns the written report.
+    Malformed input goes to ``rejected_records``, and cohort sizes, the best parameters and the
+    thresholds go to the log. Returns the written report.
 
     Raises:
         IncompleteInputError: Before any work, if a role or a column is missing.
     """
     outputs = Outputs(output_folder)
-    tables = read_exports(spark, input_folder)
-    users = materialize(profiled_feature_table(tables, settings.tiers), "features")
+    tables = read_exports(spark, input_folder, dialect=dialect, outputs=outputs)
+    users = materialize(scoring.recommended_users(tables, settings), "features")
     trained = training.train(users, settings.feature_order, budget)
     model = trained.model()
     holdout = explain.with_contributions(
@@ -62,3 +64,24 @@ def run_retention(
         lambda: _report_cohorts(users, outputs),
     ]
     return run_together(spark, writes)[0]
+
+
+def report_with_saved_model(
+    spark: SparkSession,
+    model_folder: str,
+    input_folder: str,
+    settings: Settings,
+    output_folder: str,
+    dialect: Dialect = Dialect(),
+) -> DataFrame:
+    """Write the report and the status file for a folder's test exports, and return the report.
+
+    Nothing is fitted and no train export is needed.
+
+    Raises:
+        IncompleteInputError: Before anything is written, if a role or a column is missing.
+    """
+    model = load_model(spark, model_folder)
+    tables = read_exports(spark, input_folder, [TEST], dialect, Outputs(output_folder))
+    users = scoring.recommended_users(tables, settings)
+    return scoring.export_predictions(users, model, settings, output_folder)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.trees import Ensemble
 from holdfast.operators import explain, report, scoring
 from holdfast.operators.features import feature_table, profiled_feature_table
+from holdfast.operators.picks import Recommender
 from holdfast.operators.population import labelled
-from holdfast.schema import CHURN_STAGE, STAYING, TEST, user_key
+from holdfast.schema import CHURN_STAGE, STAYING, TEST, TRAIN, user_key
 from holdfast.session import run_together
-from holdfast.sources.models import ChurnModel
+from holdfast.sources.models import Calibration, ChurnModel
 from holdfast.sources.outputs import Outputs
 from holdfast.sources.scratch import materialize
 from holdfast.sources.settings import Settings
@@ -89,12 +90,32 @@ class ScoredUsers:
         searches = [lambda: self.holdout_threshold, lambda: self.cohort_threshold]
         return scoring.stricter(*run_together(self.rows.sparkSession, searches))
 
+    @property
+    def calibration(self) -> Calibration:
+        """What a later run needs to know about the train cohort to score with the same trees."""
+        prior, ceiling = self.constants.churn_prior, self.constants.purchase_ceiling
+        return Calibration(prior, ceiling, self.holdout_threshold)
+
     @property
     def classified(self) -> DataFrame:
         """The test users with their ``churn_type``."""
         return scoring.classify(self.test, self.threshold)
 
 
+def calibrated_model(
+    tables: SourceTables, ensembles: Mapping[str, Ensemble], settings: Settings
+) -> ChurnModel:
+    """Trees from elsewhere as a model that can be saved, with the train cohort's constants."""
+    scored = ScoredUsers.of(feature_table(tables.cohort(TRAIN), settings.tiers), ensembles, keep=())
+    return ChurnModel(ensembles, settings.feature_order, scored.calibration)
+
+
+def recommended_users(tables: SourceTables, settings: Settings) -> DataFrame:
+    """The feature table with each test user's profile and recommendations."""
+    recommender = Recommender(settings.model_picks, tables)
+    return recommender.recommend(profiled_feature_table(tables, settings.tiers, recommender.models))
+
+
 def class_rows(classified: DataFrame) -> DataFrame:
     """Each user's risk and type. The type probability means something for flagged users only."""
     invol_prob = f"if(churn_type = '{STAYING}', NULL, invol_prob) AS invol_prob"
@@ -147,7 +168,7 @@ def publish_report(
     purchase_ceiling: int,
     outputs: Outputs,
 ) -> DataFrame:
-    """Write the nine-column report CSV for classified users with features and a profile."""
+    """Write the nine-column report CSV for classified ``recommended_users``."""
     reasoned = with_reasons(classified, churn_trees, settings)
     return outputs.csv(REPORT, report.retention_report(reasoned, settings, purchase_ceiling))
 
@@ -164,7 +185,7 @@ def export_report(
     tables: SourceTables, ensembles: Mapping[str, Ensemble], settings: Settings, output_folder: str
 ) -> DataFrame:
     """From raw tables and stored trees to the written retention report."""
-    scored = ScoredUsers.of(profiled_feature_table(tables, settings.tiers), ensembles)
+    scored = ScoredUsers.of(recommended_users(tables, settings), ensembles)
     return publish_report(
         scored.classified,
         ensembles[CHURN_STAGE],
@@ -177,7 +198,7 @@ def export_report(
 def export_predictions(
     users: DataFrame, model: ChurnModel, settings: Settings, output_folder: str
 ) -> DataFrame:
-    """Write the report and the status file for users with features and a profile."""
+    """Write the report and the status file for ``recommended_users``."""
     outputs = Outputs(output_folder)
     classified = predict(users, model)
     ceiling = model.calibration.purchase_ceiling

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.totals import named
 from holdfast.functions.trees import Ensemble
-from holdfast.operators import boosting, explain, metrics, scoring
-from holdfast.operators.boosting import Booster
+from holdfast.operators import explain, metrics, scoring
+from holdfast.operators.boosting import Booster, BoostingParams
 from holdfast.operators.features import feature_table
 from holdfast.plans import tuning
 from holdfast.plans.tuning import FULL_BUDGET, Budget, TrainingSet
@@ -48,7 +48,7 @@ class Trained:
     def model(self) -> ChurnModel:
         """The model in the form that can be saved, applied and explained."""
         spark, order = self.training.spark, self.training.order
-        exports = (partial(self.boosters[stage].ensemble, spark, order) for stage in STAGES)
+        exports = (partial(self.boosters[stage].ensemble, spark) for stage in STAGES)
         ensembles = dict(zip(STAGES, run_together(spark, exports), strict=True))
         return ChurnModel(ensembles, order, self.calibration)
 
@@ -90,7 +90,7 @@ def train_features(tables: SourceTables, settings: Settings) -> DataFrame:
 
 def train(features: DataFrame, order: Sequence[str], budget: Budget = FULL_BUDGET) -> Trained:
     """Search and refit the churn model while the type model is fitted on the churned users."""
-    training = TrainingSet.of(features, order)
+    training = TrainingSet.of(features, order, max_fit_rows=budget.max_fit_rows)
     log.info("train cohort: %s", training.constants.asDict())
 
     def fit_churn() -> Booster:
@@ -128,12 +128,16 @@ def train_and_save(
 
 def holdout_features(training: TrainingSet) -> DataFrame:
     """The user key and features of the churn stage's holdout."""
-    holdout = boosting.unpin_examples(training.part(CHURN_STAGE, "holdout"), training.order)
+    holdout = training.part(CHURN_STAGE, "holdout")
     return holdout.selectExpr(f"'{TRAIN}' AS cohort", "user_id", *training.order)
 
 
 def fit_and_explain(
-    features: DataFrame, order: Sequence[str], params: boosting.BoostingParams, output_folder: str
+    features: DataFrame,
+    order: Sequence[str],
+    params: BoostingParams,
+    output_folder: str,
+    max_fit_rows: int = FULL_BUDGET.max_fit_rows,
 ) -> DataFrame:
     """Fit the churn model and attribute its score of every holdout and test user to the features.
 
@@ -141,8 +145,8 @@ def fit_and_explain(
     feature ranking as ``attribution_summary``.
     """
     spark, outputs = features.sparkSession, Outputs(output_folder)
-    training = TrainingSet.of(features, order, [CHURN_STAGE])
-    trees = training.fit(CHURN_STAGE, params).ensemble(spark, order)
+    training = TrainingSet.of(features, order, [CHURN_STAGE], max_fit_rows=max_fit_rows)
+    trees = training.fit(CHURN_STAGE, params).ensemble(spark)
     ensembles = {CHURN_STAGE: trees, TYPE_STAGE: Ensemble([])}
 
     test_users = features.where(f"cohort = '{TEST}'").selectExpr(*user_key(), *order)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import campaign, explain, sampling
+from holdfast.operators.features import features_of
 from holdfast.operators.population import labelled, train_users
 from holdfast.plans.scoring import with_reasons
 from holdfast.queries.warehouse import Warehouse
-from holdfast.schema import CHURN_STAGE, TEST, TRAIN
+from holdfast.schema import CHURN_STAGE, TEST, TRAIN, user_key
 from holdfast.sources.roles import ROSTER
+from holdfast.sources.scratch import materialize
 
 
 def _explained(data: Warehouse, users: DataFrame) -> DataFrame:
@@ -42,8 +44,10 @@ def sampled_attribution_summary(
 ) -> DataFrame:
     """Feature importance from a random sample of users, when explaining all costs too much."""
     data = Warehouse(spark, folder, TRAIN)
-    labelled_users = labelled(train_users(data.table(ROSTER))).count()
-    explained = _explained(data, sampling.draw_users(labelled(data.features()), size, seed))
+    ids = materialize(labelled(train_users(data.table(ROSTER))).select(*user_key()), "labelled")
+    labelled_users = ids.count()
+    drawn = materialize(sampling.draw_users(ids, size, seed), "sample")
+    explained = _explained(data, features_of(drawn, data.tables, data.settings.tiers))
     return (
         explain.per_feature(explained, data.settings.feature_order)
         .groupBy("feature")

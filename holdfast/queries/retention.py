@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import actions, campaign, features, payments, purchases, signup, usage
-from holdfast.plans.scoring import ScoredUsers, export_report
+from holdfast.operators.picks import most_used_models, pick_lists
+from holdfast.plans.offers import OfferLedger, load_months
+from holdfast.plans.scoring import ScoredUsers, calibrated_model, export_report
 from holdfast.queries.features import training_constants
 from holdfast.queries.warehouse import Warehouse
 from holdfast.schema import TEST
+from holdfast.sources.outputs import Outputs
 from holdfast.sources.roles import ATTEMPTS, GENERATIONS, PURCHASES, SUBSCRIPTIONS
-from holdfast.sources.scratch import scratch_folder
+from holdfast.sources.scratch import materialize, scratch_folder
 
 
 def _with_discounts(data: Warehouse, *more_blocks: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def _with_discounts(data: Warehouse, *more_blocks: DataFrame) -> DataFrame:
 
 
 def _with_recommendations(data: Warehouse) -> DataFrame:
-    return actions.with_recommendations(data.profiles(), data.settings.model_picks)
+    return data.recommender.recommend(data.profiles(data.recommender.models))
 
 
 def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +97,27 @@ def campaign_summary(spark: SparkSession, folder: str) -> DataFrame:
 def recommendation_demand(spark: SparkSession, folder: str) -> DataFrame:
     """How many voluntary churners the campaign would send to each model, against its audience."""
     data = Warehouse(spark, folder)
-    users = features.profiled_feature_table(data.tables, data.settings.tiers)
-    scored = ScoredUsers.of(users, data.ensembles, features.PROFILE_COLUMNS)
-    return campaign.recommendation_demand(scored.classified, data.settings.model_picks)
+    recommender = data.recommender
+    users = features.profiled_feature_table(data.tables, data.settings.tiers, recommender.models)
+    classified = ScoredUsers.of(users, data.ensembles, features.PROFILE_COLUMNS).classified
+    return campaign.recommendation_demand(recommender.recommend(classified), recommender.models)
+
+
+def model_picks_from_usage(
+    spark: SparkSession, folder: str, settings_folder: str | None = None
+) -> DataFrame:
+    """The most used models overall, per goal and per role, also stored as ``model_picks``."""
+    tables = Warehouse(spark, folder).tables
+    ranked = materialize(most_used_models(tables.generations, tables.quiz_answers), "most-used")
+    settings = Outputs(settings_folder or scratch_folder(spark, "settings"))
+    settings.parquet("model_picks.parquet", pick_lists(ranked))
+    return ranked
+
+
+def discount_offer_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Each test user's risk in a monthly campaign that offers nobody the discount twice."""
+    data, ledger = Warehouse(spark, folder), OfferLedger(spark, scratch_folder(spark, "ledger"))
+    model = calibrated_model(data.tables, data.ensembles, data.settings)
+    for month in load_months(data.tables):
+        ledger.run_month(month, data.tables, model, data.settings.tiers)
+    return ledger.history()

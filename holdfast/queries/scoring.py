@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import metrics, report, scoring
+from holdfast.operators.calibration import calibrate
 from holdfast.operators.population import observed_classes, with_labels
 from holdfast.plans.scoring import class_rows, export_status
 from holdfast.queries.warehouse import Warehouse
@@ -17,6 +18,12 @@ def score_users(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(*user_key(), "churn_margin", "churn_prob", "invol_margin", "invol_prob")
 
 
+def calibrate_churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's churn score beside a probability that matches the observed churn."""
+    scored = Warehouse(spark, folder).scored()
+    return calibrate(scored.rows.select(*user_key(), "churn_prob"), scored.holdout)
+
+
 def decision_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The churn cut from exact score ranks, which flags about the training churn rate or fewer."""
     scored = Warehouse(spark, folder).scored()

@@ -1,4 +1,4 @@
-"""Queries that fit models. They run on the quick budget unless they are given another."""
+"""Queries that fit models. They do the full work unless they are given a smaller budget."""
 
 from dataclasses import replace
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.operators.boosting import BoostingParams
 from holdfast.operators.scoring import TYPE_CUT
 from holdfast.plans import scoring, training, tuning
-from holdfast.plans.tuning import CHURN_PARAMS, QUICK_BUDGET, TYPE_PARAMS, Budget, TrainingSet
+from holdfast.plans.tuning import CHURN_PARAMS, FULL_BUDGET, TYPE_PARAMS, Budget, TrainingSet
 from holdfast.queries.warehouse import Warehouse
 from holdfast.schema import CHURN_STAGE, TEST, TYPE_STAGE
 from holdfast.sources.models import load_model
@@ -19,8 +19,9 @@ def _features_and_order(spark: SparkSession, folder: str) -> tuple[DataFrame, li
     return training.train_features(data.tables, data.settings), data.settings.feature_order
 
 
-def _training_set(spark: SparkSession, folder: str, stage: str) -> TrainingSet:
-    return TrainingSet.of(*_features_and_order(spark, folder), stages=[stage])
+def _training_set(spark: SparkSession, folder: str, stage: str, budget: Budget) -> TrainingSet:
+    features, order = _features_and_order(spark, folder)
+    return TrainingSet.of(features, order, [stage], max_fit_rows=budget.max_fit_rows)
 
 
 def _fit_and_score(examples: TrainingSet, stage: str, params: BoostingParams) -> DataFrame:
@@ -30,21 +31,21 @@ def _fit_and_score(examples: TrainingSet, stage: str, params: BoostingParams) ->
 def fit_churn_classifier(
     spark: SparkSession,
     folder: str,
-    budget: Budget = QUICK_BUDGET,
+    budget: Budget = FULL_BUDGET,
     params: BoostingParams = CHURN_PARAMS,
 ) -> DataFrame:
     """Fit the class-weighted trees that predict who leaves, and score every labelled user."""
-    examples = _training_set(spark, folder, CHURN_STAGE)
+    examples = _training_set(spark, folder, CHURN_STAGE, budget)
     return _fit_and_score(examples, CHURN_STAGE, budget.limit(params)).selectExpr(
         "user_id", "label AS churned", "split", "weight", "score AS churn_prob"
     )
 
 
 def fit_type_classifier(
-    spark: SparkSession, folder: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, folder: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Fit the trees that tell involuntary from voluntary churn, and score everybody who left."""
-    examples = _training_set(spark, folder, TYPE_STAGE)
+    examples = _training_set(spark, folder, TYPE_STAGE, budget)
     return _fit_and_score(examples, TYPE_STAGE, budget.limit(TYPE_PARAMS)).selectExpr(
         "user_id",
         "label AS is_invol",
@@ -56,37 +57,40 @@ def fit_type_classifier(
 
 
 def tune_churn_classifier(
-    spark: SparkSession, folder: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, folder: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Search the churn model's settings for the best weighted F1 on the holdout."""
-    trials = tuning.search(_training_set(spark, folder, CHURN_STAGE), budget)
-    return tuning.trial_table(spark, trials)
+    trials = tuning.search(_training_set(spark, folder, CHURN_STAGE, budget), budget)
+    table = tuning.trial_table(spark, trials)
+    return table if budget.max_split_gain else table.drop("min_split_gain")
 
 
 def boosting_loss_curve(
-    spark: SparkSession, folder: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, folder: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """The churn model's fit and holdout loss tree by tree, to see how many are worth their cost."""
     params = replace(CHURN_PARAMS, trees=budget.max_trees)
-    return tuning.loss_curve(_training_set(spark, folder, CHURN_STAGE), params)
+    return tuning.loss_curve(_training_set(spark, folder, CHURN_STAGE, budget), params)
 
 
 def cross_validate_churn_classifier(
-    spark: SparkSession, folder: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, folder: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """An out-of-fold churn score for every labelled user, with each fold's ROC-AUC."""
-    return tuning.cross_validate(*_features_and_order(spark, folder), budget.limit(CHURN_PARAMS))
+    features, order = _features_and_order(spark, folder)
+    params = budget.limit(CHURN_PARAMS)
+    return tuning.cross_validate(features, order, params, max_fit_rows=budget.max_fit_rows)
 
 
 def train_and_evaluate(
-    spark: SparkSession, folder: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, folder: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Tune and fit the churn model, fit the type model, and report each on its holdout."""
     return training.train(*_features_and_order(spark, folder), budget).evaluate()
 
 
 def predict_with_saved_models(
-    spark: SparkSession, folder: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, folder: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Fit and save both untuned models, then classify the test cohort from the saved copy alone."""
     data, model_folder = Warehouse(spark, folder), scratch_folder(spark, "model")
@@ -104,7 +108,7 @@ def predict_with_saved_models(
 
 
 def explain_fitted_model(
-    spark: SparkSession, folder: str, budget: Budget = QUICK_BUDGET
+    spark: SparkSession, folder: str, budget: Budget = FULL_BUDGET
 ) -> DataFrame:
     """Attribute a freshly fitted churn model's scores of holdout and test users to features."""
     data = Warehouse(spark, folder)
@@ -113,4 +117,5 @@ def explain_fitted_model(
         data.settings.feature_order,
         budget.limit(CHURN_PARAMS),
         scratch_folder(spark, "explanations"),
+        budget.max_fit_rows,
     )

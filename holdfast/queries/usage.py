@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators import population, profiling, signup, usage
+from holdfast.operators import population, profiling, signup, survival, usage
 from holdfast.queries.warehouse import Warehouse
 from holdfast.schema import user_key
 from holdfast.sources.roles import GENERATIONS, ROSTER, SUBSCRIPTIONS
@@ -49,3 +49,10 @@ def model_friction(spark: SparkSession, folder: str) -> DataFrame:
     data = Warehouse(spark, folder)
     labelled = population.labelled(population.train_users(data.table(ROSTER)))
     return profiling.model_friction(data.usage(), labelled)
+
+
+def signup_retention_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Week by week, how many of each sign-up week's stayers and churners still generate."""
+    data = Warehouse(spark, folder)
+    starts = signup.subscription_starts(data.table(SUBSCRIPTIONS))
+    return survival.retention_curves(data.users(), starts, data.usage())

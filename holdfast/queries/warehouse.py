@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.trees import Ensemble
 from holdfast.operators import features, population, scoring, usage
+from holdfast.operators.picks import Recommender
+from holdfast.operators.usage import Models
 from holdfast.plans.scoring import ScoredUsers
 from holdfast.sources import roles
 from holdfast.sources.models import read_trees
@@ -47,6 +49,11 @@ class Warehouse:
         """The stored trees of both stages."""
         return read_trees(self.spark, self.folder)
 
+    @cached_property
+    def recommender(self) -> Recommender:
+        """Recommends from ``model_picks``, or without that table from the most used models."""
+        return Recommender(self.settings.model_picks, self.tables)
+
     def usage(self) -> DataFrame:
         """The typed usage log."""
         return usage.clean_usage(self.table(roles.GENERATIONS))
@@ -56,10 +63,10 @@ class Warehouse:
         sources = (roles.ROSTER, roles.GENERATIONS, roles.SUBSCRIPTIONS)
         return population.population(*map(self.table, sources))
 
-    def profiles(self) -> DataFrame:
+    def profiles(self, models: Models = None) -> DataFrame:
         """The users with their usage features and profile."""
         generations, quizzes = self.table(roles.GENERATIONS), self.table(roles.QUIZZES)
-        return features.profiles(self.users(), generations, quizzes)
+        return features.profiles(self.users(), generations, quizzes, models)
 
     def features(self) -> DataFrame:
         """The feature table."""

@@ -92,5 +92,10 @@ class Files:
         path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
-        system.deleteOnExit(location)
+        self.remove_at_exit(path)
         return path
+
+    def remove_at_exit(self, own_folder: str) -> None:
+        """Have a folder that this application has just made removed when the application ends."""
+        system, location = self._locate(own_folder)
+        system.deleteOnExit(location)

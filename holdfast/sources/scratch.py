@@ -38,3 +38,12 @@ def materialize(rows: DataFrame, purpose: str, partition_by: tuple[str, ...] = (
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Rows whose partitions and order stay as they are, stored until the application ends."""
+    checkpoint_folder(rows.sparkSession)
+    stored = rows.checkpoint()
+    own_folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    Files(rows.sparkSession).remove_at_exit(own_folder)
+    return stored

@@ -24,6 +24,7 @@ SETTINGS_SCHEMAS = {
     "model_picks": "pick_key string, models array<string>",
     "wordings": "wording_key string, wording string",
 }
+_RARELY_GIVEN = ("plan_tiers",)
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ class Settings:
             return collect_small(reader.parquet(path), table)
         if not files.exists(self.folder):
             raise FileNotFoundError(f"there is no settings folder {self.folder}")
-        log.info("%s has no %s; the defaults apply", self.folder, table)
+        level = logging.INFO if table in _RARELY_GIVEN else logging.WARNING
+        log.log(level, "%s has no %s.parquet; the defaults apply", self.folder, table)
         return None
 
     def _mapping(self, table: str, default: Mapping) -> dict:
@@ -98,9 +100,13 @@ class Settings:
         return [entry.feature for entry in self.catalog]
 
     @cached_property
-    def model_picks(self) -> dict[str, list[str]]:
-        """Generation models to recommend, best first, by ``goal.*``, ``role.*`` or ``fallback``."""
-        return self._mapping("model_picks", {})
+    def model_picks(self) -> dict[str, list[str]] | None:
+        """Generation models to recommend, best first, by ``goal.*``, ``role.*`` or ``fallback``.
+
+        Without the table this is None, and jobs derive such lists from their own usage log.
+        """
+        rows = self._rows("model_picks")
+        return None if rows is None else dict(rows)
 
     @cached_property
     def wordings(self) -> dict[str, str]:

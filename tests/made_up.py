@@ -13,6 +13,8 @@ from holdfast.sources import roles
 
 Tables = Mapping[str, Sequence[dict]]
 
+SETTINGS_AND_TREES = ("country_tiers", "feature_catalog", "model_picks", "wordings", "tree_nodes")
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -118,10 +120,12 @@ def as_arrow(role: roles.Role, rows: Sequence[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, schema)
 
 
-def write_warehouse(folder: Path, tables: Tables, settings_from: str) -> str:
+def write_warehouse(
+    folder: Path, tables: Tables, settings_from: str, copied: Sequence[str] = SETTINGS_AND_TREES
+) -> str:
     """Store source tables beside a copy of another folder's settings and trees."""
     for role in roles.ROLES:
         pq.write_table(as_arrow(role, tables[role.table]), folder / f"{role.table}.parquet")
-    for name in ("country_tiers", "feature_catalog", "model_picks", "wordings", "tree_nodes"):
+    for name in copied:
         shutil.copyfile(f"{settings_from}/{name}.parquet", folder / f"{name}.parquet")
     return str(folder)

@@ -125,3 +125,28 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
 def physical_plan(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def executed_steps(rows: DataFrame) -> list[tuple[str, dict[str, int]]]:
+    """Run a query and return the name and the metrics of each step of its final plan."""
+    rows.collect()
+    steps, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    as_java = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    while pending:
+        step = pending.pop()
+        name = step.nodeName()
+        steps.append((name, {key: it.value() for key, it in as_java(step.metrics()).items()}))
+        if name == "AdaptiveSparkPlan":
+            pending.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            pending.append(step.plan())
+        else:
+            pending.extend(as_java(step.children()))
+    return steps
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All bytes that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

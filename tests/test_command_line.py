@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast import cli
+from holdfast.operators.picks import most_used_models, pick_lists
 from holdfast.sources import defaults
+from holdfast.sources.csv_exports import read_exports
 from holdfast.sources.roles import ROLES
 from holdfast.streaming.quiz import FirstQuizStream
 from tests import plain_csv
@@ -35,7 +37,7 @@ def written(folder):
     return sorted(rows, key=lambda row: list(row.values()))
 
 
-def test_the_whole_run_and_the_same_in_two_steps(exports, tmp_path, caplog):
+def test_the_whole_run_and_the_same_in_two_steps(spark, exports, tmp_path, caplog):
     folder, features = exports
     with caplog.at_level(logging.INFO, "holdfast"):
         assert cli.main(["run", folder, f"{tmp_path}/run", *SMALL_BUDGET]) == 0
@@ -65,8 +67,15 @@ def test_the_whole_run_and_the_same_in_two_steps(exports, tmp_path, caplog):
     assert max(risks["not_churned"]) <= min(min(risks["vol_churn"]), min(risks["invol_churn"]))
 
     assert cli.main(["train", folder, f"{tmp_path}/model", *SMALL_BUDGET]) == 0
-    assert cli.main(["predict", folder, f"{tmp_path}/later", "--model", f"{tmp_path}/model"]) == 0
+    # Test exports alone would give other derived picks than both cohorts did.
+    tables = read_exports(spark, folder)
+    picks = pick_lists(most_used_models(tables.generations, tables.quiz_answers))
+    picks.write.parquet(f"{tmp_path}/settings/model_picks.parquet")
+    shutil.copytree(folder, tmp_path / "new", ignore=shutil.ignore_patterns("train_*"))
+    options = ["--model", f"{tmp_path}/model", "--settings", f"{tmp_path}/settings"]
+    assert cli.main(["predict", f"{tmp_path}/new", f"{tmp_path}/later", *options]) == 0
     assert written(tmp_path / "later/predictions") == report
+    assert any(re.search("image_|video_", row["recommended_action"]) for row in report)
 
 
 def test_incomplete_input_ends_with_a_message_and_status_two(spark, tmp_path, capsys):
@@ -80,6 +89,14 @@ def test_a_query_is_run_by_name(spark, small_folder, tmp_path):
     assert_same_rows(stored, expected("churn_labels", small_folder))
 
 
+def test_a_query_takes_a_budget_and_refuses_other_settings(spark, small_folder, tmp_path):
+    command = ["query", small_folder, str(tmp_path), "--name", "boosting_loss_curve"]
+    assert cli.main([*command, "--max-trees", "3"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/boosting_loss_curve").count() == 4
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--settings", small_folder])
+
+
 def test_a_stream_catches_up_with_a_table(spark, small_folder, tmp_path):
     (tmp_path / "quiz_answers.parquet").mkdir()
     shutil.copy(f"{small_folder}/quiz_answers.parquet", tmp_path / "quiz_answers.parquet")

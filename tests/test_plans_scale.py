@@ -5,13 +5,23 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import links, payments
-from holdfast.operators.joins import salted_join
+from holdfast.operators import joins, links, payments
+from holdfast.operators.joins import KeyFilter, salted_join
+from holdfast.plans.feature_store import FeatureStore
 from holdfast.operators.ranks import running_totals
 from holdfast.queries import deliveries, explanations, features, retention
-from holdfast.sources.roles import ATTEMPTS
+from holdfast.sources.roles import ATTEMPTS, PURCHASES
+from holdfast.sources.settings import Tiers
 from holdfast.sources.small import broadcast_if_small
-from tests.support import assert_same_rows, physical_plan, source_table
+from holdfast.sources.tables import SourceTables
+from holdfast.streaming.payments import PaymentLinkStream
+from tests.support import (
+    assert_same_rows,
+    executed_steps,
+    physical_plan,
+    shuffled_bytes,
+    source_table,
+)
 
 
 def test_only_a_table_that_proves_small_is_broadcast(spark):
@@ -86,3 +96,69 @@ def test_a_narrow_query_reads_only_its_cohort_and_columns(spark, small_folder):
 def test_each_user_is_explained_once(spark, small_folder, query):
     plan = physical_plan(query(spark, small_folder))
     assert plan.count("ArrowEvalPython") == plan.count("tree_contributions(") == 1
+
+
+def test_only_the_sample_is_explained(spark, medium_folder, many_partitions):
+    summary = explanations.sampled_attribution_summary(spark, medium_folder, size=100)
+    python = [metrics for name, metrics in executed_steps(summary) if name == "ArrowEvalPython"]
+    assert [metrics["pythonNumRowsReceived"] for metrics in python] == [100]
+    assert not re.search("rangepartitioning|SinglePartition", physical_plan(summary))
+
+
+def test_many_keys_pick_their_rows_before_the_shuffle(spark, no_auto_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    kept = KeyFilter(spark.range(0, 200_000, 100)).keep(spark.range(200_000))
+    shuffles = [metrics.get("shuffleRecordsWritten", 0) for _, metrics in executed_steps(kept)]
+    assert sorted(row.id for row in kept.collect()) == list(range(0, 200_000, 100))
+    assert 2_000 <= max(shuffles) < 2_500
+
+
+def one_row_each(spark, role, n_users):
+    """Made-up train users, each with a transaction of their own that only a purchase names."""
+    values = {
+        "cohort": "'train'",
+        "user_id": "NULL" if role is ATTEMPTS else "md5(string(id))",
+        "transaction_id": "md5(string(-id))",
+        "billing_address_country": "'US'",
+        "row_seq": "id",
+    }
+    fields = map(str.split, role.table_schema.split(", "))
+    columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in fields)
+    return spark.range(0, n_users, 1, 1).selectExpr(*columns)
+
+
+def feature_updates(spark, folder, n_users):
+    store = FeatureStore(spark, folder, Tiers())
+
+    def apply(number, end):
+        def table(role):
+            return one_row_each(spark, role, n_users if role.ordered else end)
+
+        store.apply(number, SourceTables.by_role(table))
+
+    return apply
+
+
+def link_batches(spark, folder, _):
+    job = PaymentLinkStream(spark, folder)
+
+    def apply(number, end):
+        attempts, purchases = (one_row_each(spark, it, end) for it in (ATTEMPTS, PURCHASES))
+        job.store(number, job.changes(attempts, purchases))
+
+    return apply
+
+
+@pytest.mark.parametrize("job", [feature_updates, link_batches])
+def test_the_shuffle_of_an_update_does_not_grow_with_the_history(
+    spark, tmp_path, no_auto_broadcast, monkeypatch, job
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    costs = []
+    for n_users in (1_000, 50_000):
+        apply = job(spark, f"{tmp_path}/{n_users}", n_users)
+        apply(0, n_users)
+        before = shuffled_bytes(spark)
+        apply(1, 1_000)
+        costs.append(shuffled_bytes(spark) - before)
+    assert 0 < costs[1] < 1.2 * costs[0]

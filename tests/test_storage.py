@@ -1,5 +1,6 @@
 """Batch tables, settings, scratch space and the guards on small tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from holdfast.schema import FEATURES
 from holdfast.sources import defaults, scratch
 from holdfast.sources.batch_table import BatchTable, latest_per_key
+from holdfast.sources.files import Files
 from holdfast.sources.settings import Settings, Tiers
 from holdfast.sources.small import collect_small, small_table
 from tests.support import keyed
@@ -69,6 +71,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert all(application_folder in path for path in stored.inputFiles())
 
 
+def test_a_checkpoint_is_listed_for_removal_at_exit(spark):
+    folder = Path(scratch.checkpoint_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    assert scratch.checkpointed(spark.range(3)).count() == 3
+    (made,) = set(folder.glob("rdd-*")) - before
+    system, location = Files(spark)._locate(f"file:{made}")
+    assert system.cancelDeleteOnExit(location)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
