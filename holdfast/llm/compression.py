@@ -20,6 +20,7 @@ SYMBOLS = b"#*$%&|<>"
 
 # White space, and the bytes that continue a UTF-8 character.
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_THREE_BYTE_STARTS = bytes(range(0xE0, 0xF0))
 
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -35,18 +36,21 @@ class CompressionRules:
     Attributes:
         bands: (bytes, lowest ratio, highest ratio) by ascending size, where a ratio is compressed
             over raw size. Limits are interpolated on a log scale, and constant beyond the ends.
+        dense_script_allowance: Added to the highest ratios in proportion to a text's share of
+            three-byte characters, such as Chinese ones, which compress less than letters do.
         max_bad_chunks: The share of a text's chunks that may lie outside their band.
         max_repeat_percent: The share of words that may lie in repeated three-word windows.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
         (128, 0.40, 1.10),
-        (256, 0.35, 0.92),
-        (1_024, 0.28, 0.76),
-        (4_096, 0.22, 0.70),
-        (16_384, 0.18, 0.66),
-        (65_536, 0.15, 0.64),
+        (256, 0.35, 0.90),
+        (1_024, 0.28, 0.70),
+        (4_096, 0.22, 0.59),
+        (16_384, 0.18, 0.55),
+        (65_536, 0.15, 0.53),
     )
+    dense_script_allowance: float = 0.15
     level: int = 3
     chunk_bytes: int = 1_024
     max_bad_chunks: float = 0.3
@@ -105,12 +109,16 @@ def duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _count_of(members: bytes, text: bytes) -> int:
+    return len(text) - len(text.translate(None, members))
+
+
 def _counts(texts: list[bytes]) -> list:
     words = Words(texts, fold_case=False)
     return [
         words.counts,
         [len(text.translate(None, _NOT_WORD_CHARACTERS)) for text in texts],
-        [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
+        [_count_of(SYMBOLS, text) for text in texts],
         [duplicate_lines(text) for text in texts],
         words.per_text(words.in_repeated_window(3)),
     ]
@@ -121,16 +129,22 @@ def _ratios(texts: list[bytes], rules: CompressionRules) -> list:
     size = rules.chunk_bytes
     lowest, highest = map(float, rules.limits(size))
 
-    def chunk_counts(text: bytes) -> tuple[int, int, int]:
+    def chunk_counts(text: bytes, allowance: float) -> tuple[int, int, int]:
         if len(text) < size:
             return 0, 0, 0
         # The last chunk ends with the text, so every byte is in a chunk of the full size.
         starts = [*range(0, len(text) - size, size), len(text) - size]
         ratios = [len(compress(text[start : start + size])) / size for start in starts]
-        return len(ratios), sum(r < lowest for r in ratios), sum(r > highest for r in ratios)
+        too_high = sum(ratio > highest + allowance for ratio in ratios)
+        return len(ratios), sum(ratio < lowest for ratio in ratios), too_high
 
+    sizes = np.maximum([len(text) for text in texts], 1)
+    dense_bytes = 3 * np.array([_count_of(_THREE_BYTE_STARTS, text) for text in texts])
+    allowances = rules.dense_script_allowance * dense_bytes / sizes
+    min_ratios, max_ratios = rules.limits(sizes)
     return [
         [len(compress(text)) / len(text) if text else 1.0 for text in texts],
-        *rules.limits(np.array([len(text) for text in texts])),
-        *zip(*map(chunk_counts, texts)),
+        min_ratios,
+        max_ratios + allowances,
+        *zip(*map(chunk_counts, texts, allowances.tolist())),
     ]

@@ -26,7 +26,6 @@ from holdfast.sources.scratch import scratch_folder
 
 SHARDS = 40
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
-MAX_DOMAIN_EXAMPLES = 50_000
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 
 # For each label, the number of folds and the fold that is never learned from.
@@ -60,9 +59,11 @@ def compression_bands(spark: SparkSession, folder: str) -> DataFrame:
     return compression.compression_verdicts(read(spark, folder, "documents"))
 
 
-def language_classifier(spark: SparkSession, folder: str) -> mixing.DomainClassifier:
-    """Learn the languages from up to ``MAX_DOMAIN_EXAMPLES`` labelled documents, drawn by id."""
-    drawn = read(spark, folder, "labels").orderBy(F.xxhash64("doc_id")).limit(MAX_DOMAIN_EXAMPLES)
+def language_classifier(
+    spark: SparkSession, folder: str, max_labelled: int = 50_000
+) -> mixing.DomainClassifier:
+    """Learn the languages from a random sample of at most ``max_labelled`` labelled documents."""
+    drawn = read(spark, folder, "labels").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     labelled = read(spark, folder, "documents").join(id_set(drawn), "doc_id", "left_semi")
     examples = labelled.select("text", F.col("lang").alias("domain"))
     return mixing.DomainClassifier.fit(examples, list(LANGUAGE_WEIGHTS))

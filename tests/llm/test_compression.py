@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
 
 import zstandard
@@ -60,6 +61,18 @@ def test_each_rule_rejects_its_kind_of_text(spark):
     assert found[0]["max_ratio"] < found[1]["max_ratio"]
 
 
+def test_random_letters_go_but_a_denser_script_stays(spark):
+    # Made-up texts: uniformly random letters, and ideographs with a natural spread of frequencies.
+    draw = random.Random(1)
+    letters = " ".join("".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(900))
+    signs = [chr(code) for code in draw.sample(range(0x4E00, 0x9FFF), 3_000)]
+    spread = [1 / (rank + 5) for rank in range(len(signs))]
+    ideographs = " ".join("".join(draw.choices(signs, spread, k=25)) for _ in range(120))
+    found = by_id(compression_verdicts(documents(spark, enumerate([letters, ideographs]))))
+    assert [found[number]["reason"] for number in (0, 1)] == ["incompressible", None]
+    assert found[1]["ratio"] > found[0]["max_ratio"]
+
+
 def test_good_documents_are_kept_without_a_shuffle(spark, medium_folder):
     verdicts = queries.compression_bands(spark, medium_folder)
     assert "Exchange" not in physical_plan(verdicts)
