@@ -1,6 +1,7 @@
 """Joins that stay balanced under hot keys, and that leave a large side's unwanted rows in place."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,17 @@ _SAMPLED_ROWS_PER_PIECE = 100
 _KEYS_PER_WORD = 2
 _BITS_PER_KEY = 6
 
+JoinKind = Literal["inner", "left", "left_anti"]
+
 
 def salted_join(
-    events: DataFrame, per_key: DataFrame, keys: Sequence[str], rows_per_piece: int = 50_000
+    events: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    rows_per_piece: int = 50_000,
+    how: JoinKind = "inner",
 ) -> DataFrame:
-    """Inner-join events to a table with few rows per key, splitting the events of hot keys.
+    """Join events to a table with few rows per key, splitting the events of hot keys.
 
     A sample of the events finds the keys with more than ``rows_per_piece`` rows. Their events
     are dealt into pieces of about that size, and their partner rows are repeated once per piece.
@@ -46,7 +53,15 @@ def salted_join(
     repeated = per_key.join(hot, list(keys), "left").selectExpr(
         *per_key.columns, "explode(sequence(0L, coalesce(_pieces, 1) - 1L)) AS _piece"
     )
-    return dealt.join(repeated, [*keys, "_piece"]).drop("_piece")
+    return dealt.join(repeated, [*keys, "_piece"], how).drop("_piece")
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind) -> DataFrame:
+    """Join rows to a lookup table: by broadcast if it proves small, and otherwise salted."""
+    small = try_broadcast(table, MAX_BROADCAST_KEYS)
+    if small is None:
+        return salted_join(rows, table, keys, how=how)
+    return rows.join(small, list(keys), how)
 
 
 class KeyFilter:

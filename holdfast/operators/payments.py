@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from holdfast.functions.lookups import graded
 from holdfast.functions.totals import Totals, flags, named
 from holdfast.operators import links
+from holdfast.operators.joins import lookup_join
 from holdfast.schema import COHORT, PAYMENT_FEATURES, TEST, TRAIN, Scope, by_user, user_key
 from holdfast.sources.settings import Tiers
-from holdfast.sources.small import broadcast_if_small
 
 # Failure rates that differ by less than this are equal, so rounding cannot make a country risky.
 RATE_TOLERANCE = 1e-12
@@ -150,7 +150,7 @@ def country_rates(charges: DataFrame, buyers: DataFrame, scope: Scope = COHORT)
 def _with_risk(assigned: DataFrame, rates: DataFrame, scope: Scope) -> DataFrame:
     """Add ``risky_rate``: the failure rate of the charge's country if that is high-risk."""
     risky = rates.where("high_risk").selectExpr(*scope, "country", "fail_rate AS risky_rate")
-    return assigned.join(broadcast_if_small(risky), [*scope, "country"], "left")
+    return lookup_join(assigned, risky, [*scope, "country"], "left")
 
 
 def payment_block(assigned: DataFrame, rates: DataFrame, scope: Scope = COHORT) -> DataFrame:
@@ -218,7 +218,7 @@ def risk_by_train_countries(assigned: DataFrame, rates: DataFrame) -> DataFrame:
     countries = rates.groupBy("country").agg(*named(per_country))
     return (
         assigned.where(f"cohort = '{TEST}'")
-        .join(broadcast_if_small(countries), "country", "left")
+        .transform(lookup_join, countries, ["country"], "left")
         .groupBy("user_id")
         .agg(*named(per_user))
         .selectExpr("*", "own_flag != train_flag AS differs")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.lookups import constant
 from holdfast.functions.text import normalised
 from holdfast.operators import actions
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.signup import first_rows
 from holdfast.schema import by_user
 from holdfast.sources.scratch import materialize
-from holdfast.sources.small import broadcast_if_small, collect_small
+from holdfast.sources.small import collect_small
 from holdfast.sources.tables import SourceTables
 
 log = logging.getLogger(__name__)
@@ -73,13 +74,13 @@ class Recommender:
         if self._given is not None:
             return actions.with_recommendations(profiles, self._given)
         # Answers are free text, so there may be too many derived lists to put into the plan.
-        lists = broadcast_if_small(self._derived)
+        lists = self._derived
         fallback = lists.where(F.col("pick_key") == FALLBACK).first()
         keys = {"_goal": F.expr("'goal.' || first_feature"), "_role": F.expr("'role.' || role")}
         listed = (
             profiles.withColumns(keys)
-            .join(lists.toDF("_goal", "_by_goal"), "_goal", "left")
-            .join(lists.toDF("_role", "_by_role"), "_role", "left")
+            .transform(lookup_join, lists.toDF("_goal", "_by_goal"), ["_goal"], "left")
+            .transform(lookup_join, lists.toDF("_role", "_by_role"), ["_role"], "left")
         )
         for_all = constant(fallback.models if fallback else [], "array<string>")
         chosen = actions.with_untried_models(listed, F.col("_by_goal"), F.col("_by_role"), for_all)

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.functions.totals import named
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.signup import first_rows
 from holdfast.schema import COHORT, INVOLUNTARY, STAYING, TEST, TRAIN, VOLUNTARY, Scope, user_key
-from holdfast.sources.small import broadcast_if_small
 
 # A status outside the three known ones gives null labels, which keeps it out of training.
 _LABELS = {
@@ -43,7 +43,7 @@ def _inferred_users(
         return None
     with_list = _test_ids(roster, scope).select(*scope).distinct()
     seen = _test_ids(generations, scope).union(_test_ids(subscriptions, scope)).distinct()
-    return seen.join(broadcast_if_small(with_list), list(scope), "left_anti")
+    return lookup_join(seen, with_list, scope, "left_anti")
 
 
 def population(

@@ -7,6 +7,7 @@ from holdfast.operators.population import labelled
 from holdfast.operators.sampling import stage_examples
 from holdfast.queries.warehouse import Warehouse
 from holdfast.schema import STAYING, TRAIN
+from holdfast.sources.scratch import materialize
 
 ALL_PLAN_TIERS = -1
 
@@ -43,7 +44,7 @@ def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Both stages' ROC-AUC per plan tier and overall (tier -1), cheap enough to watch often."""
     examples = stage_examples(_labelled_scores(spark, folder), score=("churn_prob", "invol_prob"))
     tiers = f"explode(array(plan_tier, {ALL_PLAN_TIERS})) AS plan_tier"
-    per_tier = examples.selectExpr("stage", tiers, "label", "score")
+    per_tier = materialize(examples.selectExpr("stage", tiers, "label", "score"), "examples")
     return metrics.approx_roc_auc(per_tier, ["stage", "plan_tier"])
 
 

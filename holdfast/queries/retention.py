@@ -9,7 +9,6 @@ from holdfast.plans.scoring import ScoredUsers, calibrated_model, export_report
 from holdfast.queries.features import training_constants
 from holdfast.queries.warehouse import Warehouse
 from holdfast.schema import TEST
-from holdfast.sources.outputs import Outputs
 from holdfast.sources.roles import ATTEMPTS, GENERATIONS, PURCHASES, SUBSCRIPTIONS
 from holdfast.sources.scratch import materialize, scratch_folder
 
@@ -106,11 +105,14 @@ def recommendation_demand(spark: SparkSession, folder: str) -> DataFrame:
 def model_picks_from_usage(
     spark: SparkSession, folder: str, settings_folder: str | None = None
 ) -> DataFrame:
-    """The most used models overall, per goal and per role, also stored as ``model_picks``."""
+    """The most used models overall, per goal and per role, also stored as ``model_picks``.
+
+    A ``model_picks`` table that the settings folder already holds is never replaced.
+    """
     tables = Warehouse(spark, folder).tables
     ranked = materialize(most_used_models(tables.generations, tables.quiz_answers), "most-used")
-    settings = Outputs(settings_folder or scratch_folder(spark, "settings"))
-    settings.parquet("model_picks.parquet", pick_lists(ranked))
+    target = settings_folder or scratch_folder(spark, "settings")
+    pick_lists(ranked).write.parquet(f"{target}/model_picks.parquet")
     return ranked
 
 

@@ -44,6 +44,16 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_partitio
     assert placed.query("key == 0").task.value_counts().max() < 1000
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    rows = spark.range(200_000).selectExpr("if(id % 100 = 0, nullif(id % 7, 1), id % 2 * 5) AS key")
+    table = spark.range(4).selectExpr("id AS key", "-id AS fact")
+    joined, plain = joins.lookup_join(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert "_piece" in physical_plan(joined)
+    assert_same_rows(*(it.groupBy(it.columns).count() for it in (joined, plain)))
+
+
 def test_salted_and_sliced_results_survive_lost_shuffle_output(spark, many_partitions):
     events = spark.range(0, 3000, 1, 8).selectExpr("id", "id % 3 * id % 50 AS key")
     joined = salted_join(events, spark.range(50).toDF("key").hint("merge"), ["key"], 100)
