@@ -123,8 +123,8 @@ class JaccardJoin:
             return Keys(owners, np.zeros_like(owners), np.concatenate(sets))
 
         n_keys = self._sets.agg(F.sum("n_screened")).first()[0] or 0
-        shared = find_repeats(docs, keys_of, n_keys).groupBy("doc_id")
-        shared = shared.agg(F.sum(F.size("firsts") + F.size("laters")).alias("n_shared"))
+        repeats = find_repeats(docs, keys_of, n_keys)
+        shared = repeats.selectExpr("doc_id", "size(firsts) + size(laters) AS n_shared")
         most = F.expr("n_shingles - n_screened + coalesce(n_shared, 0)")
         hopeful = self._classes.where("n_shingles > 0").join(shared, "doc_id", "left")
         hopeful = hopeful.where(self._may_link(most, F.col("n_shingles")))

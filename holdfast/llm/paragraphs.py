@@ -169,9 +169,8 @@ def _suspects(docs: DataFrame, rules: RepeatRules) -> DataFrame:
         )
 
     n_keys = _expected_words(docs) * (bands + 4) / rules.min_words
-    collisions = F.array_distinct(F.flatten(F.collect_list(F.array_union("firsts", "laters"))))
-    repeats = find_repeats(docs, keys_of, n_keys).groupBy("doc_id")
-    repeats = materialize(repeats.agg(collisions.alias("collisions")), "collisions")
+    collisions = F.array_union("firsts", "laters").alias("collisions")
+    repeats = materialize(find_repeats(docs, keys_of, n_keys).select("doc_id", collisions), "bands")
     return docs.join(id_set(repeats), "doc_id", "left_semi").join(repeats, "doc_id")
 
 

@@ -1,12 +1,14 @@
 """Finding which of very many 64-bit keys occur more than once in a corpus, and which came first.
 
-Keys are shuffled in packed arrays, at a fraction of the cost of one row each. A task first settles
-the repeats among its own keys and sends only one of each to the key's bucket, so a key that is in
-every document adds one entry per batch to its bucket, not one per document.
+Keys travel to their buckets in packed arrays, and the answers travel back to their documents in the
+same way, at a fraction of the cost of one row each. A task first settles the repeats among its own
+keys and sends only one of each to the key's bucket, so a key that is in every document adds one
+entry per batch to its bucket, not one per document.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +18,12 @@ from pyspark.sql import DataFrame
 from holdfast.llm.corpus import as_bytes, list_column, slices
 from holdfast.llm.words import mix, run_starts
 
-KEYS_IN_MEMORY = 1_000_000
+KEYS_IN_MEMORY = 600_000
 
 _FIRST, _LATER = 1, 2
-_PACKED = """
-    bucket int, keys array<long>, doc_ids array<long>, places array<int>, ranks array<tinyint>
-"""
+_PLACES = "bucket int, doc_ids array<long>, places array<int>, ranks array<tinyint>"
+
+Batches = Iterable[pa.RecordBatch]
 
 
 class Keys(NamedTuple):
@@ -37,29 +39,66 @@ def find_repeats(
 ) -> DataFrame:
     """The places of all keys that occur twice or more, in one document or in several.
 
-    Returns any number of rows per ``doc_id``, with the places where a repeated key occurs for the
-    first time (``firsts``), in the order of id and place, and those where it recurs (``laters``).
+    Returns one row per ``doc_id`` with such a key: the places where one occurs for the first time
+    (``firsts``), in the order of id and place, and those where it recurs (``laters``).
 
     Args:
         expected_keys: About how many keys there are, which sizes the buckets to fit in memory.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(partitions, math.ceil(expected_keys / KEYS_IN_MEMORY))
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for texts, rows in slices(batches):
-            owners, places, values = keys_of(texts)
-            held.append((values, rows["doc_id"].to_numpy()[owners], places.astype(np.int32)))
-            size += len(values)
-            if size >= KEYS_IN_MEMORY:
-                yield _pack(*map(np.concatenate, zip(*held)), n_buckets)
-                held, size = [], 0
-        if size:
-            yield _pack(*map(np.concatenate, zip(*held)), n_buckets)
-
-    packed = as_bytes(docs).mapInArrow(deal, _PACKED).repartitionById(n_buckets, "bucket")
-    return packed.mapInArrow(_settle, "doc_id long, firsts array<int>, laters array<int>")
+    deal = partial(_deal, keys_of=keys_of, n_buckets=n_buckets)
+    return (
+        as_bytes(docs)
+        .mapInArrow(deal, f"{_PLACES}, keys array<long>")
+        .repartitionById(n_buckets, "bucket")
+        .mapInArrow(partial(_settle, n_buckets=n_buckets), _PLACES)
+        .repartitionById(n_buckets, "bucket")
+        .mapInArrow(_gather, "doc_id long, firsts array<int>, laters array<int>")
+    )
+
+
+def _deal(
+    batches: Batches, keys_of: Callable[[list[bytes]], Keys], n_buckets: int
+) -> Iterator[pa.RecordBatch]:
+    def dealt(held: list[tuple]) -> pa.RecordBatch:
+        doc_ids, places, keys = map(np.concatenate, zip(*held))
+        ranks = _ranks(keys, doc_ids, places)
+        # A place that is already known to be a later one need not meet its key again.
+        routes = np.where(ranks == _LATER, doc_ids, keys)
+        return _pack(routes, n_buckets, doc_ids=doc_ids, places=places, ranks=ranks, keys=keys)
+
+    held, size = [], 0
+    for texts, rows in slices(batches):
+        owners, places, values = keys_of(texts)
+        doc_ids = rows["doc_id"].to_numpy()[owners]
+        held.append((doc_ids, places.astype(np.int32), values.view(np.int64)))
+        size += len(values)
+        if size >= KEYS_IN_MEMORY:
+            yield dealt(held)
+            held, size = [], 0
+    if size:
+        yield dealt(held)
+
+
+def _settle(batches: Batches, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    if columns := _unpack(batches):
+        doc_ids, places, ranks, keys = columns
+        ranks = np.maximum(ranks, _ranks(keys, doc_ids, places))
+        doc_ids, places, ranks = (column[ranks > 0] for column in (doc_ids, places, ranks))
+        yield _pack(doc_ids, n_buckets, doc_ids=doc_ids, places=places, ranks=ranks)
+
+
+def _gather(batches: Batches) -> Iterator[pa.RecordBatch]:
+    if columns := _unpack(batches):
+        order = np.argsort(columns[0])
+        doc_ids, places, ranks = (column[order] for column in columns)
+        starts = np.flatnonzero(run_starts(doc_ids))
+        firsts, laters = (
+            list_column(places[ranks == rank], np.add.reduceat(ranks == rank, starts))
+            for rank in (_FIRST, _LATER)
+        )
+        yield pa.record_batch({"doc_id": doc_ids[starts], "firsts": firsts, "laters": laters})
 
 
 def _ranks(keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -73,34 +112,17 @@ def _ranks(keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> np.ndar
     return ranks
 
 
-def _pack(keys: np.ndarray, doc_ids: np.ndarray, places: np.ndarray, n: int) -> pa.RecordBatch:
-    ranks = _ranks(keys, doc_ids, places)
-    # A place that is already known to be a later one need not meet its key again.
-    route = np.where(ranks == _LATER, doc_ids.view(np.uint64), keys)
-    buckets = (mix(route) % np.uint64(n)).astype(np.min_scalar_type(n))
-    order = np.argsort(buckets, kind="stable")
+def _pack(routes: np.ndarray, n_buckets: int, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket that the routes hash to, with that bucket's part of each column."""
+    buckets = mix(routes.view(np.uint64)) % np.uint64(n_buckets)
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     starts = np.flatnonzero(run_starts(buckets[order]))
     sizes = np.diff(starts, append=len(order))
-    columns = {"keys": keys.view(np.int64), "doc_ids": doc_ids, "places": places, "ranks": ranks}
     lists = {name: list_column(values[order], sizes) for name, values in columns.items()}
     return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **lists})
 
 
-def _settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(batches: Batches) -> list[np.ndarray]:
+    """The whole columns of one bucket; none if it is empty."""
     held = [[lists.flatten().to_numpy() for lists in batch.columns[1:]] for batch in batches]
-    if not held:
-        return
-    keys, doc_ids, places, ranks = map(np.concatenate, zip(*held))
-    ranks = np.maximum(ranks, _ranks(keys, doc_ids, places))
-    repeated = np.flatnonzero(ranks)
-    repeated = repeated[np.argsort(doc_ids[repeated])]
-    new_doc = run_starts(doc_ids[repeated])
-    rows = np.cumsum(new_doc) - 1
-
-    def places_of(rank: int) -> pa.ListArray:
-        chosen = ranks[repeated] == rank
-        sizes = np.bincount(rows[chosen], minlength=new_doc.sum())
-        return list_column(places[repeated[chosen]], sizes)
-
-    lists = {"firsts": places_of(_FIRST), "laters": places_of(_LATER)}
-    yield pa.record_batch({"doc_id": doc_ids[repeated[new_doc]], **lists})
+    return [np.concatenate(parts) for parts in zip(*held)]
