@@ -19,7 +19,7 @@ from holdfast.llm.words import offsets_of, run_starts
 from holdfast.sources.scratch import materialize
 
 SLICE_BYTES = 2**19
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def as_bytes(docs: DataFrame, *others: str) -> DataFrame:
@@ -71,14 +71,22 @@ def list_column(values: np.ndarray, sizes: Sequence[int] | np.ndarray) -> pa.Lis
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 
 
-def id_set(rows: DataFrame) -> DataFrame:
-    """The ``doc_id`` column, stored for semi and anti joins.
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Rows of numbers and arrays of 32-bit integers, stored to be joined to texts by ``doc_id``.
 
-    Up to ``MAX_BROADCAST_IDS`` ids are broadcast, so that the texts they pick stay where they are.
+    Up to ``MAX_BROADCAST_BYTES`` of them are broadcast, so that the texts stay where they are.
     More are joined by a shuffle.
     """
-    ids = materialize(rows.select("doc_id"), "ids")
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    stored = materialize(rows, "lookup")
+    arrays = (name for name, kind in rows.dtypes if kind == "array<int>")
+    row_bytes = sum((4 * F.array_size(name) for name in arrays), F.lit(16 * len(rows.columns)))
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
+def id_set(rows: DataFrame) -> DataFrame:
+    """The ``doc_id`` column as a ``lookup_side``, for semi and anti joins."""
+    return lookup_side(rows.select("doc_id"))
 
 
 def one_per_id(docs: DataFrame, *others: str) -> DataFrame:

@@ -117,7 +117,7 @@ class JaccardJoin:
         """
         width, screened = self._width, self._screened
 
-        def keys_of(texts: list[bytes]) -> Keys:
+        def keys_of(texts: list[bytes], _: pa.RecordBatch) -> Keys:
             sets = [grams[grams < screened] for grams in shingle_sets(texts, width)]
             owners = np.repeat(np.arange(len(sets)), [len(grams) for grams in sets])
             return Keys(owners, np.zeros_like(owners), np.concatenate(sets))
@@ -133,7 +133,7 @@ class JaccardJoin:
     def _order(self, docs: DataFrame, fragments: int) -> DataFrame:
         """Each set's shared n-grams in the global order, with its prefix and its segments."""
         width = self._width
-        sets = map_texts(docs, lambda texts: [_lists(shingle_sets(texts, width))], "grams array<long>")
+        sets = map_texts(docs, lambda it: [_lists(shingle_sets(it, width))], "grams array<long>")
         grams = materialize(sets, "shingles").selectExpr(
             "doc_id AS id", "size(grams) AS size", "explode(grams) AS gram"
         )

@@ -5,7 +5,7 @@ Jaccard similarity and clustered into components, of which only the earliest mem
 
 A passage that was pasted into the middle of a paragraph, or across several short ones, leaves its
 hosts too different for that. An exact sweep follows for those: it removes every long enough run of
-words that has occurred before. Winnowed anchors tell it which documents to look at.
+words that has occurred before. Winnowed anchors tell it where to look.
 """
 
 from dataclasses import dataclass
@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import linking
-from holdfast.llm.corpus import id_set, map_slices, one_per_id
+from holdfast.llm.corpus import lookup_side, map_slices, one_per_id
 from holdfast.llm.linking import parity_sketch
 from holdfast.llm.repeats import Keys, find_repeats
 from holdfast.llm.words import Words, combine, mix, offsets_of, ranges, run_starts, sorted_set
-from holdfast.operators.joins import salted_join
+from holdfast.operators.joins import KeyFilter, salted_join
 from holdfast.sources.scratch import materialize
 
-_ANCHOR = -1
 _BYTES_PER_WORD = 5
 
 _PARAGRAPHS = """
@@ -87,15 +86,10 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     places = _repeated_paragraphs(suspects, rules).unionByName(
         _repeated_passages(suspects, rules), allowMissingColumns=True
     )
-    places = places.groupBy("doc_id").agg(
-        F.flatten(F.collect_list("firsts")).alias("firsts"),
-        F.flatten(F.collect_list("laters")).alias("laters"),
-        F.count_if("is_later_paragraph").alias("n_paragraphs"),
-    )
-    places = materialize(places, "repeats")
+    places = lookup_side(_per_document(places, rules.min_words))
     cut = partial(_cut, width=rules.min_words)
     changed = map_slices(suspects.join(places, "doc_id"), cut, _RESULT, places.columns[1:])
-    unchanged = docs.join(id_set(places), "doc_id", "left_anti")
+    unchanged = docs.join(places, "doc_id", "left_anti")
     nothing = f"CAST(array() AS {_SPANS})"
     return changed.union(unchanged.selectExpr("doc_id", "0L", "0L", "0L", nothing, "text"))
 
@@ -151,10 +145,13 @@ def _expected_words(docs: DataFrame) -> float:
 
 
 def _suspects(docs: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The texts with a band or an anchor that recurs. ``collisions`` numbers those bands."""
+    """The texts with a band or an anchor that recurs.
+
+    ``collisions`` has the number of each such band, and -1 less the first word of each such anchor.
+    """
     bands, rows = rules.banding()
 
-    def keys_of(texts: list[bytes]) -> Keys:
+    def keys_of(texts: list[bytes], _: pa.RecordBatch) -> Keys:
         words = Words(texts)
         firsts, sizes = _paragraphs(words, rules.min_words)
         grams = words.gram_hashes(rules.width)
@@ -164,14 +161,14 @@ def _suspects(docs: DataFrame, rules: RepeatRules) -> DataFrame:
         chosen, anchors = _anchors(words, rules.min_words)
         return Keys(
             np.concatenate([owners, words.owners[chosen]]),
-            np.concatenate([numbers, np.full(len(chosen), _ANCHOR)]),
+            np.concatenate([numbers, words.bounds[words.owners[chosen]] - chosen - 1]),
             np.concatenate([keys.ravel(), anchors]),
         )
 
     n_keys = _expected_words(docs) * (bands + 4) / rules.min_words
     collisions = F.array_union("firsts", "laters").alias("collisions")
-    repeats = materialize(find_repeats(docs, keys_of, n_keys).select("doc_id", collisions), "bands")
-    return docs.join(id_set(repeats), "doc_id", "left_semi").join(repeats, "doc_id")
+    repeats = find_repeats(docs, keys_of, n_keys).select("doc_id", collisions)
+    return docs.join(lookup_side(repeats), "doc_id")
 
 
 def _colliding(texts: list[bytes], rows: pa.RecordBatch, rules: RepeatRules) -> list:
@@ -186,7 +183,7 @@ def _colliding(texts: list[bytes], rows: pa.RecordBatch, rules: RepeatRules) ->
     numbers = collisions.flatten().to_numpy()
     places = np.repeat(text_starts, collisions.value_lengths()) + numbers
     collides = np.zeros(keys.shape, bool)
-    collides.flat[places[numbers != _ANCHOR]] = True
+    collides.flat[places[numbers >= 0]] = True
 
     chosen = np.flatnonzero(collides.any(axis=1))
     ends = firsts + sizes - rules.width + 1
@@ -221,10 +218,12 @@ def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
     postings = distinct.selectExpr("explode(bands) AS key", "id", traits)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        sets = linking.both_sides(pairs, distinct.selectExpr("id", "shingles AS payload"))
+        paired = KeyFilter(pairs.selectExpr("explode(array(left, right)) AS id")).keep(distinct)
+        sets = linking.both_sides(pairs, paired.selectExpr("id", "shingles AS payload"))
         overlap = F.size(F.array_intersect("left_payload", "right_payload"))
         sizes = F.size("left_payload"), F.size("right_payload")
-        return sets.where(linking.is_similar(overlap, *sizes, rules.percent)).select("left", "right")
+        similar = linking.is_similar(overlap, *sizes, rules.percent)
+        return sets.where(similar).select("left", "right")
 
     components = linking.similar_components(postings, rules.percent, verify)
     placed = distinct.join(components, "id", "left").selectExpr(
@@ -247,16 +246,43 @@ def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _repeated_passages(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The first words of all runs of ``min_words`` words that recur word for word."""
+    """The first words of all runs of ``min_words`` words that recur word for word.
 
-    def keys_of(texts: list[bytes]) -> Keys:
+    Only runs that hold a recurring anchor can recur, so no others are looked up.
+    """
+    runs_per_anchor = rules.min_words // 2 + 1
+
+    def keys_of(texts: list[bytes], rows: pa.RecordBatch) -> Keys:
         words = Words(texts)
+        is_anchor = np.zeros(len(words), bool)
+        is_anchor[_in_batch(words, rows["anchors"])] = True
         firsts, hashes = words.windows(rules.min_words)
-        owners = words.owners[firsts]
-        return Keys(owners, firsts - words.bounds[owners], hashes)
+        hopeful = _sliding(np.maximum, is_anchor, runs_per_anchor)[firsts]
+        firsts, owners = firsts[hopeful], words.owners[firsts[hopeful]]
+        return Keys(owners, firsts - words.bounds[owners], hashes[hopeful])
+
+    anchors = F.expr("transform(filter(collisions, it -> it < 0), it -> -1 - it)")
+    anchored = suspects.where("array_min(collisions) < 0").withColumn("anchors", anchors)
+    n_anchors = anchored.agg(F.sum(F.size("anchors"))).first()[0] or 0
+    # Neighbouring anchors lie half their reach apart on average, and share the runs between them.
+    return find_repeats(anchored, keys_of, n_anchors * runs_per_anchor / 2, ["anchors"])
+
+
+def _per_document(places: DataFrame, width: int) -> DataFrame:
+    """Each document's runs, without those whose words the others cover."""
+    lists = ("firsts", "laters")
+    needed = "filter({0}, (it, k) -> it % {1} = 0 OR NOT get({0}, k + 1) - get({0}, k - 1) <=> 2)"
+    thinned = (F.expr(f"flatten(collect_list({needed.format(it, width)})) AS {it}") for it in lists)
+    return (
+        places.withColumns({name: F.sort_array(name) for name in lists})
+        .groupBy("doc_id")
+        .agg(*thinned, F.count_if("is_later_paragraph").alias("n_paragraphs"))
+    )
+
 
-    anchored = suspects.where(F.array_contains("collisions", _ANCHOR))
-    return find_repeats(anchored, keys_of, _expected_words(anchored))
+def _in_batch(words: Words, places: pa.ListArray) -> np.ndarray:
+    """Each text's list of its own words, as numbers within the batch."""
+    return np.repeat(words.bounds[:-1], places.value_lengths()) + places.flatten().to_numpy()
 
 
 def _cut(texts: list[bytes], rows: pa.RecordBatch, width: int) -> list:
@@ -265,8 +291,7 @@ def _cut(texts: list[bytes], rows: pa.RecordBatch, width: int) -> list:
 
     def covered(runs: pa.ListArray) -> np.ndarray:
         starts = np.zeros(len(words) + width - 1, bool)
-        firsts = np.repeat(words.bounds[:-1], runs.value_lengths()) + runs.flatten().to_numpy()
-        starts[firsts + width - 1] = True
+        starts[_in_batch(words, runs) + width - 1] = True
         return _sliding(np.maximum, starts, width)
 
     removed = covered(rows["laters"])

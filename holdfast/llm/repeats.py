@@ -7,7 +7,7 @@ entry per batch to its bucket, not one per document.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -34,8 +34,11 @@ class Keys(NamedTuple):
     values: np.ndarray
 
 
+KeysOf = Callable[[list[bytes], pa.RecordBatch], Keys]
+
+
 def find_repeats(
-    docs: DataFrame, keys_of: Callable[[list[bytes]], Keys], expected_keys: float
+    docs: DataFrame, keys_of: KeysOf, expected_keys: float, carry: Sequence[str] = ()
 ) -> DataFrame:
     """The places of all keys that occur twice or more, in one document or in several.
 
@@ -43,13 +46,14 @@ def find_repeats(
     (``firsts``), in the order of id and place, and those where it recurs (``laters``).
 
     Args:
+        keys_of: The keys of some texts, whose rows have ``doc_id`` and the ``carry`` columns.
         expected_keys: About how many keys there are, which sizes the buckets to fit in memory.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_buckets = max(partitions, math.ceil(expected_keys / KEYS_IN_MEMORY))
     deal = partial(_deal, keys_of=keys_of, n_buckets=n_buckets)
     return (
-        as_bytes(docs)
+        as_bytes(docs, *carry)
         .mapInArrow(deal, f"{_PLACES}, keys array<long>")
         .repartitionById(n_buckets, "bucket")
         .mapInArrow(partial(_settle, n_buckets=n_buckets), _PLACES)
@@ -58,9 +62,7 @@ def find_repeats(
     )
 
 
-def _deal(
-    batches: Batches, keys_of: Callable[[list[bytes]], Keys], n_buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Batches, keys_of: KeysOf, n_buckets: int) -> Iterator[pa.RecordBatch]:
     def dealt(held: list[tuple]) -> pa.RecordBatch:
         doc_ids, places, keys = map(np.concatenate, zip(*held))
         ranks = _ranks(keys, doc_ids, places)
@@ -70,7 +72,7 @@ def _deal(
 
     held, size = [], 0
     for texts, rows in slices(batches):
-        owners, places, values = keys_of(texts)
+        owners, places, values = keys_of(texts, rows)
         doc_ids = rows["doc_id"].to_numpy()[owners]
         held.append((doc_ids, places.astype(np.int32), values.view(np.int64)))
         size += len(values)
