@@ -26,6 +26,7 @@ from holdfast.operators.joins import KeyFilter, salted_join
 from holdfast.sources.scratch import materialize
 
 _BYTES_PER_WORD = 5
+_BLOCK_WORDS = 32
 
 _PARAGRAPHS = """
     doc_id long, first_word int, n_words int, fingerprint binary,
@@ -147,7 +148,8 @@ def _expected_words(docs: DataFrame) -> float:
 def _suspects(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     """The texts with a band or an anchor that recurs.
 
-    ``collisions`` has the number of each such band, and -1 less the first word of each such anchor.
+    ``collisions`` has the number of each paragraph with such a band, and -1 less the number of
+    each block of words in which such an anchor starts.
     """
     bands, rows = rules.banding()
 
@@ -157,11 +159,12 @@ def _suspects(docs: DataFrame, rules: RepeatRules) -> DataFrame:
         grams = words.gram_hashes(rules.width)
         keys = _band_keys(grams, firsts, sizes - rules.width + 1, bands, rows)
         owners = np.repeat(words.owners[firsts], bands)
-        numbers = np.arange(len(owners)) - owners.searchsorted(owners)
+        numbers = (np.arange(len(owners)) - owners.searchsorted(owners)) // bands
         chosen, anchors = _anchors(words, rules.min_words)
+        blocks = (chosen - words.bounds[words.owners[chosen]]) // _BLOCK_WORDS
         return Keys(
             np.concatenate([owners, words.owners[chosen]]),
-            np.concatenate([numbers, words.bounds[words.owners[chosen]] - chosen - 1]),
+            np.concatenate([numbers, -1 - blocks]),
             np.concatenate([keys.ravel(), anchors]),
         )
 
@@ -175,30 +178,40 @@ def _colliding(texts: list[bytes], rows: pa.RecordBatch, rules: RepeatRules) ->
     """The columns of ``_PARAGRAPHS`` for the paragraphs that collide in some band."""
     words = Words(texts)
     firsts, sizes = _paragraphs(words, rules.min_words)
-    grams, owners = words.gram_hashes(rules.width), words.owners[firsts]
-    keys = _band_keys(grams, firsts, sizes - rules.width + 1, *rules.banding()).view(np.int64)
-
     collisions = rows["collisions"]
-    text_starts = owners.searchsorted(np.arange(len(texts))) * keys.shape[1]
     numbers = collisions.flatten().to_numpy()
-    places = np.repeat(text_starts, collisions.value_lengths()) + numbers
-    collides = np.zeros(keys.shape, bool)
-    collides.flat[places[numbers >= 0]] = True
+    owners = np.repeat(np.arange(len(texts)), collisions.value_lengths())[numbers >= 0]
+    chosen = words.owners[firsts].searchsorted(owners) + numbers[numbers >= 0]
+    firsts, sizes = firsts[chosen], sizes[chosen]
 
-    chosen = np.flatnonzero(collides.any(axis=1))
-    ends = firsts + sizes - rules.width + 1
-    sets = [sorted_set(grams[firsts[k] : ends[k]]).view(np.int64) for k in chosen]
+    grams, n_grams = words.gram_hashes(rules.width), sizes - rules.width + 1
+    sets = [sorted_set(grams[at : at + n]).view(np.int64) for at, n in zip(firsts, n_grams)]
     return [
-        rows["doc_id"].take(owners[chosen]),
-        (firsts - words.bounds[owners])[chosen],
-        sizes[chosen],
+        rows["doc_id"].take(owners),
+        firsts - words.bounds[owners],
+        sizes,
         [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-        [keys[k][collides[k]] for k in chosen],
+        list(_band_keys(grams, firsts, n_grams, *rules.banding()).view(np.int64)),
         [parity_sketch(shingles) for shingles in sets],
         sets,
     ]
 
 
+def _postings(distinct: DataFrame) -> DataFrame:
+    """The bands that different paragraphs share; most collide only with exact copies."""
+    bands = distinct.selectExpr("explode(bands) AS key", "id")
+    shared = bands.groupBy("key").count().where("count > 1").select("key")
+    keys = salted_join(bands, shared, ["key"]).groupBy("id").agg(F.expr("collect_list(key) keys"))
+    # The paragraph that shares most bands and has most copies is the likeliest original.
+    traits = """
+        struct(struct(-size(keys) AS bands, -copies AS copies) AS rank, size,
+               size AS reach, size AS sketched, sketch) AS traits
+    """
+    described = distinct.selectExpr("id", "copies", "size(shingles) AS size", "sketch")
+    described = materialize(described.join(keys, "id").selectExpr("keys", "id", traits), "bands")
+    return described.selectExpr("explode(keys) AS key", "id", "traits")
+
+
 def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
     """The first and the later paragraphs of each component, as runs of ``min_words`` words."""
     colliding = map_slices(suspects, partial(_colliding, rules=rules), _PARAGRAPHS, ["collisions"])
@@ -210,13 +223,6 @@ def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
     )
     distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct")
 
-    # The paragraph that collides most and has most copies is the likeliest original of the others.
-    traits = """
-        struct(struct(-size(bands) AS bands, -copies AS copies) AS rank, size(shingles) AS size,
-               size(shingles) AS reach, size(shingles) AS sketched, sketch) AS traits
-    """
-    postings = distinct.selectExpr("explode(bands) AS key", "id", traits)
-
     def verify(pairs: DataFrame) -> DataFrame:
         paired = KeyFilter(pairs.selectExpr("explode(array(left, right)) AS id")).keep(distinct)
         sets = linking.both_sides(pairs, paired.selectExpr("id", "shingles AS payload"))
@@ -225,7 +231,7 @@ def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
         similar = linking.is_similar(overlap, *sizes, rules.percent)
         return sets.where(similar).select("left", "right")
 
-    components = linking.similar_components(postings, rules.percent, verify)
+    components = linking.similar_components(_postings(distinct), rules.percent, verify)
     placed = distinct.join(components, "id", "left").selectExpr(
         "fingerprint", "copies", "earliest", "coalesce(component, id) AS component"
     )
@@ -250,22 +256,20 @@ def _repeated_passages(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
 
     Only runs that hold a recurring anchor can recur, so no others are looked up.
     """
-    runs_per_anchor = rules.min_words // 2 + 1
 
     def keys_of(texts: list[bytes], rows: pa.RecordBatch) -> Keys:
         words = Words(texts)
-        is_anchor = np.zeros(len(words), bool)
-        is_anchor[_in_batch(words, rows["anchors"])] = True
+        may_be_anchor = _covered(words, rows["blocks"], _BLOCK_WORDS)
         firsts, hashes = words.windows(rules.min_words)
-        hopeful = _sliding(np.maximum, is_anchor, runs_per_anchor)[firsts]
+        hopeful = _sliding(np.maximum, may_be_anchor, rules.min_words // 2 + 1)[firsts]
         firsts, owners = firsts[hopeful], words.owners[firsts[hopeful]]
         return Keys(owners, firsts - words.bounds[owners], hashes[hopeful])
 
-    anchors = F.expr("transform(filter(collisions, it -> it < 0), it -> -1 - it)")
-    anchored = suspects.where("array_min(collisions) < 0").withColumn("anchors", anchors)
-    n_anchors = anchored.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    # Neighbouring anchors lie half their reach apart on average, and share the runs between them.
-    return find_repeats(anchored, keys_of, n_anchors * runs_per_anchor / 2, ["anchors"])
+    blocks = f"transform(filter(collisions, it -> it < 0), it -> (-1 - it) * {_BLOCK_WORDS})"
+    anchored = suspects.where("array_min(collisions) < 0").withColumn("blocks", F.expr(blocks))
+    n_blocks = anchored.agg(F.sum(F.size("blocks"))).first()[0] or 0
+    n_keys = n_blocks * (_BLOCK_WORDS + rules.min_words // 2)
+    return find_repeats(anchored, keys_of, n_keys, ["blocks"])
 
 
 def _per_document(places: DataFrame, width: int) -> DataFrame:
@@ -280,21 +284,18 @@ def _per_document(places: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _in_batch(words: Words, places: pa.ListArray) -> np.ndarray:
-    """Each text's list of its own words, as numbers within the batch."""
-    return np.repeat(words.bounds[:-1], places.value_lengths()) + places.flatten().to_numpy()
+def _covered(words: Words, runs: pa.ListArray, width: int) -> np.ndarray:
+    """Marks the words of runs of ``width`` words, given each text's list of their first words."""
+    firsts = np.repeat(words.bounds[:-1], runs.value_lengths()) + runs.flatten().to_numpy()
+    starts = np.zeros(len(words) + width - 1, bool)
+    starts[firsts + width - 1] = True
+    return _sliding(np.maximum, starts, width)
 
 
 def _cut(texts: list[bytes], rows: pa.RecordBatch, width: int) -> list:
     """The columns of ``_RESULT``, from the first words of the repeated runs of each text."""
     words = Words(texts, fold_case=False)
-
-    def covered(runs: pa.ListArray) -> np.ndarray:
-        starts = np.zeros(len(words) + width - 1, bool)
-        starts[_in_batch(words, runs) + width - 1] = True
-        return _sliding(np.maximum, starts, width)
-
-    removed = covered(rows["laters"])
+    removed = _covered(words, rows["laters"], width)
     firsts = np.flatnonzero(run_starts(removed) | run_starts(words.owners))
     ends = np.append(firsts[1:], len(words))
     spans, pieces = [[] for _ in texts], [[] for _ in texts]
@@ -308,7 +309,7 @@ def _cut(texts: list[bytes], rows: pa.RecordBatch, width: int) -> list:
         kept.append(words.joined[start:end])
     return [
         rows["doc_id"],
-        words.per_text(removed | covered(rows["firsts"])),
+        words.per_text(removed | _covered(words, rows["firsts"], width)),
         words.per_text(removed),
         rows["n_paragraphs"],
         spans,
