@@ -273,7 +273,11 @@ WORKED = {
     "campaign_summary": (
         "lifetime_spend > 0",
         "churn_type users share spend_at_risk avg_discount_pct",
-        [(FAILS, 1, 0.25, 100 * HIGH, 29), (LEAVES, 1, 0.25, 4 * MIDDLE, None)],
+        [
+            (FAILS, 1, 0.25, 100 * HIGH, 29),
+            (STAYS, 1, 0.25, 8 * LOW, None),
+            (LEAVES, 1, 0.25, 4 * MIDDLE, None),
+        ],
     ),
     "discount_offer_ledger": (
         "user_id >= 'y'",
