@@ -19,11 +19,21 @@ from holdfast.llm.words import offsets_of, run_starts
 from holdfast.sources.scratch import materialize
 
 SLICE_BYTES = 2**19
+BATCH_BYTES = 2 * 2**20
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def as_bytes(docs: DataFrame, *others: str) -> DataFrame:
-    """``doc_id``, the text as UTF-8 bytes, and the other columns named."""
+    """``doc_id``, the text as UTF-8 bytes, and the other columns named, for Python tasks to read.
+
+    An Arrow batch is held several times over outside the heap, and Spark fills it with up to 64 MB
+    of text. A session that sets no limit of its own is therefore given one of ``BATCH_BYTES``.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
 

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from holdfast.llm.words import Words, offsets_of, ranges
 
-CACHED_WORDS = 2**22
+CACHED_WORDS = 2**21
 CACHED_IDS = 2**24
 
 _TEXTS_PER_CALL = 4_096
