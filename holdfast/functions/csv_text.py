@@ -7,6 +7,8 @@ Fields are separated by commas and records by LF or CRLF. A double quote at the
 encloses commas, line breaks and doubled quotes. Nothing is trimmed and backslashes are ordinary.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +70,8 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode_outer(F.array(costly))
 
 
-def value_of(field: str) -> str:
-    """SQL for the value of a field: its text, or null if that is one of the ``NULL_WORDS``."""
-    return f"if({field} IN {NULL_WORDS}, NULL, {field})"
+def value_of(field: str, more_null_words: Sequence[str] = ()) -> str:
+    """SQL for the value of a field: its text, or null for the ``NULL_WORDS`` and any more given."""
+    # A sender's words are spelt as bytes, so that no character of theirs is read as SQL.
+    more = (f"string(X'{word.encode().hex()}')" for word in more_null_words)
+    return f"if({field} IN ({', '.join([*map(repr, NULL_WORDS), *more])}), NULL, {field})"

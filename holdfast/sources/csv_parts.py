@@ -48,7 +48,7 @@ def read_parts(
     spark: SparkSession, path: str, role: Role, header: Sequence[str], null_words: Sequence[str]
 ) -> Load:
     """Read a file, or all files under a folder, of which most are expected to have ``header``."""
-    names, null_words = [*role.columns, "row_seq"], [*csv_text.NULL_WORDS, *null_words]
+    names = [*role.columns, "row_seq"]
     columns = ["file", "part_no", "block", "line", "rejected", *names]
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True)
     lines = reader.text(re.sub(r"([\\*?\[\]{}])", r"\\\1", path)).selectExpr(
@@ -93,12 +93,9 @@ def read_parts(
 def _bound(records: DataFrame, names: Sequence[str], null_words: Sequence[str]) -> DataFrame:
     """Add the ``fields`` of each ``record``, the named values by ``header``, and ``rejected``."""
     field = "get(fields, int(array_position(header, '{}')) - 1)"
-    return (
-        records.withColumn("fields", csv_text.evaluated_once(csv_text.fields(F.col("record"))))
-        .withColumns({name: F.expr(field.format(name)) for name in names})
-        .withColumns({name: F.when(~F.col(name).isin(null_words), F.col(name)) for name in names})
-        .withColumn("rejected", F.expr("if(size(fields) > size(header), record, NULL)"))
-    )
+    values = (f"{csv_text.value_of(field.format(name), null_words)} AS {name}" for name in names)
+    split = records.withColumn("fields", csv_text.evaluated_once(csv_text.fields(F.col("record"))))
+    return split.selectExpr("*", *values, "if(size(fields) > size(header), record, NULL) rejected")
 
 
 def _parts(scanned: DataFrame) -> DataFrame:
