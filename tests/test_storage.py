@@ -9,6 +9,7 @@ from holdfast.schema import FEATURES
 from holdfast.sources import defaults, scratch
 from holdfast.sources.batch_table import BatchTable, latest_per_key
 from holdfast.sources.files import Files
+from holdfast.sources.outputs import Outputs
 from holdfast.sources.settings import Settings, Tiers
 from holdfast.sources.small import collect_small, small_table
 from tests.support import keyed
@@ -45,6 +46,19 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path):
     assert (table.batches(), content(table.read())) == ([5], {"a": 1})
 
 
+def test_a_rerun_keeps_the_earlier_result_and_a_failed_one_changes_nothing(spark, tmp_path):
+    outputs = Outputs(str(tmp_path))
+    first = outputs.parquet("totals", pairs(spark, a=1))
+    with pytest.raises(Exception, match="stop"):
+        outputs.parquet("totals", first.where("if(value = 1, raise_error('stop'), true)"))
+    assert content(spark.read.parquet(outputs.path("totals"))) == {"a": 1}
+
+    second = outputs.parquet("totals", first.selectExpr("key", "value + 1 AS value"))
+    (earlier,) = tmp_path.glob("_earlier-totals-*")
+    assert content(second) == {"a": 2}
+    assert content(spark.read.parquet(str(earlier))) == {"a": 1}
+
+
 def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark):
     assert len(collect_small(spark.range(3), "ids", max_rows=3)) == 3
     with pytest.raises(ValueError, match="ids has more than 3 rows"):
