@@ -90,8 +90,14 @@ class KeyFilter:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is one of the keys."""
-        likely = rows
-        if self._words is not None:
-            all_set = F.col("_set").bitwiseAND(self._bits) == self._bits
-            likely = rows.join(self._words, (self._word == F.col("_word")) & all_set, "left_semi")
-        return likely.join(self._keys, self._columns, "left_semi").select(*rows.columns)
+        return self._exactly(rows if self._words is None else self.screen(rows))
+
+    def screen(self, rows: DataFrame) -> DataFrame:
+        """Those rows and perhaps a few others, without any shuffle."""
+        if self._words is None:
+            return self._exactly(rows)
+        all_set = F.col("_set").bitwiseAND(self._bits) == self._bits
+        return rows.join(self._words, (self._word == F.col("_word")) & all_set, "left_semi")
+
+    def _exactly(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._keys, self._columns, "left_semi").select(*rows.columns)
