@@ -8,7 +8,7 @@ and drop any others. Null texts count as empty, and an empty table gives an empt
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm import decontamination, jaccard, mixing, quality, queries
-from holdfast.llm.corpus import id_set, one_per_id
+from holdfast.llm.corpus import one_per_id, without_ids
 from holdfast.sources.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality ranker puts below its bar."""
     docs = _documents(docs)
     scores = quality.score_quality(docs, queries.training_labels(spark, sf_dir, "quality"))
-    return docs.join(id_set(scores.where("NOT kept")), "doc_id", "left_anti")
+    return without_ids(docs, scores.where("NOT kept"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

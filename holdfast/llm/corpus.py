@@ -81,22 +81,54 @@ def list_column(values: np.ndarray, sizes: Sequence[int] | np.ndarray) -> pa.Lis
     return pa.ListArray.from_arrays(offsets_of(sizes).astype(np.int32), values)
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
-    """Rows of numbers and arrays of 32-bit integers, stored to be joined to texts by ``doc_id``.
+def with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``chosen``. A null id matches nothing.
 
-    Up to ``MAX_BROADCAST_BYTES`` of them are broadcast, so that the texts stay where they are.
-    More are joined by a shuffle.
+    The ids travel as a bitmap, 64 neighbours to a row. Up to ``MAX_BROADCAST_BYTES`` of it are
+    broadcast, so that the texts stay where they are: that is any choice among 67 million
+    consecutive ids, or a million scattered ones. A larger bitmap is joined by a shuffle.
     """
-    stored = materialize(rows, "lookup")
-    arrays = (name for name, kind in rows.dtypes if kind == "array<int>")
-    row_bytes = sum((4 * F.array_size(name) for name in arrays), F.lit(16 * len(rows.columns)))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return _join_bitmap(docs, chosen, "left_semi")
 
 
-def id_set(rows: DataFrame) -> DataFrame:
-    """The ``doc_id`` column as a ``lookup_side``, for semi and anti joins."""
-    return lookup_side(rows.select("doc_id"))
+def without_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``with_ids`` leaves out, those without an id included."""
+    return _join_bitmap(docs, chosen, "left_anti")
+
+
+def repeated(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as many times as ``counts`` gives its ``doc_id`` ``copies``.
+
+    There is one bitmap, as in ``with_ids``, for the first copies, one for the second, and so on.
+    """
+    draws = counts.select(F.posexplode(F.array_repeat("doc_id", "copies")).alias("copy", "doc_id"))
+    return _join_bitmap(docs, draws, "inner", "copy")
+
+
+def annotated(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have ``notes``, joined to them by ``doc_id``.
+
+    The notes are a stored table of numbers and arrays of 32-bit integers. If they are too many to
+    broadcast, the documents are first picked by id, so that only those with notes are shuffled.
+    """
+    if _fits_broadcast(notes):
+        return docs.join(F.broadcast(notes), "doc_id")
+    return with_ids(docs, notes).join(notes, "doc_id")
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    arrays = (name for name, kind in stored.dtypes if kind == "array<int>")
+    row_bytes = sum((4 * F.array_size(name) for name in arrays), F.lit(16 * len(stored.columns)))
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _join_bitmap(docs: DataFrame, chosen: DataFrame, how: str, *layers: str) -> DataFrame:
+    word, bit = F.expr("bigint(doc_id) >> 6"), F.expr("1L << int(bigint(doc_id) & 63)")
+    bitmap = chosen.groupBy(word.alias("word"), *layers).agg(F.bit_or(bit).alias("bits"))
+    bitmap = materialize(bitmap.drop(*layers), "id-bitmap")
+    listed = (word == bitmap["word"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    side = F.broadcast(bitmap) if _fits_broadcast(bitmap) else bitmap
+    return docs.join(side, listed, how).select(docs["*"])
 
 
 def one_per_id(docs: DataFrame, *others: str) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import id_set, one_per_id
+from holdfast.llm.corpus import one_per_id, without_ids
 from holdfast.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -128,7 +128,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id has no leak. See ``find_leaks``."""
-    return docs.join(id_set(find_leaks(docs, benchmark, rules)), "doc_id", "left_anti")
+    return without_ids(docs, find_leaks(docs, benchmark, rules))
 
 
 def _template_code(token: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import linking
-from holdfast.llm.corpus import id_set, list_column, map_texts, one_per_id
+from holdfast.llm.corpus import list_column, map_texts, one_per_id, with_ids, without_ids
 from holdfast.llm.linking import parity_sketch
 from holdfast.llm.repeats import Keys, find_repeats
 from holdfast.llm.words import Words, sorted_set
@@ -128,7 +128,7 @@ class JaccardJoin:
         most = F.expr("n_shingles - n_screened + coalesce(n_shared, 0)")
         hopeful = self._classes.where("n_shingles > 0").join(shared, "doc_id", "left")
         hopeful = hopeful.where(self._may_link(most, F.col("n_shingles")))
-        return docs.join(id_set(hopeful), "doc_id", "left_semi")
+        return with_ids(docs, hopeful)
 
     def _order(self, docs: DataFrame, fragments: int) -> DataFrame:
         """Each set's shared n-grams in the global order, with its prefix and its segments."""
@@ -192,7 +192,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Rows without words or without an id stay, and rows that share an id stay or go together.
     """
     copies = JaccardJoin(docs, width, percent).components().where("doc_id != component_id")
-    return docs.join(id_set(copies), "doc_id", "left_anti")
+    return without_ids(docs, copies)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import lookup_side, one_per_id
+from holdfast.llm.corpus import one_per_id, repeated
 from holdfast.sources.scratch import materialize
 
 WORD_BUCKETS = 2**16
@@ -97,8 +97,7 @@ class Mixture:
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """Each row of ``docs`` as many times as its id has copies, with its own columns."""
-        draws = self.rates.select(F.explode(F.array_repeat("doc_id", "copies")).alias("doc_id"))
-        return docs.join(lookup_side(draws), "doc_id")
+        return repeated(docs, self.rates)
 
 
 def fit_mixture(

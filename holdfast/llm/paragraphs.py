@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import linking
-from holdfast.llm.corpus import lookup_side, map_slices, one_per_id
+from holdfast.llm.corpus import annotated, map_slices, one_per_id, without_ids
 from holdfast.llm.linking import parity_sketch
 from holdfast.llm.repeats import Keys, find_repeats
 from holdfast.llm.words import Words, combine, mix, offsets_of, ranges, run_starts, sorted_set
@@ -87,10 +87,10 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     places = _repeated_paragraphs(suspects, rules).unionByName(
         _repeated_passages(suspects, rules), allowMissingColumns=True
     )
-    places = lookup_side(_per_document(places, rules.min_words))
+    places = materialize(_per_document(places, rules.min_words), "places")
     cut = partial(_cut, width=rules.min_words)
-    changed = map_slices(suspects.join(places, "doc_id"), cut, _RESULT, places.columns[1:])
-    unchanged = docs.join(places, "doc_id", "left_anti")
+    changed = map_slices(annotated(suspects, places), cut, _RESULT, places.columns[1:])
+    unchanged = without_ids(docs, places)
     nothing = f"CAST(array() AS {_SPANS})"
     return changed.union(unchanged.selectExpr("doc_id", "0L", "0L", "0L", nothing, "text"))
 
@@ -171,7 +171,7 @@ def _suspects(docs: DataFrame, rules: RepeatRules) -> DataFrame:
     n_keys = _expected_words(docs) * (bands + 4) / rules.min_words
     collisions = F.array_union("firsts", "laters").alias("collisions")
     repeats = find_repeats(docs, keys_of, n_keys).select("doc_id", collisions)
-    return docs.join(lookup_side(repeats), "doc_id")
+    return annotated(docs, materialize(repeats, "collisions"))
 
 
 def _colliding(texts: list[bytes], rows: pa.RecordBatch, rules: RepeatRules) -> list:

@@ -21,7 +21,7 @@ from holdfast.llm import (
     token_files,
     toxicity,
 )
-from holdfast.llm.corpus import id_set
+from holdfast.llm.corpus import with_ids
 from holdfast.sources.scratch import scratch_folder
 
 SHARDS = 40
@@ -64,7 +64,7 @@ def language_classifier(
 ) -> mixing.DomainClassifier:
     """Learn the languages from a random sample of at most ``max_labelled`` labelled documents."""
     drawn = read(spark, folder, "labels").orderBy(F.xxhash64("doc_id")).limit(max_labelled)
-    labelled = read(spark, folder, "documents").join(id_set(drawn), "doc_id", "left_semi")
+    labelled = with_ids(read(spark, folder, "documents"), drawn)
     examples = labelled.select("text", F.col("lang").alias("domain"))
     return mixing.DomainClassifier.fit(examples, list(LANGUAGE_WEIGHTS))
 

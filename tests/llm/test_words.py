@@ -51,8 +51,9 @@ def test_one_row_stays_per_id(spark):
 
 def test_ids_are_broadcast_only_up_to_their_bound(spark, monkeypatch, no_auto_broadcast):
     docs = documents(spark, [(number, "text") for number in range(5)])
-    for bound, broadcast in ((3 * 16, True), (3 * 16 - 1, False)):
+    # Three neighbouring ids are one bitmap row of two numbers.
+    for bound, broadcast in ((2 * 16, True), (2 * 16 - 1, False)):
         monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", bound)
-        others = docs.join(corpus.id_set(docs.where("doc_id < 3")), "doc_id", "left_anti")
+        others = corpus.without_ids(docs, docs.where("doc_id < 3"))
         assert ("Broadcast" in physical_plan(others)) == broadcast
         assert others.count() == 2
