@@ -134,11 +134,13 @@ def _join_bitmap(docs: DataFrame, chosen: DataFrame, how: str, *layers: str) ->
 def one_per_id(docs: DataFrame, *others: str) -> DataFrame:
     """``doc_id``, ``text`` and the other columns named, with each id once.
 
-    Rows without an id are left out, and of rows that share one the greatest text stays. Texts are
-    shuffled only if an id does repeat.
+    Rows without an id are left out, and of rows that share one the greatest text stays. Only the
+    texts of ids that do repeat are shuffled.
     """
     docs = docs.select("doc_id", "text", *others).where("doc_id IS NOT NULL")
-    if not docs.groupBy("doc_id").count().where("count > 1").count():
+    shared = docs.groupBy("doc_id").count().where("count > 1")
+    if not shared.count():
         return docs
     greatest = F.max(F.struct("text", *others)).alias("row")
-    return docs.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
+    settled = with_ids(docs, shared).groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
+    return without_ids(docs, shared).union(materialize(settled, "shared-ids"))
