@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.corpus import one_per_id, without_ids
+from holdfast.operators.joins import KeyFilter, salted_join
 from holdfast.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -63,10 +64,8 @@ def find_leaks(
     are ignored, and so is a change to all lower or all upper case. Null and empty texts hold and
     match nothing, items without an id count under a null id, and repeated items count once.
     Document ids are taken as in ``one_per_id``.
-
-    The benchmark's windows are broadcast if they prove small, and otherwise joined by a shuffle.
     """
-    hits = _windows(one_per_id(docs), rules.window).join(_item_windows(benchmark, rules), "key")
+    hits = _matches(_windows(one_per_id(docs), rules.window), _item_windows(benchmark, rules))
     aligned = hits.select(
         "doc_id",
         "item_id",
@@ -180,10 +179,20 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
         kinds.alias("kinds"),
     )
     literals = rules.window - F.size(F.array_compact("kinds"))
-    windows = materialize(windows.where(literals >= rules.min_literals), "benchmark")
+    return materialize(windows.where(literals >= rules.min_literals), "benchmark")
+
+
+def _matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Join the windows of the corpus to those of the items, which are broadcast if they are few.
+
+    The windows of a corpus take many times the space of its text. A larger benchmark therefore
+    sends only a filter of its keys, and the windows that pass it go on to a salted join.
+    """
     size = F.sum(F.octet_length(F.concat_ws("", "asked")) + _WINDOW_OVERHEAD_BYTES)
-    small = (windows.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
-    return F.broadcast(windows) if small else windows
+    if (item_windows.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return windows.join(F.broadcast(item_windows), "key")
+    likely = materialize(KeyFilter(item_windows.select("key")).screen(windows), "likely-windows")
+    return salted_join(likely, item_windows, ["key"])
 
 
 def _consistency(slots: Column) -> Column:

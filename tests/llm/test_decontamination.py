@@ -3,9 +3,11 @@
 import pytest
 
 from holdfast.llm import decontamination, queries
+from holdfast.operators import joins
+from holdfast.sources.scratch import materialize
 from holdfast.sources.small import small_table
 from tests.llm.texts import LONG_TEXT, ODD_IDS, ODD_ROWS, by_id, documents, prose, runs_python
-from tests.support import physical_plan
+from tests.support import physical_plan, shuffled_bytes
 
 QUESTION = (
     "{0} drives {2} {3} to visit {1}, and then {0} walks another {4} {3} with {1} along the river. "
@@ -68,6 +70,18 @@ def test_a_large_benchmark_is_shuffled_with_the_same_result(
     assert {row.doc_id for row in leaks.collect()} == LEAKS.keys()
 
 
+def test_a_large_benchmark_leaves_clean_windows_in_place(
+    spark, docs, benchmark, monkeypatch, no_auto_broadcast
+):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    stored = materialize(docs, "documents")
+    before = shuffled_bytes(spark)
+    leaks = decontamination.find_leaks(stored, benchmark).collect()
+    assert {row.doc_id for row in leaks} == LEAKS.keys()
+    assert shuffled_bytes(spark) - before < 0.2 * len(LONG_TEXT)
+
+
 def test_empty_tables_leak_nothing(spark, docs, benchmark):
     kept = decontamination.drop_contaminated(docs, benchmark.limit(0))
     assert kept.columns == docs.columns and kept.count() == docs.count()
