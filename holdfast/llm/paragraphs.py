@@ -1,11 +1,12 @@
 """Removing repeated paragraphs and passages from a corpus, keeping the first of each.
 
 Paragraphs are compared by MinHash banding. Those that collide in a band are verified by their exact
-Jaccard similarity and clustered into components, of which only the earliest member stays.
+Jaccard similarity and clustered into components, of which only the earliest member stays. Every line
+is a paragraph. So is every stanza, a run of short lines, which is how wrapped text is compared.
 
-A passage that was pasted into the middle of a paragraph, or across several short ones, leaves its
-hosts too different for that. An exact sweep follows for those: it removes every long enough run of
-words that has occurred before. Winnowed anchors tell it where to look.
+A passage that was pasted into the middle of a paragraph leaves its host too different for that. An
+exact sweep follows for those: it removes every long enough run of words that has occurred before.
+Winnowed anchors tell it where to look.
 """
 
 from dataclasses import dataclass
@@ -44,10 +45,12 @@ class RepeatRules:
     """What counts as a repeat.
 
     Attributes:
-        min_words: The shortest paragraph or passage that is removed. A paragraph is a line.
-        width, percent: Paragraphs are similar from this Jaccard similarity of their n-grams.
+        min_words: The shortest run of words that the exact sweep removes.
+        width, percent: Paragraphs are similar from this Jaccard similarity of their n-grams. A line
+            of fewer than ``width`` words has no n-gram, and is compared only within its stanza.
         recall: The chance that two paragraphs of just that similarity collide in some band.
         max_hashes: The most MinHash values to compute for a paragraph.
+        long_line: A line of this many words ends a stanza and is no part of it, like a blank one.
     """
 
     min_words: int = 50
@@ -55,6 +58,7 @@ class RepeatRules:
     percent: int = 80
     recall: float = 0.995
     max_hashes: int = 128
+    long_line: int = 50
 
     def __post_init__(self) -> None:
         if not 0 < self.width <= self.min_words:
@@ -79,7 +83,8 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     Columns, one row per ``doc_id``:
         n_repeated_words: Words in paragraphs and passages that recur, first occurrences included.
         n_removed_words, removed: The words that were cut, and their spans, counted from word 0.
-        n_removed_paragraphs: The paragraphs that were cut as later members of a component.
+        n_removed_paragraphs: The paragraphs that were cut as later members of a component. A stanza
+            that was cut counts once, and its lines do not count again.
         text: What is left. The white space around a cut stays.
     """
     docs = one_per_id(docs)
@@ -95,12 +100,20 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     return changed.union(unchanged.selectExpr("doc_id", "0L", "0L", "0L", nothing, "text"))
 
 
-def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the number of words of each line that is long enough."""
+def _paragraphs(words: Words, rules: RepeatRules) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the number of words of each line and stanza with an n-gram, in order."""
     breaks = np.flatnonzero(np.frombuffer(words.joined, np.uint8) == ord("\n"))
-    bounds = sorted_set(np.concatenate([words.starts.searchsorted(breaks), words.bounds]))
-    sizes = np.diff(bounds)
-    return bounds[:-1][sizes >= min_words], sizes[sizes >= min_words]
+    after_breaks = words.starts.searchsorted(breaks)
+    lines = sorted_set(np.concatenate([after_breaks, words.bounds]))
+    long = np.flatnonzero(np.diff(lines) >= rules.long_line)
+    after_blanks = after_breaks[~run_starts(after_breaks)]
+    stanzas = sorted_set(np.concatenate([lines[long], lines[long + 1], after_blanks, words.bounds]))
+    several = np.diff(lines.searchsorted(stanzas)) > 1
+    firsts = np.concatenate([stanzas[:-1][several], lines[:-1]])
+    sizes = np.concatenate([np.diff(stanzas)[several], np.diff(lines)])
+    order = np.argsort(firsts, kind="stable")
+    order = order[sizes[order] >= rules.width]
+    return firsts[order], sizes[order]
 
 
 def _band_keys(
@@ -141,8 +154,13 @@ def _anchors(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     return chosen, grams[chosen]
 
 
-def _expected_words(docs: DataFrame) -> float:
-    return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD
+def _expected_keys(docs: DataFrame, rules: RepeatRules) -> float:
+    """About how many bands and anchors there are, at one stanza for every two lines."""
+    lines = F.regexp_count(F.col("text").cast("string"), F.lit("\n")) + 1
+    n_bytes, n_lines = docs.agg(F.sum(F.octet_length("text")), F.sum(lines)).first()
+    n_words = (n_bytes or 0) / _BYTES_PER_WORD
+    n_paragraphs = 1.5 * min(n_lines or 0, n_words / rules.width)
+    return n_paragraphs * rules.banding()[0] + 4 * n_words / rules.min_words
 
 
 def _suspects(docs: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -155,20 +173,24 @@ def _suspects(docs: DataFrame, rules: RepeatRules) -> DataFrame:
 
     def keys_of(texts: list[bytes], _: pa.RecordBatch) -> Keys:
         words = Words(texts)
-        firsts, sizes = _paragraphs(words, rules.min_words)
-        grams = words.gram_hashes(rules.width)
-        keys = _band_keys(grams, firsts, sizes - rules.width + 1, bands, rows)
-        owners = np.repeat(words.owners[firsts], bands)
-        numbers = (np.arange(len(owners)) - owners.searchsorted(owners)) // bands
+        firsts, sizes = _paragraphs(words, rules)
+        grams, n_grams = words.gram_hashes(rules.width), sizes - rules.width + 1
+        keys = _band_keys(grams, firsts, n_grams, bands, rows)
+        # A set this small is similar only to an equal one, which any single band finds.
+        needed = np.where(100 * n_grams < rules.percent * (n_grams + 1), 1, bands)
+        keys = keys[np.arange(bands) < needed[:, None]]
+        owners = words.owners[firsts]
+        numbers = np.arange(len(owners)) - owners.searchsorted(owners)
+        owners, numbers = np.repeat(owners, needed), np.repeat(numbers, needed)
         chosen, anchors = _anchors(words, rules.min_words)
         blocks = (chosen - words.bounds[words.owners[chosen]]) // _BLOCK_WORDS
         return Keys(
             np.concatenate([owners, words.owners[chosen]]),
             np.concatenate([numbers, -1 - blocks]),
-            np.concatenate([keys.ravel(), anchors]),
+            np.concatenate([keys, anchors]),
         )
 
-    n_keys = _expected_words(docs) * (bands + 4) / rules.min_words
+    n_keys = _expected_keys(docs, rules)
     collisions = F.array_union("firsts", "laters").alias("collisions")
     repeats = find_repeats(docs, keys_of, n_keys).select("doc_id", collisions)
     return annotated(docs, materialize(repeats, "collisions"))
@@ -177,7 +199,7 @@ def _suspects(docs: DataFrame, rules: RepeatRules) -> DataFrame:
 def _colliding(texts: list[bytes], rows: pa.RecordBatch, rules: RepeatRules) -> list:
     """The columns of ``_PARAGRAPHS`` for the paragraphs that collide in some band."""
     words = Words(texts)
-    firsts, sizes = _paragraphs(words, rules.min_words)
+    firsts, sizes = _paragraphs(words, rules)
     collisions = rows["collisions"]
     numbers = collisions.flatten().to_numpy()
     owners = np.repeat(np.arange(len(texts)), collisions.value_lengths())[numbers >= 0]
@@ -213,12 +235,17 @@ def _postings(distinct: DataFrame) -> DataFrame:
 
 
 def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The first and the later paragraphs of each component, as runs of ``min_words`` words."""
+    """The first and the later paragraphs of each component, each as its first word and its end.
+
+    A stanza may be similar to one of its own lines, which is no repeat. A paragraph is therefore
+    a later one only if another of its component has ended before it starts.
+    """
     colliding = map_slices(suspects, partial(_colliding, rules=rules), _PARAGRAPHS, ["collisions"])
     colliding = materialize(colliding, "paragraphs")
     distinct = colliding.groupBy("fingerprint").agg(
         F.count("*").alias("copies"),
-        F.min(F.struct("doc_id", "first_word")).alias("earliest"),
+        F.expr("min(struct(doc_id, first_word + n_words AS word)) AS first_end"),
+        F.expr("max(struct(doc_id, first_word AS word)) AS last_start"),
         *(F.any_value(name).alias(name) for name in ("bands", "sketch", "shingles")),
     )
     distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct")
@@ -233,21 +260,22 @@ def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
 
     components = linking.similar_components(_postings(distinct), rules.percent, verify)
     placed = distinct.join(components, "id", "left").selectExpr(
-        "fingerprint", "copies", "earliest", "coalesce(component, id) AS component"
+        "fingerprint", "first_end", "last_start", "coalesce(component, id) AS component"
     )
     placed = materialize(placed, "paragraph-components")
-    keepers = placed.groupBy("component").agg(F.min("earliest").alias("keeper"), F.sum("copies"))
-    keepers = keepers.where(F.col("sum(copies)") > 1).select("component", "keeper")
+    keepers = placed.groupBy("component").agg(
+        F.min("first_end").alias("first_end"), F.max("last_start").alias("last_start")
+    )
+    keepers = keepers.where("last_start >= first_end").select("component", "first_end")
     keepers = salted_join(placed.select("fingerprint", "component"), keepers, ["component"])
 
     members = colliding.select("doc_id", "first_word", "n_words", "fingerprint")
-    later = "struct(doc_id, first_word) != keeper"
-    runs = f"sequence(first_word, first_word + n_words - {rules.min_words})"
+    later = "struct(doc_id, first_word AS word) >= first_end"
+    span = "array(first_word, first_word + n_words)"
     return salted_join(members, keepers, ["fingerprint"]).selectExpr(
         "doc_id",
-        f"if({later}, NULL, {runs}) AS firsts",
-        f"if({later}, {runs}, NULL) AS laters",
-        f"{later} AS is_later_paragraph",
+        f"if({later}, NULL, {span}) AS first_spans",
+        f"if({later}, {span}, NULL) AS later_spans",
     )
 
 
@@ -273,14 +301,15 @@ def _repeated_passages(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _per_document(places: DataFrame, width: int) -> DataFrame:
-    """Each document's runs, without those whose words the others cover."""
+    """Each document's paragraphs, and its runs without those whose words the others cover."""
     lists = ("firsts", "laters")
     needed = "filter({0}, (it, k) -> it % {1} = 0 OR NOT get({0}, k + 1) - get({0}, k - 1) <=> 2)"
     thinned = (F.expr(f"flatten(collect_list({needed.format(it, width)})) AS {it}") for it in lists)
+    spans = (F.flatten(F.collect_list(it)).alias(it) for it in ("first_spans", "later_spans"))
     return (
         places.withColumns({name: F.sort_array(name) for name in lists})
         .groupBy("doc_id")
-        .agg(*thinned, F.count_if("is_later_paragraph").alias("n_paragraphs"))
+        .agg(*thinned, *spans)
     )
 
 
@@ -292,10 +321,24 @@ def _covered(words: Words, runs: pa.ListArray, width: int) -> np.ndarray:
     return _sliding(np.maximum, starts, width)
 
 
+def _spanned(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the words of some paragraphs, and counts those of each text that lie in no other.
+
+    Each text's list has the first word and the end of one paragraph after another.
+    """
+    edges = np.repeat(words.bounds[:-1], spans.value_lengths()) + spans.flatten().to_numpy()
+    reach = np.zeros(len(words), np.int64)
+    np.maximum.at(reach, edges[0::2], edges[1::2])
+    reach = np.maximum.accumulate(reach)
+    return reach > np.arange(len(words)), words.per_text(np.diff(reach, prepend=0) > 0)
+
+
 def _cut(texts: list[bytes], rows: pa.RecordBatch, width: int) -> list:
-    """The columns of ``_RESULT``, from the first words of the repeated runs of each text."""
+    """The columns of ``_RESULT``, from the repeated runs and paragraphs of each text."""
     words = Words(texts, fold_case=False)
-    removed = _covered(words, rows["laters"], width)
+    in_later_paragraph, n_paragraphs = _spanned(words, rows["later_spans"])
+    removed = in_later_paragraph | _covered(words, rows["laters"], width)
+    originals = _spanned(words, rows["first_spans"])[0] | _covered(words, rows["firsts"], width)
     firsts = np.flatnonzero(run_starts(removed) | run_starts(words.owners))
     ends = np.append(firsts[1:], len(words))
     spans, pieces = [[] for _ in texts], [[] for _ in texts]
@@ -309,9 +352,9 @@ def _cut(texts: list[bytes], rows: pa.RecordBatch, width: int) -> list:
         kept.append(words.joined[start:end])
     return [
         rows["doc_id"],
-        words.per_text(removed | _covered(words, rows["firsts"], width)),
+        words.per_text(removed | originals),
         words.per_text(removed),
-        rows["n_paragraphs"],
+        n_paragraphs,
         spans,
         [b"".join(kept).decode(errors="replace") for kept in pieces],
     ]

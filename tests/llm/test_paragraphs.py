@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -18,6 +18,11 @@ def one_word_changed(text, place):
     return " ".join([*words[:place], "changed", *words[place + 1 :]])
 
 
+def wrapped(text, width):
+    words = text.split()
+    return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
 PLANTED = [
     (100, f"{prose(30, 60)}\n{PARAGRAPH}\n{prose(31, 10)}"),
     (101, f"Intro line\n{one_word_changed(PARAGRAPH, 45)}\nLast line"),
@@ -26,6 +31,14 @@ PLANTED = [
     (104, f"{prose(34, 70)} {SHORT} {prose(35, 70)}"),
     (105, f"{prose(36, 70)}\n{SHORT}"),
     (106, "again and " * 60),
+    (110, f"{prose(40, 20)}\n\n{wrapped(prose(41, 96), 12)}"),
+    (111, f"Heading\n \n{wrapped(one_word_changed(prose(41, 96), 48), 11)}\n\nFooter"),
+    (112, wrapped(one_word_changed(prose(41, 96), 47), 3)),
+    (120, "\n".join([prose(42, 30), prose(43, 60), prose(44, 5)])),
+    (121, "\n".join([prose(44, 5), prose(45, 20), one_word_changed(prose(42, 30), 0)])),
+    (130, f"Own title\n{prose(46, 45)}"),
+    (131, f"{prose(47, 45)}\nOwn ending"),
+    (132, f"{prose(48, 40)}\n{prose(48, 40)}"),
 ]
 
 
@@ -49,10 +62,16 @@ def brute_force(rows, rules):
         for first in range(len(words) - rules.min_words + 1):
             run = hash(tuple(words[first : first + rules.min_words]))
             runs[run].append((doc_id, first, rules.min_words))
+        lines = []
         for line in map(plain_words, (text or "").split("\n")):
-            if len(line) >= rules.min_words:
-                paragraphs[doc_id, start, len(line)] = texts.plain_shingles(line, rules.width)
+            lines.append((start, len(line)))
             start += len(line)
+        grouped = groupby(lines, lambda line: 0 < line[1] < rules.long_line)
+        stanzas = [list(stanza) for is_short, stanza in grouped if is_short]
+        for first, size in lines + [(it[0][0], sum(size for _, size in it)) for it in stanzas]:
+            if size >= rules.width:
+                own = words[first : first + size]
+                paragraphs[doc_id, first, size] = texts.plain_shingles(own, rules.width)
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(paragraphs.items(), 2)
@@ -63,10 +82,17 @@ def brute_force(rows, rules):
         runs[root].append(paragraph)
 
     repeated, removed = defaultdict(set), defaultdict(set)
-    for places in (places for places in runs.values() if len(places) > 1):
-        for number, (doc_id, first, size) in enumerate(places):
+    for key, places in runs.items():
+        # Runs may overlap the run they repeat; paragraphs, whose key is a place, may not.
+        laters = {
+            b
+            for a, b in combinations(sorted(places), 2)
+            if not isinstance(key, tuple) or (a[0], a[1] + a[2]) <= b[:2]
+        }
+        for doc_id, first, size in places if laters else ():
             repeated[doc_id].update(range(first, first + size))
-            removed[doc_id].update(range(first, first + size) if number else ())
+        for doc_id, first, size in laters:
+            removed[doc_id].update(range(first, first + size))
     return repeated, removed
 
 
@@ -94,6 +120,23 @@ def test_an_edited_paragraph_goes_and_its_original_stays(cleaned):
     assert cleaned[101]["n_removed_paragraphs"] == 1
 
 
+def test_an_edited_passage_of_short_lines_goes_however_it_is_wrapped(cleaned):
+    assert (cleaned[110]["n_repeated_words"], cleaned[110]["n_removed_words"]) == (96, 0)
+    assert [cleaned[doc_id]["text"] for doc_id in (111, 112)] == ["Heading\n \n\n\nFooter", ""]
+    assert [cleaned[doc_id]["n_removed_paragraphs"] for doc_id in (111, 112)] == [1, 1]
+
+
+def test_exact_and_near_copies_of_short_paragraphs_go(cleaned):
+    assert (cleaned[120]["n_repeated_words"], cleaned[120]["n_removed_words"]) == (35, 0)
+    assert cleaned[121]["text"] == f"\n{prose(45, 20)}\n"
+    assert cleaned[121]["n_removed_paragraphs"] == 2
+
+
+def test_a_line_is_no_repeat_of_its_own_stanza(cleaned):
+    assert [cleaned[doc_id]["n_repeated_words"] for doc_id in (130, 131)] == [0, 0]
+    assert cleaned[132]["text"] == f"{prose(48, 40)}\n"
+
+
 def test_a_pasted_passage_goes_from_the_minimum_length_on(cleaned):
     assert cleaned[103]["text"] == "Før  après"
     assert [cleaned[doc_id]["n_removed_words"] for doc_id in (102, 104, 105)] == [0, 0, 0]
