@@ -55,16 +55,14 @@ class ToxicitySettings:
 
     Attributes:
         max_labelled: The most labelled documents to learn from, half for each label.
-        max_features: The most words, stems and pairs that get a weight.
         min_lift, min_significance: A feature must be this many times as common in toxic documents
-            as in others, and reach this G statistic.
+            as in others, and reach this G statistic. Every such feature gets a weight.
         lasso, ridge: Penalties on the weights, against a loss that is summed over documents.
         counterfactual_weight: The penalty on a sentence's mean squared change of evidence.
         swaps: The counterfactuals made of each sentence with an identity term.
     """
 
     max_labelled: int = 10_000
-    max_features: int = 1_024
     min_lift: float = 2.0
     min_significance: float = 12.0
     lasso: float = 0.3
@@ -221,14 +219,14 @@ def _choose_features(sample: DataFrame, settings: ToxicitySettings) -> Vocabular
         .agg(F.sum(held).alias("held"), F.sum(toxic).alias("toxic"))
         .where(toxic / n_toxic >= settings.min_lift * (held - toxic) / (n_docs - n_toxic))
         .where(significance >= settings.min_significance)
-        .orderBy(significance.desc(), "feature")
-        .take(settings.max_features)
+        .select("feature")
+        .toArrow()
     )
-    return Vocabulary(np.array([row.feature for row in chosen], np.int64).view(np.uint64))
+    return Vocabulary(chosen["feature"].to_numpy().view(np.uint64))
 
 
 def _examples(sample: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """``label`` and ``features`` of each sampled document; both sizes are bounded by settings."""
+    """``label`` and ``features`` of each document of the bounded sample."""
 
     def encode(texts: list[bytes], rows: pa.RecordBatch) -> list:
         owners, features = vocabulary.present(texts)

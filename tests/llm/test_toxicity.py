@@ -1,5 +1,7 @@
 """The toxicity classifier: held-out accuracy, and what the counterfactual penalty changes."""
 
+import random
+import string
 import zlib
 
 import numpy as np
@@ -34,6 +36,19 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults(spark, biased):
     assert fair[2] > 0.5 and fair[3] > 0.5
 
 
+def test_the_rarer_insults_of_a_wide_vocabulary_add_evidence(spark):
+    # Random letters, made up for the test, stand for the insults.
+    draw = random.Random(5)
+    insults = ["".join(draw.choices(string.ascii_lowercase, k=9)) for _ in range(210)]
+    common, rare = insults[:200], insults[200:]
+    toxic = common * 8 + rare * 6
+    posts = [f"you are {word}" for word in toxic + ["kind"] * 5_000]
+    labels = label_table(spark, [(n, int(n < len(toxic))) for n in range(len(posts))])
+    model = ToxicityModel.fit(documents(spark, enumerate(posts)), labels)
+    scored = model.score(documents(spark, enumerate(["kind", *rare])))
+    assert keyed(scored, "doc_id", "toxic") == {n: n > 0 for n in range(len(rare) + 1)}
+
+
 def test_counterfactuals_swap_whole_terms_within_their_kind():
     pairs = list(counterfactuals("A mango. The Hindu woman sang!\nBlackboard", IDENTITY_TERMS, 3))
     assert {before for before, _ in pairs} == {" the hindu woman sang"}
