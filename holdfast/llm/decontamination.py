@@ -4,14 +4,19 @@ Texts become templates in which those three kinds of token are typed placeholder
 Windows of the templates are joined by hash. Windows that match at one offset form an alignment,
 which counts only if its slots were refilled consistently: where the question repeats a value the
 document repeats one too, and different names stay different. Only built-in functions are used.
+
+Windows are joined by the hash of their lower-cased tokens too, which finds every literal copy. A
+window of little else than slots would fit any list of figures, so its template counts only where it
+extends an alignment that has an anchor: a window with enough other words.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.corpus import one_per_id, without_ids
+from holdfast.llm.corpus import one_per_id, with_ids, without_ids
 from holdfast.operators.joins import KeyFilter, salted_join
 from holdfast.sources.scratch import materialize
 
@@ -40,8 +45,9 @@ class MatchRules:
     """When a document holds a benchmark item.
 
     Attributes:
-        window: Tokens per window. Shorter items are too common to be evidence, and never match.
-        min_literals: Words other than slots that a window needs, so lists of figures don't match.
+        window: Tokens per window. A shorter item matches only whole and literally.
+        min_literals: Words other than slots that an anchor needs, so lists of other figures don't
+            match. An item with fewer tokens than this is no evidence, and never matches.
         min_consistency: The share of an alignment's slots that must be refilled consistently.
         min_tokens, min_coverage: An item is held if alignments cover this many of its tokens, or
             this share of them.
@@ -61,11 +67,11 @@ def find_leaks(
 
     Returns ``doc_id``, ``item_id``, ``n_tokens`` of the item that are covered, their share as
     ``coverage``, and ``n_changed_slots``, which is 0 for a literal copy. Punctuation and spacing
-    are ignored, and so is a change to all lower or all upper case. Null and empty texts hold and
-    match nothing, items without an id count under a null id, and repeated items count once.
-    Document ids are taken as in ``one_per_id``.
+    are ignored, and so is the case of a literal copy. Null and empty texts hold and match nothing,
+    items without an id count under a null id, and repeated items count once. Document ids are
+    taken as in ``one_per_id``.
     """
-    hits = _matches(_windows(one_per_id(docs), rules.window), _item_windows(benchmark, rules))
+    hits = _hits(one_per_id(docs), _item_windows(benchmark, rules), rules)
     aligned = hits.select(
         "doc_id",
         "item_id",
@@ -73,19 +79,28 @@ def find_leaks(
         "wording",
         (F.col("at") - F.col("item_at")).alias("offset"),
         "item_at",
+        "extends",
         F.posexplode(F.arrays_zip("kinds", "asked", "tokens")).alias("step", "token"),
-    )
+    ).where("token.asked IS NOT NULL")
     token = F.struct(
         (F.col("item_at") + F.col("step")).alias("at"),
         F.col("token.kinds").alias("kind"),
         F.lower("token.asked").alias("asked"),
         F.lower("token.tokens").alias("found"),
     )
+
+    def if_consistent(tokens: str) -> Column:
+        slots = F.filter(tokens, lambda token: token.kind.isNotNull())
+        return F.when(_consistency(slots) >= rules.min_consistency, F.col(tokens))
+
+    # Unrelated figures beside a partial copy may spoil its extension, but must not hide the copy.
     alignments = (
         aligned.groupBy("doc_id", "item_id", "item_size", "wording", "offset")
-        .agg(F.collect_set(token).alias("tokens"))
-        .withColumn("slots", F.filter("tokens", lambda token: token.kind.isNotNull()))
-        .where(_consistency(F.col("slots")) >= rules.min_consistency)
+        .agg(
+            F.collect_set(token).alias("extended"),
+            F.collect_set(F.when(~F.col("extends"), token)).alias("core"),
+        )
+        .withColumn("tokens", F.coalesce(if_consistent("extended"), if_consistent("core")))
     )
     covered = (
         alignments.select("doc_id", "item_id", "item_size", F.inline("tokens"))
@@ -142,44 +157,94 @@ def _template_code(token: Column) -> Column:
     )
 
 
-def _windows(texts: DataFrame, width: int, with_template: bool = False) -> DataFrame:
-    """Replace ``text`` by each window's position ``at``, template hash ``key`` and ``tokens``."""
-    others = [name for name in texts.columns if name != "text"]
+def _positions(texts: DataFrame, last: Callable[[Column], Column]) -> DataFrame:
+    """Replace ``text`` by its ``tokens``, their ``template`` and their ``literal`` hashes.
+
+    There is a row for each position ``at`` up to the ``last`` one for that number of tokens.
+    """
     tokens = F.regexp_extract_all(F.col("text").cast("string"), F.lit(_TOKEN), 0)
-    at, template = F.col("at"), F.col("template")
-    size = F.array_size(template)
-    details = [F.slice(template, at + 1, width).alias("template"), size.alias("size")]
+    end = last(F.array_size("template"))
     return (
-        texts.select(*others, tokens.alias("tokens"))
+        texts.withColumn("tokens", tokens)
+        .drop("text")
         .withColumn("template", F.transform("tokens", _template_code))
-        .withColumn("at", F.explode(F.when(size >= width, F.sequence(F.lit(0), size - width))))
-        .select(
-            *others,
-            at,
-            F.xxhash64(*(template[at + step] for step in range(width))).alias("key"),
-            F.slice("tokens", at + 1, width).alias("tokens"),
-            *(details if with_template else []),
-        )
+        .withColumn("literal", F.transform("tokens", lambda token: F.xxhash64(F.lower(token))))
+        .withColumn("at", F.explode(F.when(end >= 0, F.sequence(F.lit(0), end))))
+    )
+
+
+def _key(codes: str, width: int) -> Column:
+    """The hash of ``width`` codes from ``at`` on, or of as many as are left."""
+    return F.xxhash64(*(F.get(codes, F.col("at") + step) for step in range(width)))
+
+
+def _windows(docs: DataFrame, width: int, literal_widths: Sequence[int] = ()) -> DataFrame:
+    """Each window's position ``at`` and ``tokens``, under its template and each literal ``key``."""
+    keys = F.array(_key("template", width), *(_key("literal", it) for it in literal_widths))
+    return (
+        _positions(docs, lambda size: size - min([width, *literal_widths]))
+        .withColumn("key", F.explode(keys))
+        .select("doc_id", "at", "key", F.slice("tokens", F.col("at") + 1, width).alias("tokens"))
     )
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    """The windows of the items under each ``key``; ``extends`` marks those that need an anchor."""
     # Names are known by their capital, so a copy that lost its case matches the second wording.
     text = F.col("text").cast("string")
     wordings = benchmark.select("item_id", F.explode(F.array(text, F.lower(text))).alias("text"))
     wordings = wordings.distinct().withColumn("wording", F.xxhash64("text"))
-    kinds = F.transform("template", lambda code: F.when(code.isin(_NUMBER, _NAME, _UNIT), code))
-    windows = _windows(wordings, rules.window, with_template=True).select(
+
+    def last(size: Column) -> Column:
+        shortest = max(1, min(rules.min_literals, rules.window))
+        return F.when(size >= shortest, F.greatest(size - rules.window, F.lit(0)))
+
+    size, start = F.array_size("tokens"), F.col("at") + 1
+    template = F.slice("template", start, rules.window)
+    kinds = F.transform(template, lambda code: F.when(code.isin(_NUMBER, _NAME, _UNIT), code))
+    literals = rules.window - F.size(F.array_compact(kinds))
+    is_anchor = (size >= rules.window) & (literals >= rules.min_literals)
+    literal_key = _key("literal", rules.window)
+    keys = F.array(literal_key, F.when(size >= rules.window, _key("template", rules.window)))
+    keys = F.explode(F.array_distinct(F.array_compact(keys)))
+    windows = _positions(wordings, last).withColumn("key", keys)
+    windows = windows.select(
         "key",
         "item_id",
         "wording",
-        F.col("size").alias("item_size"),
+        size.alias("item_size"),
         F.col("at").alias("item_at"),
-        F.col("tokens").alias("asked"),
+        F.slice("tokens", start, rules.window).alias("asked"),
         kinds.alias("kinds"),
+        is_anchor.alias("is_anchor"),
+        (~is_anchor & (F.col("key") != literal_key)).alias("extends"),
     )
-    literals = rules.window - F.size(F.array_compact("kinds"))
-    return materialize(windows.where(literals >= rules.min_literals), "benchmark")
+    return materialize(windows, "benchmark")
+
+
+def _hits(docs: DataFrame, item_windows: DataFrame, rules: MatchRules) -> DataFrame:
+    """The pairs of windows that match on their own, and those that extend an anchor's alignment.
+
+    Extensions are looked up by position in a second pass over the anchored documents, so a table
+    of figures is never paired with every item that lists some.
+    """
+    widths = item_windows.agg(F.collect_set(F.size("asked"))).first()[0]
+    hits = _matches(_windows(docs, rules.window, sorted(widths)), item_windows.where("NOT extends"))
+    anchored = item_windows.where("is_anchor").select("wording")
+    extensions = item_windows.where("extends").join(anchored, "wording", "left_semi")
+    if extensions.isEmpty():
+        return hits
+
+    hits = materialize(hits, "hits")
+    anchors = hits.where("is_anchor").selectExpr("doc_id", "wording", "at - item_at AS offset")
+    wanted = salted_join(anchors.distinct(), extensions, ["wording"])
+    wanted = materialize(wanted.withColumn("at", F.expr("offset + item_at")), "wanted-windows")
+    if wanted.isEmpty():
+        return hits
+    windows = _windows(with_ids(docs, wanted), rules.window)
+    windows = KeyFilter(wanted.select("key")).screen(windows)
+    found = windows.join(wanted, ["doc_id", "at", "key"]).select(hits.columns)
+    return hits.union(materialize(found, "extensions"))
 
 
 def _matches(windows: DataFrame, item_windows: DataFrame) -> DataFrame:

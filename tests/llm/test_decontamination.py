@@ -61,6 +61,36 @@ def test_copies_and_consistent_refills_are_found_and_nothing_else(docs, benchmar
     assert [(rows[n]["n_items"], rows[n]["item_id"]) for n in (100, 107)] == [(1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("limit", [decontamination.MAX_BROADCAST_BYTES, 0], ids=["small", "large"])
+def test_items_full_of_slots_and_short_items_are_covered_whole(spark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", limit)
+    # Questions made up for the test.
+    items = [
+        "What is the median of 12, 15, 7, 9, 21, 33, 4, 18, 27, 30?",
+        "Which River Flows Through Vienna, Budapest And Belgrade To The Sea?",
+        "2, 3, 5, 7, 11, 13, 17, 19, 23, 29",
+        "Who painted the blue barn?",
+        f"{prose(60, 15)} 1 2 3 4 5 6 6 6 6 6",
+    ]
+    others = {
+        10: "What is the median of 1, 2, 3, 4, 5, 6, 70, 80, 90, 100?",
+        11: items[1].capitalize(),
+        12: f"{prose(60, 15)} 1 2 3 4 5 50 60 70 80 90",
+        20: " ".join(map(str, range(100, 160))),
+        21: "Ten Things That Every Young Gardener Should Know About Growing Roses",
+        22: "Omar painted the blue barn.",
+    }
+    rows = [(n, f"{prose(n, 30)} {text}") for n, text in [*enumerate(items), *others.items()]]
+    benchmark = small_table(spark, enumerate(items), "item_id long, text string")
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark)
+    assert sorted(leaks.select("doc_id", "item_id", "coverage", "n_changed_slots").collect()) == [
+        *((n, n, 1, 0) for n in range(len(items))),
+        (10, 0, 1, 10),
+        (11, 1, 1, 0),
+        (12, 4, 20 / 25, 0),
+    ]
+
+
 def test_a_large_benchmark_is_shuffled_with_the_same_result(
     docs, benchmark, monkeypatch, no_auto_broadcast
 ):
