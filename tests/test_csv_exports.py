@@ -8,7 +8,7 @@ import pytest
 from holdfast.operators.population import train_users
 from holdfast.operators.signup import subscription_starts
 from holdfast.plans.ingest import exports_to_features
-from holdfast.sources import deliveries, roles
+from holdfast.sources import csv_parts, deliveries, roles
 from holdfast.sources.csv_exports import Dialect, IncompleteInputError, find_exports, read_exports
 from holdfast.sources.csv_parts import read_parts
 from holdfast.sources.outputs import Outputs
@@ -157,6 +157,19 @@ def test_parts_bind_by_their_own_header_and_are_ordered_by_name(spark, exports):
     assert keyed(users, "user_id", "churn_status") == dict.fromkeys("abc", "first")
 
 
+def test_each_part_with_line_breaks_gets_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    # Made-up parts, of which every third has no line break inside a field.
+    statuses = {f"u{part}": "two\nlines" if part % 3 else "one line" for part in range(9)}
+    for user, status in statuses.items():
+        (tmp_path / f"{user}.csv").write_text(f'user_id,churn_status\n{user},"{status}"\n')
+    store, stored = csv_parts.materialize, []
+    monkeypatch.setattr(csv_parts, "materialize", lambda *it: stored.append(it[0]) or store(*it))
+    load = read_parts(spark, str(tmp_path), roles.ROSTER, ["user_id", "churn_status"], [])
+    assert keyed(load.records, "user_id", "churn_status") == statuses
+    tasks = stored[-1].selectExpr("file", "spark_partition_id() AS task").distinct().collect()
+    assert sorted(row.task for row in tasks) == list(range(6))
+
+
 def test_a_stated_row_number_beats_file_order(spark, exports):
     content = "row_seq,user_id,churn_status\n10,a,no\n9,a,yes\n,a,no"
     (exports / "train_users.csv").write_text(content)
