@@ -9,6 +9,7 @@ exact sweep follows for those: it removes every long enough run of words that ha
 Winnowed anchors tell it where to look.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import linking
-from holdfast.llm.corpus import annotated, map_slices, one_per_id, without_ids
-from holdfast.llm.linking import parity_sketch
-from holdfast.llm.repeats import Keys, find_repeats
+from holdfast.llm.corpus import annotated, list_column, map_slices, one_per_id, without_ids
+from holdfast.llm.linking import SKETCH_WORDS, parity_sketch
+from holdfast.llm.repeats import Batches, Keys, find_repeats
 from holdfast.llm.words import Words, combine, mix, offsets_of, ranges, run_starts, sorted_set
 from holdfast.operators.joins import KeyFilter, salted_join
 from holdfast.sources.scratch import materialize
@@ -29,10 +30,8 @@ from holdfast.sources.scratch import materialize
 _BYTES_PER_WORD = 5
 _BLOCK_WORDS = 32
 
-_PARAGRAPHS = """
-    doc_id long, first_word int, n_words int, fingerprint binary,
-    bands array<long>, sketch array<long>, shingles array<long>
-"""
+_PARAGRAPHS = "doc_id long, first_word int, n_words int, fingerprint binary, shingles array<long>"
+_SIGNATURES = "id long, copies long, size int, bands array<long>, sketch array<long>"
 _SPANS = "array<struct<first_word: long, n_words: long>>"
 _RESULT = f"""
     doc_id long, n_repeated_words long, n_removed_words long, n_removed_paragraphs long,
@@ -213,15 +212,40 @@ def _colliding(texts: list[bytes], rows: pa.RecordBatch, rules: RepeatRules) ->
         firsts - words.bounds[owners],
         sizes,
         [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-        list(_band_keys(grams, firsts, n_grams, *rules.banding()).view(np.int64)),
-        [parity_sketch(shingles) for shingles in sets],
         sets,
     ]
 
 
-def _postings(distinct: DataFrame) -> DataFrame:
+def _signatures(batches: Batches, rules: RepeatRules) -> Iterator[pa.RecordBatch]:
+    """The columns of ``_SIGNATURES`` for distinct paragraphs.
+
+    Bands and sketch follow from the shingles and outweigh those of a short line, so they are worked
+    out once the copies are merged, and are neither stored nor shuffled with each copy.
+    """
+    bands, rows = rules.banding()
+    for batch in batches:
+        shingles = batch["shingles"].flatten().to_numpy().view(np.uint64)
+        sizes = batch["shingles"].value_lengths().to_numpy()
+        firsts = offsets_of(sizes)[:-1]
+        keys = _band_keys(shingles, firsts, sizes, bands, rows).ravel().view(np.int64)
+        sketches = np.concatenate([parity_sketch(it) for it in np.split(shingles, firsts[1:])])
+        yield pa.record_batch(
+            {
+                "id": batch["id"],
+                "copies": batch["copies"],
+                "size": sizes,
+                "bands": list_column(keys, np.full(len(batch), bands)),
+                "sketch": list_column(sketches, np.full(len(batch), SKETCH_WORDS)),
+            }
+        )
+
+
+def _postings(distinct: DataFrame, rules: RepeatRules) -> DataFrame:
     """The bands that different paragraphs share; most collide only with exact copies."""
-    bands = distinct.selectExpr("explode(bands) AS key", "id")
+    sets = distinct.select("id", "copies", "shingles")
+    signed = sets.mapInArrow(partial(_signatures, rules=rules), _SIGNATURES)
+    signed = materialize(signed, "signatures")
+    bands = signed.selectExpr("explode(bands) AS key", "id")
     shared = bands.groupBy("key").count().where("count > 1").select("key")
     keys = salted_join(bands, shared, ["key"]).groupBy("id").agg(F.expr("collect_list(key) keys"))
     # The paragraph that shares most bands and has most copies is the likeliest original.
@@ -229,8 +253,7 @@ def _postings(distinct: DataFrame) -> DataFrame:
         struct(struct(-size(keys) AS bands, -copies AS copies) AS rank, size,
                size AS reach, size AS sketched, sketch) AS traits
     """
-    described = distinct.selectExpr("id", "copies", "size(shingles) AS size", "sketch")
-    described = materialize(described.join(keys, "id").selectExpr("keys", "id", traits), "bands")
+    described = materialize(signed.join(keys, "id").selectExpr("keys", "id", traits), "bands")
     return described.selectExpr("explode(keys) AS key", "id", "traits")
 
 
@@ -241,12 +264,13 @@ def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
     a later one only if another of its component has ended before it starts.
     """
     colliding = map_slices(suspects, partial(_colliding, rules=rules), _PARAGRAPHS, ["collisions"])
-    colliding = materialize(colliding, "paragraphs")
+    # Shingles take more room than their text, so they are stored once per distinct paragraph only.
+    members = materialize(colliding.drop("shingles"), "paragraphs")
     distinct = colliding.groupBy("fingerprint").agg(
         F.count("*").alias("copies"),
         F.expr("min(struct(doc_id, first_word + n_words AS word)) AS first_end"),
         F.expr("max(struct(doc_id, first_word AS word)) AS last_start"),
-        *(F.any_value(name).alias(name) for name in ("bands", "sketch", "shingles")),
+        F.any_value("shingles").alias("shingles"),
     )
     distinct = materialize(distinct.withColumn("id", F.monotonically_increasing_id()), "distinct")
 
@@ -258,7 +282,7 @@ def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
         similar = linking.is_similar(overlap, *sizes, rules.percent)
         return sets.where(similar).select("left", "right")
 
-    components = linking.similar_components(_postings(distinct), rules.percent, verify)
+    components = linking.similar_components(_postings(distinct, rules), rules.percent, verify)
     placed = distinct.join(components, "id", "left").selectExpr(
         "fingerprint", "first_end", "last_start", "coalesce(component, id) AS component"
     )
@@ -269,7 +293,6 @@ def _repeated_paragraphs(suspects: DataFrame, rules: RepeatRules) -> DataFrame:
     keepers = keepers.where("last_start >= first_end").select("component", "first_end")
     keepers = salted_join(placed.select("fingerprint", "component"), keepers, ["component"])
 
-    members = colliding.select("doc_id", "first_word", "n_words", "fingerprint")
     later = "struct(doc_id, first_word AS word) >= first_end"
     span = "array(first_word, first_word + n_words)"
     return salted_join(members, keepers, ["fingerprint"]).selectExpr(

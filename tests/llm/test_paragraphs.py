@@ -7,6 +7,7 @@ from itertools import combinations, groupby
 import pytest
 
 from holdfast.llm.paragraphs import RepeatRules, remove_repeats
+from holdfast.sources.scratch import materialize
 from tests.llm import texts
 from tests.llm.texts import by_id, documents, edited, plain_words, prose
 
@@ -151,6 +152,20 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_copies_of_a_paragraph_store_its_hashes_once(spark, monkeypatch):
+    stored = []
+
+    def store(rows, purpose):
+        stored.append(materialize(rows, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr("holdfast.llm.paragraphs.materialize", store)
+    rows = by_id(remove_repeats(documents(spark, list(enumerate([PARAGRAPH] * 20)))))
+    assert [rows[doc_id]["n_removed_words"] for doc_id in range(20)] == [0, *[90] * 19]
+    for column in ("shingles", "bands", "sketch"):
+        assert sum(table.count() for table in stored if column in table.columns) == 1
+
+
 def test_bands_are_tuned_to_the_recall():
     for recall in (0.9, 0.995, 0.9999):
         bands, rows = RepeatRules(recall=recall).banding()
