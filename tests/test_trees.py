@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 from math import comb
 
+import numpy as np
 import pytest
 
 from holdfast.functions import trees
@@ -12,6 +13,7 @@ from holdfast.operators import explain
 from holdfast.sources import models
 from holdfast.sources.settings import CatalogEntry
 from holdfast.sources.small import small_table
+from tests.support import executed_steps, keyed, session_setting
 
 ORDER = ["txn_count", "fail_count", "nsfw_rate", "plan_tier", "gen_count", "total_credits"]
 SCHEMA = ", ".join(f"{name} double" for name in ORDER)
@@ -116,3 +118,35 @@ def test_broken_trees_are_refused(spark, tmp_path, root, children, complaint):
     models.write_trees(spark, {"churn": Ensemble([tree])}, str(tmp_path))
     with pytest.raises(ValueError, match=complaint):
         models.read_trees(spark, str(tmp_path))
+
+
+def weighted_users(spark, count, tasks):
+    values = (f"pmod(hash(id, '{name}'), 5) AS {name}" for name in ORDER)
+    users = spark.range(0, count, 1, tasks)
+    return users.selectExpr("id % 2 AS label", "1 + id % 7 / 3 AS weight", *values)
+
+
+@pytest.mark.parametrize("count, tasks", [(200, 3), (2, 5)], ids=["many batches", "empty tasks"])
+def test_staged_losses_are_those_of_the_first_trees(spark, ensemble, count, tasks):
+    deep = random_tree(random.Random(2), 12)
+    assert len(deep) > 256
+    idle, overconfident = ({1: Node(LEAF, 0.0, value, 1.0)} for value in (0.0, 1000.0))
+    stages = [*ensemble.trees, deep, idle, overconfident]
+    users = weighted_users(spark, count, tasks)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "16"):
+        losses = keyed(trees.staged_losses(users, Ensemble(stages)), "trees", "loss")
+
+    rows = [row.asDict() for row in users.collect()]
+    wanted = {}
+    for size in range(1, len(stages) + 1):
+        first = Ensemble(stages[:size])
+        against = [(1 - 2 * row["label"]) * expected_score(first, row) for row in rows]
+        wanted[size] = np.average(np.logaddexp(0, against), weights=[it["weight"] for it in rows])
+    assert losses == pytest.approx(wanted, rel=1e-12)
+    assert losses[len(stages) - 1] == losses[len(stages) - 2]
+
+
+def test_staged_losses_shuffle_one_row_per_task_and_tree(spark, ensemble):
+    steps = executed_steps(trees.staged_losses(weighted_users(spark, 50_000, 2), ensemble))
+    shuffled = sum(metrics.get("shuffleRecordsWritten", 0) for _, metrics in steps)
+    assert shuffled == 2 * len(ensemble.trees)
